@@ -23,7 +23,7 @@ from classpulse.functions.timeutil import load_date, utc_date, utc_hour_start
 CLEAN_COLUMNS = [
     "id", "event_date", "start_time", "group_id", "action_title", "product_id", "company",
     "device_id", "active_user", "passive_obj", "remote_addr", "country", "province", "city",
-    "district", "log_version", "hardware", "os", "soft",
+    "district", "log_version", "hardware", "os", "soft", "put_date",
 ]
 DEDUPE_KEY = ["group_id", "action_title", "start_time"]
 
@@ -166,7 +166,7 @@ def dedupe_events(events: DataFrame, keys=DEDUPE_KEY, order: list[str] | None =
 def _clean(rows: DataFrame, ip_ranges: DataFrame, aliases: DataFrame, s: RunSettings) -> DataFrame:
     rows = filter_events(rows, s.noise_product, s.noise_action).select(
         "id", "start_time", "group_id", "action_title", "product_id", "company", "active_user",
-        "passive_obj", "remote_addr", "log_version", "hardware", "os", "soft",
+        "passive_obj", "remote_addr", "log_version", "hardware", "os", "soft", "put_date",
     )
     deduped = dedupe_events(rows)
     out = remap_codes(deduped, aliases, s.partner_channel, s.partner_product)

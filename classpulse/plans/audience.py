@@ -14,7 +14,7 @@ from classpulse.operators import events as ev
 from classpulse.operators import sessions as ss
 from classpulse.plans.common import clean, on_day, warehouse_root
 from classpulse.plans.visitors import daily_between, lifetime_through, sessions_between
-from classpulse.sources.sinks import write_partitions
+from classpulse.sources.sinks import publish_partitions
 from classpulse.sources.tables import Tables
 
 AUDIENCE_TOTAL_COLUMNS = ["product_id", "company", "country", "province", "city", "visitors", "events", "sessions"]
@@ -132,9 +132,10 @@ def audience_reports_daily(
     periods = [p for p in _periods(s.day) if (p[0] == "week" and run.weekday() == 0) or (p[0] == "month" and run.day == 1)]
     if periods:
         reports["period_audience"] = au.period_audience(daily, lifetime, periods)
-    for name, df in reports.items():
-        write_partitions(df.withColumn("report_day", d), f"{root}/{name}", ["report_day"])
+    written = {
+        name: publish_partitions(df.withColumn("report_day", d), f"{root}/{name}", ["report_day"])
+        for name, df in reports.items()
+    }
     daily.unpersist()
     lifetime.unpersist()
-    out = spark.read.parquet(f"{root}/audience_daily")
-    return out.where(F.col("report_day") == d).drop("report_day")
+    return written["audience_daily"].where(F.col("report_day") == d).drop("report_day")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import sessions as ss
 from classpulse.plans.common import clean, on_day, warehouse_root
-from classpulse.sources.sinks import write_partitions, write_snapshot
+from classpulse.sources.sinks import publish_partitions, publish_snapshot
 from classpulse.sources.tables import Tables
 
 DEVICE_SESSION_COLUMNS = [
@@ -104,22 +104,18 @@ def sessions_and_visitors_daily(
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     sessions = ss.device_sessions(clean(t, s.day, s.day, s), s)
-    write_partitions(sessions, f"{root}/device_sessions", ["event_date"])
-    sessions_d = on_day(spark.read.parquet(f"{root}/device_sessions"), s.day)
-    daily_d = ss.visitor_daily(sessions_d)
-    write_partitions(daily_d, f"{root}/visitor_daily", ["event_date"])
-    daily_d = on_day(spark.read.parquet(f"{root}/visitor_daily"), s.day)
+    sessions_d = on_day(publish_partitions(sessions, f"{root}/device_sessions", ["event_date"]), s.day)
+    daily_d = on_day(publish_partitions(ss.visitor_daily(sessions_d), f"{root}/visitor_daily", ["event_date"]), s.day)
     if previous_snapshot is None:
         before = (dt.date.fromisoformat(s.day) - dt.timedelta(days=1)).isoformat()
         history = daily_between(t, s.history_start, before, s) if before >= s.history_start else None
         lifetime = ss.visitor_lifetime(daily_d if history is None else history.unionByName(daily_d.select(*history.columns)))
     else:
         lifetime = ss.visitor_lifetime(daily_d, spark.read.parquet(previous_snapshot))
-    snap = write_snapshot(lifetime, f"{root}/visitor_lifetime", s.day)
-    lifetime = spark.read.parquet(snap)
+    lifetime = publish_snapshot(lifetime, f"{root}/visitor_lifetime", s.day)
     new = ss.new_visitors(lifetime, s.day).withColumn("event_date", F.lit(s.day).cast("date"))
-    write_partitions(new, f"{root}/new_visitors", ["event_date"])
-    return on_day(spark.read.parquet(f"{root}/new_visitors"), s.day).select(*NEW_VISITOR_COLUMNS)
+    new = publish_partitions(new, f"{root}/new_visitors", ["event_date"])
+    return on_day(new, s.day).select(*NEW_VISITOR_COLUMNS)
 
 
 def account_visitors_daily(
@@ -130,8 +126,7 @@ def account_visitors_daily(
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     sessions = ss.account_sessions(clean(t, s.day, s.day, s), s)
-    write_partitions(sessions, f"{root}/account_sessions", ["event_date"])
-    sessions_d = on_day(spark.read.parquet(f"{root}/account_sessions"), s.day)
+    sessions_d = on_day(publish_partitions(sessions, f"{root}/account_sessions", ["event_date"]), s.day)
     return ss.account_daily(sessions_d).select(
         "product_id", "company", "active_user", "event_date", "device_id", "action_count",
         "launch_count", "session_count",

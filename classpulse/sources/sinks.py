@@ -46,3 +46,20 @@ def write_snapshot(df: DataFrame, root: str, day: str, fmt: str = "parquet") ->
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole unpartitioned table (dimensions, catalogs)."""
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def read_back(spark, path: str, like: DataFrame) -> DataFrame:
+    """Read a table just written from ``like``, with ``like``'s schema (so an
+    empty result reads back as an empty table instead of failing inference)."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
+def publish_partitions(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Replace ``df``'s partitions under ``path`` and return the whole table read back."""
+    write_partitions(df, path, by)
+    return read_back(df.sparkSession, path, df)
+
+
+def publish_snapshot(df: DataFrame, root: str, day: str) -> DataFrame:
+    """Write ``df`` as the snapshot of ``day`` and return it read back."""
+    return read_back(df.sparkSession, write_snapshot(df, root, day), df)
