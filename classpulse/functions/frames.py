@@ -30,12 +30,17 @@ def top_row_per_key(
 ) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` tuple.
 
-    Remaining ties are broken by the other columns, so the result is
-    deterministic. Implemented as a struct max/min, which pre-aggregates
+    Remaining ties go to the row with the fewest NULLs, then by the other
+    columns, so the result is deterministic. Implemented as a struct max/min, which pre-aggregates
     map-side.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
+    # Among rows tied on ``order`` the most complete one (fewest NULLs) wins.
+    filled = sum((F.col(c).isNotNull().cast("int") for c in rest), F.lit(0))
+    tiebreak = filled if newest else -filled
+    packed = F.struct(
+        *[o.alias(f"_o{i}") for i, o in enumerate(order)], tiebreak.alias("_filled"), *[F.col(c) for c in rest]
+    )
     pick = F.max(packed) if newest else F.min(packed)
     out = df.groupBy(*keys).agg(pick.alias("_top"))
     return out.select(*keys, *[F.col("_top")[c].alias(c) for c in rest]).select(*df.columns)
