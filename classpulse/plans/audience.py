@@ -55,12 +55,10 @@ def _periods(day: str):
 def period_audience(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Active, new and signed-in devices for the last finished week and month."""
     t = Tables(spark, tables_dir)
-    periods = _periods(s.day)
-    first = min(p[1] for p in periods).isoformat()
-    first = max(first, s.history_start)
-    daily = daily_between(t, first, s.day, s)
-    lifetime = lifetime_through(t, s.day, s)
-    return au.period_audience(daily, lifetime, periods)
+    # One daily table feeds both the period activity and the lifetime first access,
+    # so the plan computes it once and reuses its exchanges.
+    daily = daily_between(t, s.history_start, s.day, s)
+    return au.period_audience(daily, ss.visitor_lifetime(daily), _periods(s.day))
 
 
 def active_accounts(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:

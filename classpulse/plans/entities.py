@@ -99,3 +99,20 @@ def conform_user_sources(spark: SparkSession, tables_dir: str, s: RunSettings =
     users = Tables(spark, tables_dir).user_changes.where(F.col("put_date") <= s.day_key)
     tenant = F.col("user_id").contains("_")
     return en.conform_sources([(users.where(~tenant), DIRECT_MAPPING), (users.where(tenant), TENANT_MAPPING)])
+
+
+def source_snapshot_landing(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+    """Land today's full copy of the item table (its current state) as a versioned
+    change log, then read the landed log back with its declared schema."""
+    from classpulse.sources import landing
+    from classpulse.sources.tables import CHANGE_LOG_COLUMNS
+    from classpulse.config import day_ms
+
+    t = Tables(spark, tables_dir)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    cols = CHANGE_LOG_COLUMNS["item_changes"]
+    current = _current_state(t.item_changes, ["id"], s.live_statuses).select(*cols)
+    rows = landing.snapshot_to_change_log(current, day_ms(s.day), s.day_key)
+    path = f"{root}/landed_items"
+    landing.write_change_log(rows, path)
+    return landing.read_change_log(spark, path, cols, s.day_key)
