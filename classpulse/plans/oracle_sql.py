@@ -246,6 +246,193 @@ SELECT r.id, r.title, r.tb_id, r.file_type, r.content_type, r.scene, r.file_size
        i.s_state AS item_state, i.subject, i.grade
 FROM r JOIN i ON r.tb_id = i.id"""
 
+
+def _kv(col: str, key: str) -> str:
+    return f"substr(list_filter(string_split({col}, ','), lambda x: starts_with(x, '{key}:'))[-1], {len(key) + 2})"
+
+
+GEOLOCATE_EVENTS = r"""
+WITH p AS (
+  SELECT id, remote_addr,
+    regexp_extract(remote_addr, '\[(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})', ['a', 'b', 'c', 'd']) AS q
+  FROM action_log
+), w AS (
+  SELECT id, remote_addr,
+    CASE WHEN q.a <> '' AND TRY_CAST(q.a AS BIGINT) <= 255 AND TRY_CAST(q.b AS BIGINT) <= 255
+              AND TRY_CAST(q.c AS BIGINT) <= 255 AND TRY_CAST(q.d AS BIGINT) <= 255
+         THEN TRY_CAST(q.a AS BIGINT) * 16777216 + TRY_CAST(q.b AS BIGINT) * 65536 + TRY_CAST(q.c AS BIGINT) * 256 + TRY_CAST(q.d AS BIGINT)
+    END AS ip
+  FROM p
+)
+SELECT w.id, w.remote_addr, w.ip, g.country, g.province, g.city, g.district
+FROM w LEFT JOIN ip_ranges g ON w.ip BETWEEN g.start_ip AND g.end_ip"""
+
+RESOLVE_DEVICE = f"""
+SELECT id,
+  CASE
+    WHEN position('Windows' IN os) > 0 THEN coalesce({_kv('hardware', 'deviceId')}, string_split(hardware, ',')[7])
+    WHEN TRY_CAST(log_version AS DOUBLE) > 1 THEN CASE WHEN coalesce({_kv('os', 'deviceId')}, '') <> '' THEN {_kv('os', 'deviceId')} ELSE group_id END
+    ELSE CASE
+      WHEN length(regexp_extract(os, 'DeviceId\\(IMEI\\):(\\d+)', 1)) > 0 THEN regexp_extract(os, 'DeviceId\\(IMEI\\):(\\d+)', 1)
+      WHEN length(group_id) <> 13 THEN group_id ELSE '' END
+  END AS device_id,
+  CASE WHEN position('Windows' IN os) > 0 OR TRY_CAST(log_version AS DOUBLE) > 1 THEN os END AS os_clean,
+  CASE WHEN position('Windows' IN os) > 0 OR TRY_CAST(log_version AS DOUBLE) > 1 THEN hardware END AS hardware_clean
+FROM action_log"""
+
+REMAP_CODES = """
+WITH c AS (SELECT raw, min(canonical) AS canonical FROM code_aliases WHERE kind = 'company' GROUP BY raw),
+     t AS (SELECT raw, min(canonical) AS canonical FROM code_aliases WHERE kind = 'tbid' GROUP BY raw)
+SELECT a.id, coalesce(c.canonical, a.company) AS company_out,
+  CASE WHEN coalesce(c.canonical, a.company) = 'partner_click' THEN '2105' ELSE a.product_id END AS product_out,
+  coalesce(t.canonical, a.passive_obj) AS item_out
+FROM action_log a LEFT JOIN c ON c.raw = a.company LEFT JOIN t ON t.raw = a.passive_obj"""
+
+PROFILE_CLIENTS = f"""
+WITH b AS (SELECT raw, min(canonical) AS canonical FROM code_aliases WHERE kind = 'brand' GROUP BY raw),
+     n AS (SELECT raw, min(canonical) AS canonical FROM code_aliases WHERE kind = 'connect' GROUP BY raw),
+     e AS (
+  SELECT id, {_kv('hardware', 'dpi')} AS dpi, {_kv('hardware', 'm-type')} AS mtype, {_kv('os', 'os')} AS osn,
+    upper({_kv('os', 'c-type')}) AS ct, upper({_kv('os', 'net-type')}) AS net, {_kv('os', 'c-net-type')} AS cnet
+  FROM action_log WHERE log_version = '2')
+SELECT e.id, upper(dpi) AS dpi, upper(mtype) AS model, upper(coalesce(b.canonical, mtype)) AS brand,
+  CASE WHEN position('iOS' IN osn) > 0 OR position('iPhone' IN osn) > 0 THEN 'IOS'
+       WHEN position('Windows' IN osn) > 0 THEN upper(CASE WHEN regexp_extract(osn, '^(.*?\\d+\\.\\d+)', 1) <> '' THEN regexp_extract(osn, '^(.*?\\d+\\.\\d+)', 1) ELSE osn END)
+       ELSE 'ANDROID' END AS os_family,
+  CASE WHEN position('SKYLINK' IN ct) > 0 THEN 'SKYLINK' WHEN position('TELLUS' IN ct) > 0 OR position('TLS' IN ct) > 0 THEN 'TELLUS'
+       WHEN position('ORBIT' IN ct) > 0 THEN 'ORBIT' ELSE ct END AS carrier,
+  CASE WHEN coalesce(net, '') <> '' THEN net WHEN coalesce(upper(coalesce(n.canonical, cnet)), '') <> '' THEN upper(coalesce(n.canonical, cnet)) END AS network
+FROM e LEFT JOIN b ON b.raw = e.mtype LEFT JOIN n ON n.raw = e.cnet"""
+
+_READING = """,
+rd AS (
+  SELECT ce.*, CASE WHEN starts_with(passive_obj, '[Id:{') THEN split_part(substr(passive_obj, 6), '}', 1)
+    WHEN position(',' IN passive_obj) > 0 THEN split_part(passive_obj, ',', 2)
+    WHEN starts_with(passive_obj, '{') THEN substr(passive_obj, 2, 13) ELSE passive_obj END AS raw_item
+  FROM ce WHERE action_title IN ('bo1001', 'bo1002', 'lv2001', 'lv2002', 'rv3001', 'rv3002')
+),
+ri AS (
+  SELECT rd.*, coalesce(a.canonical, raw_item) AS item_id,
+    CASE WHEN action_title IN ('bo1001', 'bo1002') THEN 'bo1001' WHEN action_title IN ('lv2001', 'lv2002') THEN 'lv2001' ELSE 'rv3001' END AS family,
+    CASE WHEN action_title IN ('bo1001', 'lv2001', 'rv3001') THEN 0 ELSE 1 END AS kind
+  FROM rd LEFT JOIN (SELECT raw, min(canonical) AS canonical FROM code_aliases WHERE kind = 'tbid' GROUP BY raw) a ON a.raw = rd.raw_item
+)"""
+
+DWELL_TIME = "WITH " + clean_cte() + _READING + """,
+seq AS (
+  SELECT *, lead(kind) OVER w AS nk, lead(start_time) OVER w AS nt FROM ri
+  WINDOW w AS (PARTITION BY group_id, device_id, item_id, family ORDER BY start_time, kind)
+),
+g AS (
+  SELECT group_id, device_id, item_id, family,
+    coalesce(sum(nt - start_time) FILTER (WHERE kind = 0 AND nk = 1), 0)::BIGINT AS dwell_ms,
+    count(*) FILTER (WHERE kind = 0 AND nk = 1) AS pairs, count(*) FILTER (WHERE kind = 0) AS opens
+  FROM seq GROUP BY ALL
+)
+SELECT *, CASE WHEN pairs > 0 THEN dwell_ms / pairs ELSE 0.0 END AS mean_ms FROM g"""
+
+ITEM_SESSIONS = "WITH " + clean_cte() + _READING + """,
+cur AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """),
+rs AS (
+  SELECT ri.* FROM ri JOIN cur ON cur.id = ri.item_id
+  WHERE coalesce(group_id, '') <> '' AND country = 'Calandra' AND cur.stage IS NOT NULL AND cur.stage <> '92'
+),
+seq AS (
+  SELECT *, lead(kind) OVER w AS nk, lead(start_time) OVER w AS nt FROM rs
+  WINDOW w AS (PARTITION BY product_id, company, province, city, device_id, group_id, item_id, family, event_date ORDER BY start_time, kind)
+),
+g AS (
+  SELECT product_id, company, province, city, device_id, group_id, item_id, family, event_date,
+    coalesce(sum(nt - start_time) FILTER (WHERE kind = 0 AND nk = 1), 0)::BIGINT AS dwell_ms,
+    count(*) FILTER (WHERE kind = 0 AND nk = 1) AS pairs, count(*) FILTER (WHERE kind = 0) AS opens,
+    count(*) AS events, max(active_user) AS active_user, min(start_time) AS first_time, max(start_time) AS last_time
+  FROM seq GROUP BY ALL
+)
+SELECT product_id, company, province, city, device_id, group_id, item_id, family, event_date, dwell_ms,
+  CASE WHEN pairs > 0 THEN dwell_ms / pairs ELSE 0.0 END AS mean_ms, opens, events, active_user, first_time, last_time
+FROM g"""
+
+ITEM_DOWNLOADS = "WITH " + clean_cte() + """,
+d AS (
+  SELECT *, CASE WHEN starts_with(passive_obj, '[Id:{') THEN split_part(substr(passive_obj, 6), '}', 1)
+    WHEN position(',' IN passive_obj) > 0 THEN split_part(passive_obj, ',', 2)
+    WHEN starts_with(passive_obj, '{') THEN substr(passive_obj, 2, 13) ELSE passive_obj END AS item
+  FROM ce WHERE action_title IN ('dl5001', 'dl5002')
+)
+SELECT product_id, company, province, city, item, event_date, count(*) AS downloads,
+  count(DISTINCT active_user) FILTER (WHERE coalesce(active_user, '') <> '') AS users
+FROM d GROUP BY ALL"""
+
+BROWSER_COUNTS = "WITH " + clean_cte() + f""",
+b AS (SELECT *, regexp_replace({_kv('soft', 'b-type')}, '\\..*_', '_') AS browser FROM ce
+      WHERE product_id IN ('2203', '2204') AND soft IS NOT NULL AND soft NOT IN ('', 'null'))
+SELECT product_id, company, event_date, browser, count(*) AS events FROM b WHERE browser IS NOT NULL GROUP BY ALL"""
+
+VISIT_DEPTH = "WITH " + clean_cte() + _SESSIONS_SAFE + """
+SELECT product_id, company, province, city,
+  CASE WHEN action_count <= 2 THEN 'A' WHEN action_count <= 5 THEN 'B' WHEN action_count <= 9 THEN 'C'
+       WHEN action_count <= 15 THEN 'D' ELSE 'E' END AS band, count(*) AS sessions
+FROM ds WHERE product_id IN ('2203', '2204') GROUP BY ALL"""
+
+VISIT_FREQUENCY = "WITH " + clean_cte() + _SESSIONS_SAFE + """,
+v AS (SELECT product_id, company, province, city, CASE WHEN coalesce(active_user, '') <> '' THEN active_user ELSE device_id END AS visitor, count(*) AS n
+      FROM ds WHERE product_id IN ('2203', '2204') GROUP BY ALL)
+SELECT product_id, company, province, city,
+  CASE WHEN n = 1 THEN 'A' WHEN n = 2 THEN 'B' WHEN n = 3 THEN 'C' WHEN n = 4 THEN 'D' ELSE 'E' END AS band, count(*) AS visitors
+FROM v GROUP BY ALL"""
+
+AUDIENCE_SINCE = "WITH " + clean_cte("2026-09-01", "2026-10-15") + _SESSIONS_SAFE + _DAILY + _LIFETIME + """
+SELECT product_id, company, country, province, city, count(DISTINCT device_id) AS visitors,
+       sum(action_count)::BIGINT AS events, sum(session_count)::BIGINT AS sessions
+FROM vl WHERE last_access_time > epoch_ms(TIMESTAMP '2026-04-18 00:00:00') GROUP BY ALL"""
+
+AUDIENCE_NEW = "WITH " + clean_cte("2026-09-01", "2026-10-15") + _SESSIONS_SAFE + _DAILY + _LIFETIME + """
+SELECT product_id, company, country, province, city, count(DISTINCT device_id) AS visitors,
+       sum(action_count)::BIGINT AS events, sum(session_count)::BIGINT AS sessions
+FROM vl WHERE DATE '1970-01-01' + CAST(floor(first_access_time / 86400000) AS INTEGER) = DATE '2026-10-15' GROUP BY ALL"""
+
+PERIOD_AUDIENCE = "WITH " + clean_cte("2026-09-01", "2026-10-15") + _SESSIONS_SAFE + _DAILY + _LIFETIME + """,
+p AS (SELECT * FROM (VALUES ('week', DATE '2026-10-05', DATE '2026-10-12'), ('month', DATE '2026-09-01', DATE '2026-10-01')) t(period_type, lo, hi)),
+act AS (
+  SELECT p.period_type, p.lo AS period_start, product_id, company, country, province, count(DISTINCT device_id) AS active,
+    count(DISTINCT device_id) FILTER (WHERE coalesce(active_user, '') <> '') AS signed_in
+  FROM vd JOIN p ON vd.event_date >= p.lo AND vd.event_date < p.hi GROUP BY ALL
+),
+nw AS (
+  SELECT p.period_type, p.lo AS period_start, product_id, company, country, province, count(DISTINCT device_id) AS new
+  FROM vl JOIN p ON vl.first_access_time >= epoch_ms(p.lo::TIMESTAMP) AND vl.first_access_time < epoch_ms(p.hi::TIMESTAMP) GROUP BY ALL
+)
+SELECT coalesce(a.period_type, n.period_type), coalesce(a.period_start, n.period_start), coalesce(a.product_id, n.product_id),
+  coalesce(a.company, n.company), coalesce(a.country, n.country), coalesce(a.province, n.province),
+  coalesce(a.active, 0), coalesce(n.new, 0), coalesce(a.signed_in, 0)
+FROM act a FULL JOIN nw n ON a.period_type = n.period_type AND a.product_id IS NOT DISTINCT FROM n.product_id
+  AND a.company IS NOT DISTINCT FROM n.company AND a.country IS NOT DISTINCT FROM n.country AND a.province IS NOT DISTINCT FROM n.province"""
+
+LIBRARY_CATALOG = """
+WITH r AS (""" + _CURRENT.format(key="rid", table="library_resources", where="") + """),
+f AS (""" + _CURRENT.format(key="file_md5", table="library_files", where="") + """),
+ch AS (SELECT raw, min(canonical) AS canonical FROM code_aliases WHERE kind = 'chapter' GROUP BY raw),
+p AS (SELECT r.*, f.file_size, f.file_extension, unnest(string_split(r.tid1_path, '|')) AS path FROM r JOIN f ON r.file_md5 = f.file_md5),
+l AS (SELECT DISTINCT ON (rid, leaf) *, string_split(path, ',')[-1] AS leaf FROM p WHERE path <> '')
+SELECT rid, leaf, coalesce(ch.canonical, '') AS item_id, file_md5, file_size, file_extension, r_ext, cid3, create_time, publish_time, r_status
+FROM l LEFT JOIN ch ON ch.raw = l.leaf"""
+
+PUBLISHED_ITEMS = """
+SELECT id, trim(name) AS name, stage, grade, subject, volume, year, publisher FROM (""" + _CURRENT.format(
+    key="id", table="item_changes", where="") + ") WHERE s_state = '110'"
+
+ASSIGN_EVENT_DATE = """
+SELECT id, put_date, CAST(try_strptime(put_date, '%Y%m%d') AS DATE) AS load_date,
+  DATE '1970-01-01' + CAST(floor(start_time / 86400000) AS INTEGER) AS event_date, start_time
+FROM action_log
+WHERE start_time IS NOT NULL
+  AND date_diff('day', DATE '1970-01-01' + CAST(floor(start_time / 86400000) AS INTEGER), CAST(try_strptime(put_date, '%Y%m%d') AS DATE)) BETWEEN 0 AND 1"""
+
+ACTION_TREND = "WITH " + clean_cte("2026-09-01", "2026-10-31") + """
+SELECT CASE WHEN action_title IN ('dl5001', 'dl5002') THEN 'download' ELSE 'resource' END AS action_set, product_id, event_date,
+  count(*) AS events, count(DISTINCT device_id) AS devices
+FROM ce WHERE action_title IN ('dl5001', 'dl5002', 'rs6001', 'rs6002', 'rs6003', 'rs6004') GROUP BY ALL"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -264,4 +451,21 @@ ORACLES = {
     "order_lines": ORDER_LINES,
     "resolution_counts": RESOLUTION_COUNTS,
     "platform_catalog": PLATFORM_CATALOG,
+    "geolocate_events": GEOLOCATE_EVENTS,
+    "resolve_device": RESOLVE_DEVICE,
+    "remap_codes": REMAP_CODES,
+    "profile_clients": PROFILE_CLIENTS,
+    "dwell_time": DWELL_TIME,
+    "item_sessions": ITEM_SESSIONS,
+    "item_downloads": ITEM_DOWNLOADS,
+    "browser_counts": BROWSER_COUNTS,
+    "visit_depth": VISIT_DEPTH,
+    "visit_frequency": VISIT_FREQUENCY,
+    "audience_since": AUDIENCE_SINCE,
+    "audience_new": AUDIENCE_NEW,
+    "period_audience": PERIOD_AUDIENCE,
+    "library_catalog": LIBRARY_CATALOG,
+    "published_items": PUBLISHED_ITEMS,
+    "assign_event_date": ASSIGN_EVENT_DATE,
+    "action_trend": ACTION_TREND,
 }

@@ -7,8 +7,7 @@ import os
 import duckdb
 import pytest
 
-from classpulse.plans import entities, events, resources, sales, visitors, web
-from classpulse.plans import audience
+from classpulse.plans import audience, entities, events, items, resources, sales, visitors, web
 from classpulse.plans.oracle_sql import ORACLES
 
 JOBS = {
@@ -29,6 +28,23 @@ JOBS = {
     "order_lines": sales.order_lines,
     "resolution_counts": web.resolution_counts,
     "platform_catalog": resources.platform_catalog,
+    "geolocate_events": events.geolocate_events,
+    "resolve_device": events.resolve_device,
+    "remap_codes": events.remap_codes,
+    "profile_clients": events.profile_clients,
+    "dwell_time": items.dwell_time,
+    "item_sessions": items.item_sessions,
+    "item_downloads": items.item_downloads,
+    "browser_counts": web.browser_counts,
+    "visit_depth": web.visit_depth,
+    "visit_frequency": web.visit_frequency,
+    "audience_since": audience.audience_since,
+    "audience_new": audience.audience_new,
+    "period_audience": audience.period_audience,
+    "library_catalog": resources.library_catalog,
+    "published_items": entities.published_items,
+    "assign_event_date": events.assign_event_date,
+    "action_trend": items.action_trend,
 }
 
 
