@@ -71,9 +71,21 @@ def item_user_daily(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
     return it.item_user_daily(sessions_between(t, s.day, s.day, s))
 
 
-def item_user_lifetime(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
-    """Lifetime reading per account and item through the run day (bootstrap)."""
-    return lifetime_through(Tables(spark, tables_dir), s.day, s)
+def item_user_lifetime(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, previous_snapshot: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Lifetime reading per account and item through the run day, written as the
+    snapshot of D in its own folder; merged from ``previous_snapshot`` (D-1) or,
+    with ``None``, bootstrapped from the whole history."""
+    t = Tables(spark, tables_dir)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    if previous_snapshot is None:
+        lifetime = lifetime_through(t, s.day, s)
+    else:
+        today = it.item_user_daily(sessions_between(t, s.day, s.day, s))
+        lifetime = it.item_user_lifetime(today, spark.read.parquet(previous_snapshot))
+    return publish_snapshot(lifetime, f"{root}/item_user_lifetime", s.day)
 
 
 def new_item_users(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:

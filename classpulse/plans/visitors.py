@@ -73,10 +73,20 @@ def visitor_daily(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT
     return daily_between(t, s.history_start, s.day, s).select(*VISITOR_DAILY_COLUMNS)
 
 
-def visitor_lifetime(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
-    """Lifetime visitors through the run day (bootstrap: recomputed from every day)."""
+def visitor_lifetime(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, previous_snapshot: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Lifetime visitors through the run day, written as the snapshot of D in its
+    own folder. ``previous_snapshot`` (the snapshot of D-1) is merged with day D;
+    ``None`` bootstraps from every day of the history."""
     t = Tables(spark, tables_dir)
-    return lifetime_through(t, s.day, s).select(*LIFETIME_OUT)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    if previous_snapshot is None:
+        lifetime = lifetime_through(t, s.day, s)
+    else:
+        lifetime = ss.visitor_lifetime(daily_between(t, s.day, s.day, s), spark.read.parquet(previous_snapshot))
+    return publish_snapshot(lifetime, f"{root}/visitor_lifetime", s.day).select(*LIFETIME_OUT)
 
 
 def new_visitors(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
