@@ -143,7 +143,7 @@ _LIFETIME = """,
 vl AS (
   SELECT product_id, company, active_user, device_id,
     arg_max(country, last_access_time) AS country, arg_max(province, last_access_time) AS province,
-    arg_max(city, last_access_time) AS city,
+    arg_max(city, last_access_time) AS city, arg_max(district, last_access_time) AS district,
     min(first_access_time) AS first_access_time, max(last_access_time) AS last_access_time,
     sum(action_count)::BIGINT AS action_count, sum(session_count)::BIGINT AS session_count,
     count(DISTINCT event_date) AS active_days
@@ -433,6 +433,95 @@ SELECT CASE WHEN action_title IN ('dl5001', 'dl5002') THEN 'download' ELSE 'reso
   count(*) AS events, count(DISTINCT device_id) AS devices
 FROM ce WHERE action_title IN ('dl5001', 'dl5002', 'rs6001', 'rs6002', 'rs6003', 'rs6004') GROUP BY ALL"""
 
+
+_USER_AREA = """,
+cu AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, product_id, company ORDER BY TRY_CAST(row_timestamp AS BIGINT) DESC NULLS LAST, put_date DESC) AS rn
+    FROM (SELECT * REPLACE (
+            CASE WHEN position('_' IN user_id) > 0 THEN string_split(user_id, '_')[2] ELSE user_id END AS user_id,
+            CASE WHEN company = 'partner_click' THEN '2105' ELSE product_id END AS product_id)
+          FROM user_changes WHERE put_date <= '20261015')
+  ) WHERE rn = 1 AND row_status IN ('1', '2')
+),
+rcur AS (""" + _CURRENT.format(key="region_code", table="region_changes", where="") + """),
+r1 AS (SELECT * FROM rcur WHERE level = '1'),
+r2 AS (SELECT c.region_code, p.region_name AS province, c.region_name AS city FROM rcur c JOIN r1 p ON c.parent_code = p.region_code WHERE c.level = '2'),
+fr AS (
+  SELECT region_code, region_name AS province, '' AS city, '' AS district FROM r1
+  UNION ALL SELECT region_code, province, city, '' FROM r2
+  UNION ALL SELECT c.region_code, p.province, p.city, c.region_name FROM rcur c JOIN r2 p ON c.parent_code = p.region_code WHERE c.level = '3' AND c.is_leaf = '0'
+),
+ocur AS (""" + _CURRENT.format(key="id", table="org_changes", where="") + """),
+od AS (SELECT o.id, o.name, 'Calandra' AS country, fr.province, fr.city, fr.district FROM ocur o JOIN fr ON o.region_code = fr.region_code),
+ua AS (
+  SELECT vl.product_id, vl.company, vl.active_user, vl.device_id,
+    coalesce(od.country, vl.country) AS country, coalesce(od.province, vl.province) AS province,
+    coalesce(od.city, vl.city) AS city, coalesce(od.district, vl.district) AS district, od.name AS org_name
+  FROM vl
+  LEFT JOIN cu ON cu.user_id = vl.active_user AND cu.product_id = vl.product_id AND cu.company = vl.company
+  LEFT JOIN od ON od.id = cu.org_id
+  WHERE vl.country = 'Calandra' AND coalesce(vl.active_user, '') <> ''
+),
+da AS (
+  SELECT active_user, product_id, country, province, city, n AS "rows" FROM (
+    SELECT *, row_number() OVER (PARTITION BY active_user, product_id
+                                 ORDER BY n DESC, province ASC NULLS LAST, city ASC NULLS LAST, country ASC NULLS LAST) AS rk
+    FROM (SELECT active_user, product_id, country, province, city, count(*) AS n FROM ua GROUP BY ALL)
+  ) WHERE rk = 1
+)"""
+
+_VISITOR_CHAIN = "WITH " + clean_cte("2026-09-01", "2026-10-15") + _SESSIONS_SAFE + _DAILY + _LIFETIME + _USER_AREA
+
+USER_AREA = _VISITOR_CHAIN + """
+SELECT * FROM ua"""
+
+DOMINANT_AREA = _VISITOR_CHAIN + """
+SELECT * FROM da"""
+
+SALES_FACT = _VISITOR_CHAIN + """,
+ol AS (""" + ORDER_LINES + """),
+icur AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """)
+SELECT ol.app_id, ol.app_order_id, ol.line_id, ol.user_id, da.country, da.province, icur.subject,
+  CASE WHEN icur.grade = '36' THEN '26' ELSE icur.grade END AS grade
+FROM ol LEFT JOIN da ON da.active_user = ol.user_id AND da.product_id = ol.app_id
+LEFT JOIN icur ON icur.id = ol.item_id"""
+
+_FACT = """,
+ol AS (""" + ORDER_LINES + """),
+icur AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """),
+sf AS (
+  SELECT ol.*, da.country, da.province, icur.subject, CASE WHEN icur.grade = '36' THEN '26' ELSE icur.grade END AS grade,
+    strftime(ol.pay_day, '%Y-%m') AS pay_month
+  FROM ol LEFT JOIN da ON da.active_user = ol.user_id AND da.product_id = ol.app_id
+  LEFT JOIN icur ON icur.id = ol.item_id
+)"""
+
+SALES_DAILY = _VISITOR_CHAIN + _FACT + """
+SELECT app_id, channel, country, province, count(DISTINCT user_id) AS buyers, sum(quantity)::BIGINT AS quantity
+FROM sf WHERE pay_day = DATE '2026-10-15' GROUP BY ALL"""
+
+CUMULATIVE_BUYERS = _VISITOR_CHAIN + _FACT + """
+SELECT app_id, channel, coalesce(country, '') AS country, coalesce(province, '') AS province, count(DISTINCT user_id) AS buyers
+FROM sf WHERE create_day <= DATE '2026-10-15' GROUP BY ALL"""
+
+TRACKING_COVERAGE = _VISITOR_CHAIN + _FACT + """,
+seen AS (SELECT DISTINCT active_user, product_id FROM ua)
+SELECT app_id, strftime(pay_day, '%Y-%m') AS pay_month, count(DISTINCT user_id) AS buyers,
+  count(DISTINCT user_id) FILTER (WHERE seen.active_user IS NOT NULL) AS tracked
+FROM ol LEFT JOIN seen ON seen.active_user = ol.user_id AND seen.product_id = ol.app_id
+WHERE pay_day IS NOT NULL GROUP BY ALL"""
+
+REGISTERED_TOTAL = _VISITOR_CHAIN + """,
+j AS (
+  SELECT cu.user_id, cu.product_id, cu.company, a.country, a.province
+  FROM cu LEFT JOIN (SELECT DISTINCT active_user, product_id, company, country, province FROM ua) a
+    ON a.active_user = cu.user_id AND a.product_id = cu.product_id AND a.company = cu.company
+)
+SELECT product_id, company, country, province, count(DISTINCT user_id) AS users, 0 AS gid FROM j GROUP BY ALL
+UNION ALL
+SELECT product_id, company, NULL, NULL, count(DISTINCT user_id), 3 FROM j GROUP BY product_id, company"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -468,4 +557,11 @@ ORACLES = {
     "published_items": PUBLISHED_ITEMS,
     "assign_event_date": ASSIGN_EVENT_DATE,
     "action_trend": ACTION_TREND,
+    "user_area": USER_AREA,
+    "dominant_area": DOMINANT_AREA,
+    "sales_fact": SALES_FACT,
+    "sales_daily": SALES_DAILY,
+    "cumulative_buyers": CUMULATIVE_BUYERS,
+    "tracking_coverage": TRACKING_COVERAGE,
+    "registered_total": REGISTERED_TOTAL,
 }
