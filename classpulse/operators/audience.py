@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classpulse.config import DEFAULTS, RunSettings, add_months, day_ms, iso_week_label
+from classpulse.config import add_months, day_ms, iso_week_label
 from classpulse.functions.frames import grouping_sets, subsets
-from classpulse.functions.timeutil import utc_date
 
 AREA = ["country", "province", "city"]
 

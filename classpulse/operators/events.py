@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.functions.address import first_ipv4
 from classpulse.functions.client import field, kv
-from classpulse.functions.frames import alias_map, apply_alias, current_state, top_row_per_key
+from classpulse.functions.frames import apply_alias, current_state, top_row_per_key
 from classpulse.functions.timeutil import load_date, utc_date, utc_hour_start
 
 # Columns of the clean event fact, in order.
