@@ -522,6 +522,80 @@ SELECT product_id, company, country, province, count(DISTINCT user_id) AS users,
 UNION ALL
 SELECT product_id, company, NULL, NULL, count(DISTINCT user_id), 3 FROM j GROUP BY product_id, company"""
 
+ITEM_DAILY = """
+WITH isess AS (""" + ITEM_SESSIONS + """)
+SELECT product_id, company, province, city, item_id, family, event_date, sum(dwell_ms)::BIGINT AS dwell_ms,
+  sum(opens)::BIGINT AS opens, sum(events)::BIGINT AS events,
+  CASE WHEN sum(opens) > 0 THEN sum(dwell_ms) / sum(opens) ELSE 0.0 END AS mean_ms, count(DISTINCT active_user) AS users
+FROM isess WHERE coalesce(active_user, '') <> '' GROUP BY ALL"""
+
+UNIQUE_IPS = "WITH " + clean_cte() + _SESSIONS_SAFE + _DAILY + """
+SELECT product_id, company, province, city, count(DISTINCT remote_addr) AS addresses
+FROM vd WHERE product_id IN ('2203', '2204') GROUP BY ALL"""
+
+TRAFFIC_RATIOS = "WITH " + clean_cte() + _SESSIONS_SAFE + _DAILY + """,
+ad AS (
+  SELECT product_id, company, country, province, city, district, count(DISTINCT device_id) AS v,
+    sum(action_count) AS e, sum(session_count) AS s
+  FROM vd WHERE product_id IN ('2203', '2204') GROUP BY ALL
+),
+g AS (SELECT product_id, company, province, city, sum(v) AS v, sum(e) AS e, sum(s) AS s FROM ad GROUP BY ALL)
+SELECT product_id, company, province, city,
+  CASE WHEN v > 0 THEN CAST(floor(s * 1.0 / v + 0.5) AS BIGINT) END AS sessions_per_visitor,
+  CASE WHEN v > 0 THEN CAST(floor(e * 1.0 / v + 0.5) AS BIGINT) END AS events_per_visitor,
+  CASE WHEN s > 0 THEN CAST(floor(e * 1.0 / s + 0.5) AS BIGINT) END AS events_per_session
+FROM g"""
+
+_ACTIVITY = """,
+act AS (
+  SELECT 'day' AS grain, event_date AS period, product_id, active_user, device_id, country, province, city, district, count(*) AS events
+  FROM ce GROUP BY ALL
+  UNION ALL
+  SELECT 'month', CAST(date_trunc('month', event_date) AS DATE), product_id, active_user, device_id, country, province, city, district, count(*)
+  FROM ce GROUP BY ALL
+)"""
+
+ACTIVITY_COUNTS = "WITH " + clean_cte("2026-09-01", "2026-10-31") + _ACTIVITY + """
+SELECT * FROM act"""
+
+VISITOR_GEOGRAPHY = "WITH " + clean_cte("2026-09-01", "2026-10-31") + _ACTIVITY + """
+SELECT grain, period, product_id, country, province, city, district, count(*) AS "rows"
+FROM act WHERE country = 'Calandra' AND coalesce(product_id, '') <> '' GROUP BY ALL"""
+
+_NUM_BYTES = "CASE WHEN regexp_full_match(trim(file_size), '\\d+') THEN CAST(trim(file_size) AS BIGINT) ELSE 0 END"
+
+LIBRARY_INVENTORY = """
+WITH lc AS (""" + LIBRARY_CATALOG + """)
+SELECT item_id, r_status, cid3, r_ext, CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS created,
+  CAST(try_strptime(publish_time, '%Y-%m-%d %H:%M:%S') AS DATE) AS published, count(*) AS files,
+  sum(""" + _NUM_BYTES + """)::BIGINT AS bytes
+FROM lc WHERE item_id <> '' GROUP BY ALL"""
+
+INVENTORY_SUMMARY = """
+WITH pc AS (""" + PLATFORM_CATALOG + """),
+i AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """)
+SELECT pc.subject, pc.grade, trim(i.name) AS item_name, count(*) AS files, sum(""" + _NUM_BYTES + """)::BIGINT AS bytes
+FROM pc JOIN i ON pc.tb_id = i.id
+WHERE coalesce(pc.subject, '') <> '' AND coalesce(pc.grade, '') <> '' AND coalesce(trim(i.name), '') <> ''
+GROUP BY ALL"""
+
+PLATFORM_INVENTORY = """
+WITH pc AS (""" + PLATFORM_CATALOG + """),
+lc AS (""" + LIBRARY_CATALOG + """),
+lib AS (SELECT file_md5, arg_min(create_time, rid) AS ct FROM lc GROUP BY file_md5),
+j AS (
+  SELECT pc.*, lib.file_md5 AS lmd5, CAST(try_strptime(lib.ct, '%Y-%m-%d %H:%M:%S') AS DATE) AS lday
+  FROM pc LEFT JOIN lib ON pc.file_md5 = lib.file_md5
+),
+o AS (
+  SELECT *, CASE WHEN lmd5 IS NOT NULL AND lday >= DATE '2026-01-01' THEN 'library' ELSE 'native' END AS origin,
+    CASE WHEN lmd5 IS NOT NULL AND lday >= DATE '2026-01-01' THEN lday END AS lib_day
+  FROM j
+)
+SELECT tb_id, item_state, grade, subject, file_type, content_type, scene, s_state, origin, lib_day, count(*) AS files,
+  sum(""" + _NUM_BYTES + """)::BIGINT AS bytes
+FROM o GROUP BY ALL"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -564,4 +638,12 @@ ORACLES = {
     "cumulative_buyers": CUMULATIVE_BUYERS,
     "tracking_coverage": TRACKING_COVERAGE,
     "registered_total": REGISTERED_TOTAL,
+    "item_daily": ITEM_DAILY,
+    "unique_ips": UNIQUE_IPS,
+    "traffic_ratios": TRAFFIC_RATIOS,
+    "activity_counts": ACTIVITY_COUNTS,
+    "visitor_geography": VISITOR_GEOGRAPHY,
+    "library_inventory": LIBRARY_INVENTORY,
+    "inventory_summary": INVENTORY_SUMMARY,
+    "platform_inventory": PLATFORM_INVENTORY,
 }
