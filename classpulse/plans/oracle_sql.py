@@ -596,6 +596,18 @@ SELECT tb_id, item_state, grade, subject, file_type, content_type, scene, s_stat
   sum(""" + _NUM_BYTES + """)::BIGINT AS bytes
 FROM o GROUP BY ALL"""
 
+NEW_REGISTRATIONS = _VISITOR_CHAIN + """,
+reg AS (
+  SELECT cu.user_id, cu.product_id, cu.company, da.country, da.province
+  FROM cu LEFT JOIN da ON da.active_user = cu.user_id AND da.product_id = cu.product_id
+  WHERE regexp_full_match(cu.first_access_time, '-?[0-9]+')
+    AND DATE '1970-01-01' + CAST(floor(CAST(cu.first_access_time AS BIGINT) / 86400000) AS INTEGER) = DATE '2026-10-15'
+)
+SELECT product_id, company, country, province, count(DISTINCT user_id) AS registrations,
+  GROUPING(product_id, company, country, province) AS gid, '2026-W42' AS iso_week, '2026-10' AS month
+FROM reg
+GROUP BY GROUPING SETS ((product_id), (product_id, company), (product_id, country, province), (product_id, company, country, province))"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -646,4 +658,5 @@ ORACLES = {
     "library_inventory": LIBRARY_INVENTORY,
     "inventory_summary": INVENTORY_SUMMARY,
     "platform_inventory": PLATFORM_INVENTORY,
+    "new_registrations": NEW_REGISTRATIONS,
 }
