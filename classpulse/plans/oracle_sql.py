@@ -331,7 +331,7 @@ g AS (
 )
 SELECT *, CASE WHEN pairs > 0 THEN dwell_ms / pairs ELSE 0.0 END AS mean_ms FROM g"""
 
-ITEM_SESSIONS = "WITH " + clean_cte() + _READING + """,
+_ITEM_SESSIONS_BODY = _READING + """,
 cur AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """),
 rs AS (
   SELECT ri.* FROM ri JOIN cur ON cur.id = ri.item_id
@@ -347,10 +347,16 @@ g AS (
     count(*) FILTER (WHERE kind = 0 AND nk = 1) AS pairs, count(*) FILTER (WHERE kind = 0) AS opens,
     count(*) AS events, max(active_user) AS active_user, min(start_time) AS first_time, max(start_time) AS last_time
   FROM seq GROUP BY ALL
-)
-SELECT product_id, company, province, city, device_id, group_id, item_id, family, event_date, dwell_ms,
-  CASE WHEN pairs > 0 THEN dwell_ms / pairs ELSE 0.0 END AS mean_ms, opens, events, active_user, first_time, last_time
-FROM g"""
+),
+isess AS (
+  SELECT product_id, company, province, city, device_id, group_id, item_id, family, event_date, dwell_ms,
+    CASE WHEN pairs > 0 THEN dwell_ms / pairs ELSE 0.0 END AS mean_ms, opens, events, active_user, first_time, last_time
+  FROM g
+)"""
+
+ITEM_SESSIONS = "WITH " + clean_cte() + _ITEM_SESSIONS_BODY + """
+SELECT * FROM isess"""
+
 
 ITEM_DOWNLOADS = "WITH " + clean_cte() + """,
 d AS (
@@ -608,6 +614,159 @@ SELECT product_id, company, country, province, count(DISTINCT user_id) AS regist
 FROM reg
 GROUP BY GROUPING SETS ((product_id), (product_id, company), (product_id, country, province), (product_id, company, country, province))"""
 
+_USER_DAILY = """,
+iud AS (
+  SELECT product_id, company, province, city, active_user, item_id, family, event_date, sum(dwell_ms)::BIGINT AS dwell_ms,
+    sum(opens)::BIGINT AS opens, sum(events)::BIGINT AS events, max(device_id) AS device_id
+  FROM isess WHERE coalesce(active_user, '') <> '' GROUP BY ALL
+),
+iul AS (
+  SELECT product_id, company, province, city, active_user, item_id, family, sum(dwell_ms)::BIGINT AS dwell_ms,
+    sum(opens)::BIGINT AS opens, sum(events)::BIGINT AS events,
+    CASE WHEN sum(opens) > 0 THEN sum(dwell_ms) / sum(opens) ELSE 0.0 END AS mean_ms, min(event_date) AS first_day
+  FROM iud GROUP BY ALL
+)"""
+
+ITEM_USER_DAILY = "WITH " + clean_cte() + _ITEM_SESSIONS_BODY + _USER_DAILY + """
+SELECT * FROM iud"""
+
+_ITEM_HISTORY = "WITH " + clean_cte("2026-09-01", "2026-10-15") + _ITEM_SESSIONS_BODY + _USER_DAILY
+
+ITEM_USER_LIFETIME = _ITEM_HISTORY + """
+SELECT * FROM iul"""
+
+NEW_ITEM_USERS = _ITEM_HISTORY + """
+SELECT product_id, active_user, item_id, family, city, first_day FROM iul WHERE first_day = DATE '2026-10-15'"""
+
+ITEM_USAGE_BY_AREA = _ITEM_HISTORY + """
+SELECT product_id, company, province, sum(dwell_ms)::BIGINT AS dwell_ms, sum(opens)::BIGINT AS opens,
+  sum(events)::BIGINT AS events, count(DISTINCT active_user) AS users, GROUPING(product_id, company, province) AS gid
+FROM iul GROUP BY GROUPING SETS ((product_id, company, province), (product_id, company), (product_id, province), (product_id))"""
+
+ITEM_USAGE_TREND = _ITEM_HISTORY + """,
+idy AS (
+  SELECT product_id, company, province, city, item_id, family, event_date, sum(dwell_ms) AS dwell_ms, sum(opens) AS opens,
+    sum(events) AS events, count(DISTINCT active_user) AS users
+  FROM isess WHERE coalesce(active_user, '') <> '' GROUP BY ALL
+)
+SELECT product_id, company, event_date, sum(dwell_ms)::BIGINT AS dwell_ms, sum(opens)::BIGINT AS opens, sum(events)::BIGINT AS events,
+  CASE WHEN sum(opens) > 0 THEN CAST(round(sum(dwell_ms) / sum(opens)) AS BIGINT) ELSE 0 END AS mean_ms,
+  sum(users)::BIGINT AS user_item_count
+FROM idy GROUP BY ALL"""
+
+CLEAN_EVENTS_BACKFILL_MONTH = "WITH " + _CLEAN.replace(
+    "date_diff('day', event_date, CAST(try_strptime(put_date, '%Y%m%d') AS DATE)) BETWEEN 0 AND 2",
+    "put_date BETWEEN '20261001' AND '20261031'",
+).format(first="2026-10-01", last="2026-10-31") + """
+SELECT id, event_date, start_time, group_id, action_title, product_id, company, device_id, active_user,
+       country, province, city, district
+FROM ce"""
+
+ACCOUNT_SESSIONS = "WITH " + clean_cte() + r""",
+sess_in AS (
+  SELECT * FROM ce
+  WHERE country = 'Calandra' AND coalesce(product_id, '') <> '' AND coalesce(active_user, '') <> ''
+    AND NOT starts_with(action_title, 'sys_4')
+),
+times AS (SELECT DISTINCT product_id, company, active_user, group_id, event_date, start_time FROM sess_in),
+gaps AS (
+  SELECT *, start_time - lag(start_time) OVER (PARTITION BY product_id, company, active_user, group_id, event_date ORDER BY start_time) AS gap
+  FROM times
+),
+launch AS (
+  SELECT product_id, company, active_user, group_id, event_date,
+    1 + count(*) FILTER (WHERE gap > 900000) AS launch_count,
+    CAST(floor((coalesce(sum(gap) FILTER (WHERE gap <= 900000), 0) + 500) / 1000) AS BIGINT) AS launch_used_time
+  FROM gaps GROUP BY ALL
+),
+agg AS (
+  SELECT product_id, company, active_user, group_id, event_date, max(device_id) AS device_id,
+    arg_max(province, (start_time, province)) FILTER (WHERE province IS NOT NULL) AS province, count(*) AS action_count
+  FROM sess_in GROUP BY ALL
+)
+SELECT a.product_id, a.company, a.active_user, a.group_id, a.event_date, a.device_id, a.province, a.action_count,
+  l.launch_count, l.launch_used_time
+FROM agg a JOIN launch l ON a.product_id IS NOT DISTINCT FROM l.product_id AND a.company IS NOT DISTINCT FROM l.company
+  AND a.active_user = l.active_user AND a.group_id IS NOT DISTINCT FROM l.group_id AND a.event_date = l.event_date"""
+
+RESOURCE_USAGE_DAILY = "WITH " + clean_cte() + """,
+pc AS (""" + PLATFORM_CATALOG + """)
+SELECT ce.product_id, ce.company, ce.province, ce.city, ce.active_user, pc.id, ce.event_date, count(*) AS events,
+  max(ce.device_id) AS device_id, max(pc.title) AS title, max(pc.tb_id) AS tb_id, max(pc.subject) AS subject, max(pc.grade) AS grade
+FROM ce JOIN pc ON ce.passive_obj = pc.id
+WHERE ce.action_title IN ('rs6001', 'rs6002', 'rs6003', 'rs6004') AND ce.country = 'Calandra'
+GROUP BY ce.product_id, ce.company, ce.province, ce.city, ce.active_user, pc.id, ce.event_date"""
+
+ENGAGEMENT_SUMMARY = "WITH " + clean_cte() + _SESSIONS_SAFE + """,
+dev AS (
+  SELECT product_id, company, province, device_id, sum(launch_count) AS launches, sum(launch_used_time) AS seconds,
+    CASE WHEN bool_or(coalesce(active_user, '') <> '') THEN 'member' ELSE 'guest' END AS member_type
+  FROM ds WHERE device_id NOT IN ('', 'null') GROUP BY ALL
+),
+g AS (
+  SELECT product_id, member_type, company, province, GROUPING(product_id, member_type, company, province) AS gid,
+    sum(launches)::BIGINT AS launches, count(DISTINCT device_id) AS devices, sum(seconds)::BIGINT AS seconds
+  FROM dev GROUP BY GROUPING SETS ((product_id, member_type, company, province), (product_id, member_type, company),
+                                   (product_id, member_type, province), (product_id, member_type))
+)
+SELECT *, round(launches / devices, 2) AS per_device_launches, round(seconds / devices, 2) AS per_device_seconds,
+  CASE WHEN launches > 0 THEN round(seconds / launches, 2) END AS per_launch_seconds, '2026-W42' AS iso_week
+FROM g"""
+
+CLIENT_COMBINATIONS = "WITH " + clean_cte() + """,
+pr AS (""" + PROFILE_CLIENTS.replace("FROM action_log WHERE log_version = '2'", "FROM ce WHERE log_version = '2'").replace(
+    "SELECT id, " + _kv('hardware', 'dpi'), "SELECT id, product_id, province, event_date, " + _kv('hardware', 'dpi')).replace(
+    "SELECT e.id, upper(dpi)", "SELECT e.id, e.product_id, e.province, e.event_date, upper(dpi)") + """)
+SELECT product_id, province, event_date, os_family, dpi, model, carrier, network, count(*) AS events FROM pr GROUP BY ALL"""
+
+PURCHASE_CONVERSION = """
+WITH u AS (""" + CURRENT_USERS + """),
+reg AS (
+  SELECT user_id, product_id, DATE '1970-01-01' + CAST(floor(TRY_CAST(first_access_time AS BIGINT) / 86400000) AS INTEGER) AS reg_day
+  FROM u WHERE regexp_full_match(first_access_time, '-?[0-9]+')
+),
+w AS (SELECT * FROM (VALUES (1), (7), (30)) t(window_days)),
+r AS (SELECT w.window_days, reg.* FROM reg JOIN w ON reg.reg_day BETWEEN DATE '2026-10-15' - (w.window_days - 1) AND DATE '2026-10-15'),
+o AS (
+  SELECT DISTINCT w.window_days, user_id FROM order_changes JOIN w
+    ON CAST(try_strptime(put_date, '%Y%m%d') AS DATE) BETWEEN DATE '2026-10-15' - (w.window_days - 1) AND DATE '2026-10-15'
+)
+SELECT r.window_days::INTEGER AS window_days, r.product_id, count(DISTINCT r.user_id) AS registrants,
+  count(DISTINCT r.user_id) FILTER (WHERE o.user_id IS NOT NULL) AS buyers,
+  CAST(round(100.0 * count(DISTINCT r.user_id) FILTER (WHERE o.user_id IS NOT NULL) / count(DISTINCT r.user_id), 2) AS DECIMAL(10, 2)) AS pct
+FROM r LEFT JOIN o ON o.window_days = r.window_days AND o.user_id = r.user_id GROUP BY ALL"""
+
+BUYER_COUNTS = _VISITOR_CHAIN + _FACT + """
+SELECT app_id, channel, '' AS dim, '' AS value, count(DISTINCT user_id) AS buyers FROM sf GROUP BY ALL
+UNION ALL SELECT app_id, channel, 'subject', subject, count(DISTINCT user_id) FROM sf GROUP BY ALL
+UNION ALL SELECT app_id, channel, 'grade', grade, count(DISTINCT user_id) FROM sf GROUP BY ALL
+UNION ALL SELECT app_id, channel, 'pay_month', pay_month, count(DISTINCT user_id) FROM sf GROUP BY ALL"""
+
+SALES_BY_ITEM = _VISITOR_CHAIN + _FACT + """
+SELECT app_id, channel, item_id, grant_type, NULL AS pay_month, count(DISTINCT user_id) AS buyers, sum(quantity)::BIGINT AS quantity
+FROM sf GROUP BY app_id, channel, item_id, grant_type
+UNION ALL
+SELECT app_id, channel, item_id, NULL, pay_month, count(DISTINCT user_id), sum(quantity)::BIGINT FROM sf GROUP BY app_id, channel, item_id, pay_month"""
+
+SALES_BY_AREA = _VISITOR_CHAIN + _FACT + """
+SELECT app_id, channel, country, province, subject, grade, pay_month, count(DISTINCT user_id) AS buyers, sum(quantity)::BIGINT AS quantity,
+  GROUPING(app_id, channel, country, province, subject, grade, pay_month) AS gid
+FROM sf WHERE province IS NOT NULL
+GROUP BY GROUPING SETS ((app_id, channel, country, province), (app_id, channel, country, province, subject, grade),
+  (app_id, channel, country, province, pay_month), (app_id, channel, country, province, subject, grade, pay_month))"""
+
+EVENT_VOLUME = "WITH " + clean_cte("2026-09-01", "2026-10-31") + """,
+rows_ AS (
+  SELECT 'raw' AS layer, start_time, put_date FROM action_log
+  UNION ALL SELECT 'clean', start_time, put_date FROM clean
+),
+b AS (
+  SELECT 'hour' AS grain, make_timestamp(CAST(floor(start_time / 3600000) AS BIGINT) * 3600000000) AS bucket, layer FROM rows_ WHERE start_time IS NOT NULL
+  UNION ALL SELECT 'day', make_timestamp(CAST(floor(start_time / 86400000) AS BIGINT) * 86400000000), layer FROM rows_ WHERE start_time IS NOT NULL
+  UNION ALL SELECT 'load', CAST(CAST(try_strptime(put_date, '%Y%m%d') AS DATE) AS TIMESTAMP), layer FROM rows_
+)
+SELECT grain, bucket, layer, count(*) AS "rows" FROM b GROUP BY ALL"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -659,4 +818,19 @@ ORACLES = {
     "inventory_summary": INVENTORY_SUMMARY,
     "platform_inventory": PLATFORM_INVENTORY,
     "new_registrations": NEW_REGISTRATIONS,
+    "item_user_daily": ITEM_USER_DAILY,
+    "item_user_lifetime": ITEM_USER_LIFETIME,
+    "new_item_users": NEW_ITEM_USERS,
+    "item_usage_by_area": ITEM_USAGE_BY_AREA,
+    "item_usage_trend": ITEM_USAGE_TREND,
+    "clean_events_backfill_month": CLEAN_EVENTS_BACKFILL_MONTH,
+    "account_sessions": ACCOUNT_SESSIONS,
+    "resource_usage_daily": RESOURCE_USAGE_DAILY,
+    "engagement_summary": ENGAGEMENT_SUMMARY,
+    "client_combinations": CLIENT_COMBINATIONS,
+    "purchase_conversion": PURCHASE_CONVERSION,
+    "buyer_counts": BUYER_COUNTS,
+    "sales_by_item": SALES_BY_ITEM,
+    "sales_by_area": SALES_BY_AREA,
+    "event_volume": EVENT_VOLUME,
 }
