@@ -142,8 +142,8 @@ FROM vd GROUP BY ALL"""
 _LIFETIME = """,
 vl AS (
   SELECT product_id, company, active_user, device_id,
-    arg_max(country, last_access_time) AS country, arg_max(province, last_access_time) AS province,
-    arg_max(city, last_access_time) AS city, arg_max(district, last_access_time) AS district,
+    arg_max_null(country, last_access_time) AS country, arg_max_null(province, last_access_time) AS province,
+    arg_max_null(city, last_access_time) AS city, arg_max_null(district, last_access_time) AS district,
     min(first_access_time) AS first_access_time, max(last_access_time) AS last_access_time,
     sum(action_count)::BIGINT AS action_count, sum(session_count)::BIGINT AS session_count,
     count(DISTINCT event_date) AS active_days
@@ -767,6 +767,64 @@ b AS (
 )
 SELECT grain, bucket, layer, count(*) AS "rows" FROM b GROUP BY ALL"""
 
+ACCOUNT_VISITORS_DAILY = """
+WITH acs AS (""" + ACCOUNT_SESSIONS + """)
+SELECT product_id, company, active_user, event_date, max(device_id) AS device_id, sum(action_count)::BIGINT AS action_count,
+  sum(launch_count)::BIGINT AS launch_count, count(*) AS session_count
+FROM acs GROUP BY ALL"""
+
+RESOURCE_USAGE_LIFETIME = "WITH " + clean_cte("2026-09-01", "2026-10-15") + """,
+pc AS (""" + PLATFORM_CATALOG + """),
+rud AS (
+  SELECT ce.product_id, ce.company, ce.province, ce.city, ce.active_user, pc.id, ce.event_date, count(*) AS events,
+    max(ce.device_id) AS device_id, max(pc.title) AS title
+  FROM ce JOIN pc ON ce.passive_obj = pc.id
+  WHERE ce.action_title IN ('rs6001', 'rs6002', 'rs6003', 'rs6004') AND ce.country = 'Calandra'
+  GROUP BY ce.product_id, ce.company, ce.province, ce.city, ce.active_user, pc.id, ce.event_date
+)
+SELECT product_id, company, active_user, id, title, sum(events)::BIGINT AS events,
+  arg_max_null(province, _latest) AS province, arg_max_null(city, _latest) AS city, arg_max_null(device_id, _latest) AS device_id
+FROM (
+  SELECT *, (event_date, province IS NOT NULL, province, city IS NOT NULL, city, device_id IS NOT NULL, device_id) AS _latest
+  FROM rud
+) GROUP BY ALL"""
+
+ACTIVITY_HISTOGRAM = "WITH " + clean_cte("2026-09-01", "2026-10-31") + """,
+t AS (
+  SELECT product_id, device_id, 'hour' AS grain,
+    strftime(event_date, '%Y-%m-%d') || ' ' || lpad(CAST(CAST(floor((start_time % 86400000) / 3600000) AS BIGINT) AS VARCHAR), 2, '0') || ':00' AS period
+  FROM ce
+  UNION ALL SELECT product_id, device_id, 'day', strftime(event_date, '%Y-%m-%d') FROM ce
+  UNION ALL SELECT product_id, device_id, 'week', strftime(event_date, '%G-W%V') FROM ce
+  UNION ALL SELECT product_id, device_id, 'month', strftime(event_date, '%Y-%m') FROM ce
+),
+d AS (SELECT grain, period, product_id, device_id, count(*) AS n FROM t GROUP BY ALL)
+SELECT grain, period, product_id,
+  CASE WHEN n < 2 THEN 'A' WHEN n < 5 THEN 'B' WHEN n < 8 THEN 'C' WHEN n < 10 THEN 'D' WHEN n < 20 THEN 'E'
+       WHEN n < 40 THEN 'F' WHEN n < 60 THEN 'G' WHEN n < 80 THEN 'H' ELSE 'I' END AS band,
+  count(*) AS devices, sum(n)::BIGINT AS events
+FROM d GROUP BY ALL"""
+
+TOP_CLIENT_ATTRIBUTES = "WITH " + clean_cte() + """,
+pr AS (""" + PROFILE_CLIENTS.replace("FROM action_log WHERE log_version = '2'", "FROM ce WHERE log_version = '2'").replace(
+    "SELECT id, " + _kv('hardware', 'dpi'), "SELECT id, product_id, company, country, province, device_id, " + _kv('hardware', 'dpi')).replace(
+    "SELECT e.id, upper(dpi)", "SELECT e.id, e.product_id, e.company, e.country, e.province, e.device_id, upper(dpi)") + """),
+f AS (SELECT * REPLACE (CASE WHEN carrier IN ('SKYLINK', 'TELLUS', 'ORBIT') OR carrier IS NULL THEN carrier ELSE 'OTHER' END AS carrier) FROM pr),
+u AS (
+  SELECT 'dpi' AS attribute, product_id, company, country, province, device_id, dpi AS value FROM f
+  UNION ALL SELECT 'brand', product_id, company, country, province, device_id, brand FROM f
+  UNION ALL SELECT 'model', product_id, company, country, province, device_id, model FROM f
+  UNION ALL SELECT 'os_family', product_id, company, country, province, device_id, os_family FROM f
+  UNION ALL SELECT 'carrier', product_id, company, country, province, device_id, carrier FROM f
+  UNION ALL SELECT 'network', product_id, company, country, province, device_id, network FROM f
+),
+c AS (SELECT attribute, product_id, company, country, province, value, count(DISTINCT device_id) AS devices FROM u GROUP BY ALL),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY attribute, product_id, company, country, province
+                                    ORDER BY devices DESC, value ASC NULLS LAST) AS INTEGER) AS rank FROM c
+)
+SELECT * FROM r WHERE rank <= 10"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -833,4 +891,14 @@ ORACLES = {
     "sales_by_item": SALES_BY_ITEM,
     "sales_by_area": SALES_BY_AREA,
     "event_volume": EVENT_VOLUME,
+    "account_visitors_daily": ACCOUNT_VISITORS_DAILY,
+    "resource_usage_lifetime": RESOURCE_USAGE_LIFETIME,
+    "activity_histogram": ACTIVITY_HISTOGRAM,
+    "top_client_attributes": TOP_CLIENT_ATTRIBUTES,
+    # Daily jobs return one of their published tables.
+    "audience_reports_daily": AUDIENCE_DAILY,
+    "sessions_and_visitors_daily": NEW_VISITORS,
+    "item_usage_daily": ITEM_DAILY,
+    "web_traffic_reports": VISIT_DEPTH,
+    "sales_reports": SALES_DAILY,
 }
