@@ -286,13 +286,16 @@ def profile_clients(events: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def sample_by_hour(
-    events: DataFrame, target: int | None = None, seed: int = 42, per_million: int = 20_000
+    events: DataFrame, target: int | None = None, seed: int = 42, per_million: int = 20_000,
+    slack_sd: float = 6.0, slack_rows: int = 20,
 ) -> DataFrame:
     """Seeded proportional sample stratified by UTC hour of ``start_time``.
 
     Quota per hour = max(1, round(target × hour rows / total)), capped at the
     hour's rows; ``target`` defaults to ``per_million`` per million rows. Each
     hour gives exactly its quota: the rows with the smallest seeded hash.
+    ``slack_sd`` and ``slack_rows`` set how far above the quota the candidate
+    threshold lies; they change only the work done, never the result.
 
     Only candidates below a per-hour hash threshold (set a few standard
     deviations above the quota) reach the final ranking, so no task ranks a
@@ -313,7 +316,8 @@ def sample_by_hour(
         "_quota",
         F.least(F.greatest(F.lit(1), F.round(tgt * F.col("_n") / total)), F.col("_n")).cast("long"),
     ).withColumn(
-        "_p", F.least(F.lit(1.0), (F.col("_quota") + F.sqrt(F.col("_quota")) * 6 + 20) / F.col("_n"))
+        "_p",
+        F.least(F.lit(1.0), (F.col("_quota") + F.sqrt(F.col("_quota")) * slack_sd + slack_rows) / F.col("_n")),
     )
     q = F.broadcast(quotas.select("hour", "_quota", "_p"))
     tagged = rows.join(q, "hour")
