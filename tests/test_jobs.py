@@ -7,7 +7,7 @@ from classpulse.plans import audience, events, items, visitors
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_visitor_lifetime_from_yesterday_equals_bootstrap(spark, sf001, tmp_path):
@@ -55,3 +55,20 @@ def test_plans_have_no_python_evaluation(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = visitors.device_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(put_date), IsNotNull(start_time)" in plan
+
+
+def test_sales_cube_slices_equal_plain_group_by(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from classpulse.operators import sales as sa
+    from classpulse.plans import sales as sp
+    from classpulse.sources.tables import Tables
+
+    fact = sp.fact_of(Tables(spark, sf001), RunSettings()).cache()
+    cube = sa.sales_cube(fact).cache()
+    for extra in sa.CUBE_SETS:
+        cols = ["app_id", "channel", *extra]
+        gid = sum(1 << (len(sa.CUBE_COLUMNS) - 1 - i) for i, c in enumerate(sa.CUBE_COLUMNS) if c not in cols)
+        plain = fact.groupBy(*cols).agg(F.count_distinct("user_id").alias("buyers"), F.sum("quantity").cast("long").alias("quantity"))
+        slice_ = cube.where(F.col("gid") == gid).select(*cols, "buyers", "quantity")
+        assert _rows(slice_) == _rows(plain), extra
