@@ -147,3 +147,36 @@ def conform_sources(sources: Sequence[tuple[DataFrame, Sequence[tuple[str, str]]
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+def product_dim(codes: DataFrame, names: DataFrame | None = None, code_col: str = "product_id") -> DataFrame:
+    """Distinct non-empty product codes with their parent (first 3 characters) and,
+    when a ``(code, name)`` table is given, their name."""
+    c = F.col(code_col)
+    out = codes.where(c.isNotNull() & (c != "")).select(c.alias("code")).distinct()
+    out = out.withColumn("parent", F.substring("code", 1, 3))
+    if names is not None:
+        out = out.join(names.select("code", "name"), "code", "left")
+    else:
+        out = out.withColumn("name", F.lit(None).cast("string"))
+    return out.select("code", "name", "parent")
+
+
+def channel_dim(channels: DataFrame, key_cols: Sequence[str] = ("key", "key_new", "key_old")) -> DataFrame:
+    """Every non-empty channel key of the channel table (current, new and old
+    keys unpivoted) with the channel name, one row per (key, name)."""
+    rows = channels.select(F.explode(F.array(*[F.col(k) for k in key_cols])).alias("key"), "name")
+    return rows.where(F.col("key").isNotNull() & (F.col("key") != "")).distinct()
+
+
+# Typed form of an exercise answer record (landed as text).
+ANSWER_FIELDS = [
+    ("id", "bigint"), ("user_id", "string"), ("answer_type", "string"), ("ctree_id", "string"),
+    ("total_points", "double"), ("score", "double"), ("score_ext", "double"), ("time_consume", "double"),
+    ("complete_status", "int"),
+]
+
+
+def answer_records(landed: DataFrame) -> DataFrame:
+    """Exercise answers landed as text, typed; values that do not parse become NULL."""
+    return landed.select(*[F.col(n).try_cast(t).alias(n) for n, t in ANSWER_FIELDS])

@@ -116,3 +116,12 @@ def source_snapshot_landing(spark: SparkSession, tables_dir: str, s: RunSettings
     path = f"{root}/landed_items"
     landing.write_change_log(rows, path)
     return landing.read_change_log(spark, path, cols, s.day_key)
+
+
+def product_dim(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Product codes seen in the event log, with their parent code."""
+    raw = Tables(spark, tables_dir).action_log.select("product_id", "company")
+    raw = raw.withColumn(
+        "product_id", F.when(F.col("company") == s.partner_channel, F.lit(s.partner_product)).otherwise(F.col("product_id"))
+    )
+    return en.product_dim(raw)

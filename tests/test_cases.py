@@ -309,3 +309,48 @@ def test_dominant_area_ties(spark):
     )
     r = en.dominant_area(df).collect()[0]
     assert (r.province, r.city, r.rows) == ("A", "y", 1)
+
+
+def test_date_spine_labels(spark):
+    from classpulse.operators.calendar import date_spine
+
+    rows = {r.date.isoformat(): r for r in date_spine(spark, "2023-09-01", 3).collect()}
+    assert sorted(rows) == ["2023-08-30", "2023-08-31", "2023-09-01"]
+    assert rows["2023-08-31"].school_year_start == dt.date(2022, 9, 1)
+    assert rows["2023-09-01"].school_year_start == dt.date(2023, 9, 1)
+    assert date_spine(spark, "2018-12-31", 1).collect()[0].iso_week == "2019-W01"
+
+
+def test_product_and_channel_dims(spark):
+    codes = spark.createDataFrame([("2101",), ("2101",), ("",), (None,), ("3305",)], "product_id string")
+    assert sorted(tuple(r) for r in en.product_dim(codes).collect()) == [("2101", None, "210"), ("3305", None, "330")]
+    channels = spark.createDataFrame([("k1", "", "k0", "North"), ("k2", "k2", None, "South")], "key string, key_new string, key_old string, name string")
+    assert sorted(tuple(r) for r in en.channel_dim(channels).collect()) == [("k0", "North"), ("k1", "North"), ("k2", "South")]
+
+
+def test_answer_records_typed(spark):
+    # Made-up answer rows for the test.
+    landed = spark.createDataFrame(
+        [("7", "u", "quiz", "c", "10", "8.5", "", "30.0", "1"), ("x", "v", "quiz", "c", "n/a", "1", "2", "3", "2")],
+        "id string, user_id string, answer_type string, ctree_id string, total_points string, score string, score_ext string, time_consume string, complete_status string",
+    )
+    rows = sorted(en.answer_records(landed).collect(), key=lambda r: r.user_id)
+    assert (rows[0].id, rows[0].score, rows[0].score_ext, rows[0].complete_status) == (7, 8.5, None, 1)
+    assert (rows[1].id, rows[1].total_points) == (None, None)
+
+
+def test_add_entitlements(spark):
+    lines = spark.createDataFrame(
+        [("A", "1", "l1", "u1", "i1", "c", "110", 2, dt.date(2026, 10, 1), dt.date(2026, 10, 1), "01")],
+        "app_id string, app_order_id string, line_id string, user_id string, item_id string, channel string, s_state string, quantity int, create_day date, pay_day date, grant_type string",
+    )
+    # Made-up grants for the test: one live, one superseded by a delete-like status 2 version.
+    grants = spark.createDataFrame(
+        [("g1", "u2", "i2", "110", "2026-10-05 08:00:00", "1", "1", "20261005"),
+         ("g2", "u3", "i3", "110", "2026-10-05 08:00:00", "1", "1", "20261005"),
+         ("g2", "u3", "i3", "110", "2026-10-05 08:00:00", "2", "2", "20261006")],
+        "id string, user_id string, item_id string, s_state string, s_create_time string, row_timestamp string, row_status string, put_date string",
+    )
+    out = sa.add_entitlements(lines, grants, product="P", channel="C").collect()
+    added = [r for r in out if r.grant_type == "02"]
+    assert [(r.user_id, r.quantity, r.pay_day) for r in added] == [("u2", 1, dt.date(2026, 10, 5))]
