@@ -105,18 +105,23 @@ def approx_audience_daily(spark: SparkSession, tables_dir: str, s: RunSettings =
 
 
 def audience_reports_daily(
-    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None,
+    daily_history: DataFrame | None = None, lifetime: DataFrame | None = None,
 ) -> DataFrame:
     """Daily audience report job for D.
 
     Writes the daily, total, recent, new and active-account reports as
     ``report_day`` partitions; the week report only on Mondays and the month
     report only on the 1st, keyed by period type. Returns the daily report.
+    ``daily_history`` (daily visitors up to D) and ``lifetime`` (the lifetime
+    snapshot of D) may come from the warehouse; otherwise they are rebuilt.
     """
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    daily = daily_between(t, s.history_start, s.day, s).cache()
-    lifetime = ss.visitor_lifetime(daily).cache()
+    if daily_history is None:
+        daily_history = daily_between(t, s.history_start, s.day, s)
+    daily = daily_history.where(F.col("event_date") <= F.lit(s.day).cast("date")).cache()
+    lifetime = (ss.visitor_lifetime(daily) if lifetime is None else lifetime).cache()
     d = F.lit(s.day).cast("date")
     cutoff = day_ms(dt.date.fromisoformat(s.day) - dt.timedelta(days=s.recent_days))
     reports = {

@@ -24,12 +24,13 @@ def org_dim(t: Tables, s: RunSettings) -> DataFrame:
     return en.organization_dim(t.org_changes, en.flatten_regions(t.region_changes, s.live_statuses), s.home_country)
 
 
-def user_area_of(t: Tables, s: RunSettings) -> DataFrame:
-    return en.user_area(lifetime_through(t, s.day, s), users_as_of(t, s), org_dim(t, s), s.home_country)
+def user_area_of(t: Tables, s: RunSettings, lifetime: DataFrame | None = None) -> DataFrame:
+    lifetime = lifetime_through(t, s.day, s) if lifetime is None else lifetime
+    return en.user_area(lifetime, users_as_of(t, s), org_dim(t, s), s.home_country)
 
 
-def dominant_area_of(t: Tables, s: RunSettings) -> DataFrame:
-    return en.dominant_area(user_area_of(t, s))
+def dominant_area_of(t: Tables, s: RunSettings, lifetime: DataFrame | None = None) -> DataFrame:
+    return en.dominant_area(user_area_of(t, s, lifetime))
 
 
 def current_state(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:

@@ -27,8 +27,12 @@ def resolved_events(t: Tables, first: str, last: str, actions: list[str], s: Run
     return ev.resolve_items(rows, t.code_aliases, t.item_changes)
 
 
-def sessions_between(t: Tables, first: str, last: str, s: RunSettings) -> DataFrame:
-    rows = resolved_events(t, first, last, _reading_actions(s), s)
+def sessions_between(t: Tables, first: str, last: str, s: RunSettings, clean_rows: DataFrame | None = None) -> DataFrame:
+    if clean_rows is None:
+        rows = resolved_events(t, first, last, _reading_actions(s), s)
+    else:
+        reading = clean_rows.where(F.col("action_title").isin(_reading_actions(s)))
+        rows = ev.resolve_items(reading, t.code_aliases, t.item_changes)
     return it.item_sessions(rows, s.home_country, s.other_stage, s.reading_families)
 
 
@@ -171,6 +175,7 @@ def item_usage_daily(
     s: RunSettings = DEFAULTS,
     previous_snapshot: str | None = None,
     out_dir: str | None = None,
+    clean_day: DataFrame | None = None,
 ) -> DataFrame:
     """Daily item-usage job for D.
 
@@ -182,7 +187,7 @@ def item_usage_daily(
     """
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    sess = on_day(publish_partitions(sessions_between(t, s.day, s.day, s), f"{root}/item_sessions", ["event_date"]), s.day)
+    sess = on_day(publish_partitions(sessions_between(t, s.day, s.day, s, clean_day), f"{root}/item_sessions", ["event_date"]), s.day)
     daily = publish_partitions(it.item_daily(sess), f"{root}/item_daily", ["event_date"])
     user_daily = on_day(publish_partitions(it.item_user_daily(sess), f"{root}/item_user_daily", ["event_date"]), s.day)
     if previous_snapshot is None:
@@ -195,6 +200,9 @@ def item_usage_daily(
     lifetime = publish_snapshot(lifetime, f"{root}/item_user_lifetime", s.day)
     new = it.new_item_users(lifetime, s.day).withColumn("event_date", F.lit(s.day).cast("date"))
     write_partitions(new, f"{root}/new_item_users", ["event_date"])
-    downloads = it.item_downloads(resolved_events(t, s.day, s.day, list(s.download_actions), s))
-    write_partitions(downloads, f"{root}/item_downloads", ["event_date"])
+    if clean_day is None:
+        dl = resolved_events(t, s.day, s.day, list(s.download_actions), s)
+    else:
+        dl = ev.resolve_items(clean_day.where(F.col("action_title").isin(list(s.download_actions))), t.code_aliases, t.item_changes)
+    write_partitions(it.item_downloads(dl), f"{root}/item_downloads", ["event_date"])
     return on_day(daily, s.day).select(*ITEM_DAILY_COLUMNS)

@@ -75,14 +75,19 @@ def tracking_coverage(spark: SparkSession, tables_dir: str, s: RunSettings = DEF
     return sa.tracking_coverage(lines_of(t, s), user_area_of(t, s))
 
 
-def sales_reports(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def sales_reports(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None,
+    lifetime: DataFrame | None = None,
+) -> DataFrame:
     """Daily sales job for D: stores the order fact and the enriched fact once (as
     snapshots of D), then writes every sales report as a ``report_day``
-    partition from the stored fact. Returns the daily sales report."""
+    partition from the stored fact. Returns the daily sales report. ``lifetime``
+    is the visitor lifetime snapshot of D that locates buyers; ``None``
+    rebuilds it from the raw log."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     lines = publish_snapshot(lines_of(t, s), f"{root}/order_lines", s.day)
-    fact = publish_snapshot(sa.sales_fact(lines, dominant_area_of(t, s), t.item_changes), f"{root}/sales_fact", s.day)
+    fact = publish_snapshot(sa.sales_fact(lines, dominant_area_of(t, s, lifetime), t.item_changes), f"{root}/sales_fact", s.day)
     d = F.lit(s.day).cast("date")
     reports = {
         "sales_daily": sa.sales_daily(fact, s.day),

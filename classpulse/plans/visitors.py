@@ -101,6 +101,7 @@ def sessions_and_visitors_daily(
     s: RunSettings = DEFAULTS,
     previous_snapshot: str | None = None,
     out_dir: str | None = None,
+    clean_day: DataFrame | None = None,
 ) -> DataFrame:
     """Daily visitor job for the run day D.
 
@@ -109,11 +110,12 @@ def sessions_and_visitors_daily(
     and the new visitors of D; returns the new visitors read back.
 
     ``previous_snapshot`` is the lifetime snapshot folder of D-1; ``None``
-    bootstraps the lifetime table from every day of the history.
+    bootstraps the lifetime table from every day of the history. ``clean_day``
+    is the stored clean fact of D; ``None`` cleans the raw log here.
     """
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    sessions = ss.device_sessions(clean(t, s.day, s.day, s), s)
+    sessions = ss.device_sessions(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
     sessions_d = on_day(publish_partitions(sessions, f"{root}/device_sessions", ["event_date"]), s.day)
     daily_d = on_day(publish_partitions(ss.visitor_daily(sessions_d), f"{root}/visitor_daily", ["event_date"]), s.day)
     if previous_snapshot is None:
@@ -129,13 +131,14 @@ def sessions_and_visitors_daily(
 
 
 def account_visitors_daily(
-    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None,
+    clean_day: DataFrame | None = None,
 ) -> DataFrame:
     """Account-keyed daily job: writes the account sessions of D and returns the
     daily account rows built from them."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    sessions = ss.account_sessions(clean(t, s.day, s.day, s), s)
+    sessions = ss.account_sessions(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
     sessions_d = on_day(publish_partitions(sessions, f"{root}/account_sessions", ["event_date"]), s.day)
     return ss.account_daily(sessions_d).select(
         "product_id", "company", "active_user", "event_date", "device_id", "action_count",

@@ -65,14 +65,19 @@ def visitor_geography(spark: SparkSession, tables_dir: str, s: RunSettings = DEF
     return wb.visitor_geography(act, s.home_country)
 
 
-def web_traffic_reports(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+def web_traffic_reports(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None,
+    clean_day: DataFrame | None = None, sessions_day: DataFrame | None = None, daily_day: DataFrame | None = None,
+) -> DataFrame:
     """Daily web report job for D: writes the six web reports as ``report_day``
-    partitions (a rerun replaces them) and returns the visit-depth report."""
+    partitions (a rerun replaces them) and returns the visit-depth report.
+    The clean events, device sessions and daily visitors of D may be passed in
+    from the warehouse; otherwise they are built from the raw log."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    events = _web(clean(t, s.day, s.day, s), s)
-    sessions = _web(sessions_between(t, s.day, s.day, s), s)
-    daily = _web(daily_between(t, s.day, s.day, s), s)
+    events = _web(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
+    sessions = _web(sessions_between(t, s.day, s.day, s) if sessions_day is None else sessions_day, s)
+    daily = _web(daily_between(t, s.day, s.day, s) if daily_day is None else daily_day, s)
     reports = {
         "resolution_counts": wb.resolution_counts(events),
         "browser_counts": wb.browser_counts(events),

@@ -63,3 +63,10 @@ def publish_partitions(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame
 def publish_snapshot(df: DataFrame, root: str, day: str) -> DataFrame:
     """Write ``df`` as the snapshot of ``day`` and return it read back."""
     return read_back(df.sparkSession, write_snapshot(df, root, day), df)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))

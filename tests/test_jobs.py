@@ -72,3 +72,19 @@ def test_sales_cube_slices_equal_plain_group_by(spark, sf001):
         plain = fact.groupBy(*cols).agg(F.count_distinct("user_id").alias("buyers"), F.sum("quantity").cast("long").alias("quantity"))
         slice_ = cube.where(F.col("gid") == gid).select(*cols, "buyers", "quantity")
         assert _rows(slice_) == _rows(plain), extra
+
+
+def test_day_runner_merges_yesterday_and_matches_bootstrap(spark, sf001, tmp_path):
+    from classpulse.plans import daily
+
+    out = str(tmp_path / "wh")
+    tables = daily.replay(spark, sf001, "2026-10-14", "2026-10-15", RunSettings(), out)
+    assert "visitor_lifetime" in tables and "sales_cube" in tables
+    merged = spark.read.parquet(f"{out}/visitor_lifetime/snapshot_day=2026-10-15").select(*visitors.LIFETIME_OUT)
+    full = visitors.visitor_lifetime(spark, sf001, RunSettings(), out_dir=str(tmp_path / "full"))
+    assert _rows(merged) == _rows(full)
+    items_merged = spark.read.parquet(f"{out}/item_user_lifetime/snapshot_day=2026-10-15")
+    items_full = items.item_user_lifetime(spark, sf001, RunSettings(), out_dir=str(tmp_path / "full2"))
+    assert _rows(items_merged.select(*items_full.columns)) == _rows(items_full)
+    report = spark.read.parquet(f"{out}/audience_daily").where("report_day = '2026-10-15'").drop("report_day")
+    assert _rows(report) == _rows(audience.audience_daily(spark, sf001))
