@@ -2,10 +2,12 @@
 
 Reading time pairs each open with the next event of its (session, item,
 family) group when that event is a close; opens sort before closes at equal
-times. Pairing is done inside 15-minute time buckets with a window, and the
-last event of each bucket is paired with the first event of the next
-non-empty bucket from small per-bucket summaries, so a session holding a
-large share of the events is spread over many tasks.
+times. Events first collapse to distinct (time, kind) points (a map-side
+combinable aggregation); points are ordered inside one-minute buckets with a
+window, and the last point of each bucket is paired with the first point of
+the next non-empty bucket from small per-bucket summaries. No task ever sorts
+more than one minute of one session's distinct points, however large a share
+of the events that session holds.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from classpulse.config import READING_FAMILIES
 from classpulse.functions.frames import grouping_sets, subsets
 
-BUCKET_MS = 900_000
+# Width of the time buckets inside which events are ordered.
+BUCKET_MS = 60_000
 
 
 def family_of(action: Column, families: Sequence[tuple[str, str]] = READING_FAMILIES) -> Column:
@@ -43,28 +46,37 @@ def pair_dwell(
 ) -> DataFrame:
     """Per key: ``dwell_ms`` (sum of open→close durations), ``pairs``, ``opens``,
     ``events``. ``open_col`` is a boolean column (true = open, false = close).
-    ``extra`` adds (column, ``min``|``max``, output name) aggregates."""
+    ``extra`` adds (column, ``min``|``max``, output name) aggregates.
+
+    Events first collapse to distinct (time, kind) points with their counts:
+    pairing depends only on these, since of several opens at one instant only
+    the last can pair and closes sort after opens at the same instant. Points
+    are paired inside one-minute buckets (at most 120,000 points each), and the
+    last point of a bucket with the first of the next non-empty bucket.
+    """
     keys = list(keys)
     fns = {"min": F.min, "max": F.max}
     kind = F.when(F.col(open_col), 0).otherwise(1)
     rows = events.where(F.col(time_col).isNotNull()).withColumn("_kind", kind).withColumn(
         "_bucket", F.floor(F.col(time_col) / F.lit(BUCKET_MS))
     )
-    wb = Window.partitionBy(*keys, "_bucket").orderBy(time_col, "_kind")
-    inner = rows.withColumn("_next_t", F.lead(time_col).over(wb)).withColumn("_next_k", F.lead("_kind").over(wb))
+    points = rows.groupBy(*keys, "_bucket", F.col(time_col).alias("_t"), "_kind").agg(
+        F.count(F.lit(1)).alias("_n"), *[fns[fn](c).alias(f"_x_{name}") for c, fn, name in extra]
+    )
+    wb = Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind")
+    inner = points.withColumn("_next_t", F.lead("_t").over(wb)).withColumn("_next_k", F.lead("_kind").over(wb))
     paired = (F.col("_kind") == 0) & (F.col("_next_k") == 1)
     per_bucket = inner.groupBy(*keys, "_bucket").agg(
-        F.sum(F.when(paired, F.col("_next_t") - F.col(time_col)).otherwise(0)).alias("_dw"),
+        F.sum(F.when(paired, F.col("_next_t") - F.col("_t")).otherwise(0)).alias("_dw"),
         F.sum(F.when(paired, 1).otherwise(0)).alias("_pairs"),
-        F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).alias("_opens"),
-        F.count(F.lit(1)).alias("_events"),
-        F.min(F.struct(F.col(time_col).alias("t"), F.col("_kind").alias("k"))).alias("_head"),
-        F.max(F.struct(F.col(time_col).alias("t"), F.col("_kind").alias("k"))).alias("_tail"),
-        *[fns[fn](c).alias(f"_x_{name}") for c, fn, name in extra],
+        F.sum(F.when(F.col("_kind") == 0, F.col("_n")).otherwise(0)).alias("_opens"),
+        F.sum("_n").alias("_events"),
+        F.min(F.struct(F.col("_t").alias("t"), F.col("_kind").alias("k"))).alias("_head"),
+        F.max(F.struct(F.col("_t").alias("t"), F.col("_kind").alias("k"))).alias("_tail"),
+        *[fns[fn](f"_x_{name}").alias(f"_y_{name}") for c, fn, name in extra],
     )
     w = Window.partitionBy(*keys).orderBy("_bucket")
-    prev_tail = F.lag("_tail").over(w)
-    cross = per_bucket.withColumn("_prev", prev_tail).withColumn(
+    cross = per_bucket.withColumn("_prev", F.lag("_tail").over(w)).withColumn(
         "_xpair", (F.col("_prev.k") == 0) & (F.col("_head.k") == 1)
     )
     return cross.groupBy(*keys).agg(
@@ -72,7 +84,7 @@ def pair_dwell(
         (F.sum("_pairs") + F.sum(F.when(F.col("_xpair"), 1).otherwise(0))).cast("long").alias("pairs"),
         F.sum("_opens").cast("long").alias("opens"),
         F.sum("_events").cast("long").alias("events"),
-        *[fns[fn](f"_x_{name}").alias(name) for c, fn, name in extra],
+        *[fns[fn](f"_y_{name}").alias(name) for c, fn, name in extra],
     )
 
 
