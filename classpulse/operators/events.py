@@ -293,15 +293,18 @@ def sample_by_hour(
 
     Quota per hour = max(1, round(target × hour rows / total)), capped at the
     hour's rows; ``target`` defaults to ``per_million`` per million rows. Each
-    hour gives exactly its quota: the rows with the smallest seeded hash.
-    ``slack_sd`` and ``slack_rows`` set how far above the quota the candidate
-    threshold lies; they change only the work done, never the result.
-
-    Only candidates below a per-hour hash threshold (set a few standard
-    deviations above the quota) reach the final ranking, so no task ranks a
-    whole hour; an hour whose candidates fall short is ranked in full, which
-    keeps the result exact. Adds ``hour``.
+    hour gives exactly its quota: the rows with the smallest seeded hash ``u``
+    (uniform in [0, 1)).
+
+    No task ranks a whole hour or a whole quota. With n rows and quota q, rows
+    with ``u`` below (q - slack)/n are taken outright and only the narrow band
+    up to (q + slack)/n is ranked, where slack = ``slack_sd``·√q +
+    ``slack_rows``; the band holds the q-th smallest hash except with
+    vanishing probability. An hour where it does not is ranked in full, so the
+    result is exact either way. Adds ``hour``.
     """
+    from pyspark.sql import Window
+
     rows = events.where(F.col("start_time").isNotNull()).withColumn(
         "hour", utc_hour_start(F.col("start_time"))
     ).withColumn(
@@ -310,35 +313,37 @@ def sample_by_hour(
         / F.lit(float(1 << 53)),
     )
     hours = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(_all_rows())
+    total = F.sum("_n").over(Window.partitionBy())
     tgt = F.round(total * F.lit(per_million) / F.lit(1_000_000)) if target is None else F.lit(target)
+    slack = F.sqrt(F.col("_quota")) * slack_sd + slack_rows
     quotas = hours.withColumn(
-        "_quota",
-        F.least(F.greatest(F.lit(1), F.round(tgt * F.col("_n") / total)), F.col("_n")).cast("long"),
-    ).withColumn(
-        "_p",
-        F.least(F.lit(1.0), (F.col("_quota") + F.sqrt(F.col("_quota")) * slack_sd + slack_rows) / F.col("_n")),
+        "_quota", F.least(F.greatest(F.lit(1), F.round(tgt * F.col("_n") / total)), F.col("_n")).cast("long")
+    ).withColumn("_lo", F.greatest(F.lit(0.0), (F.col("_quota") - slack) / F.col("_n"))).withColumn(
+        "_hi", F.least(F.lit(1.0), (F.col("_quota") + slack) / F.col("_n"))
     )
-    q = F.broadcast(quotas.select("hour", "_quota", "_p"))
-    tagged = rows.join(q, "hour")
-    cands = tagged.where(F.col("_u") < F.col("_p"))
-    short = (
-        cands.groupBy("hour").agg(F.count(F.lit(1)).alias("_c"), F.first("_quota").alias("_q"))
-        .where(F.col("_c") < F.col("_q")).select("hour")
+    # One row per hour: bounded by the number of hours in the data.
+    tagged = rows.join(F.broadcast(quotas.select("hour", "_quota", "_lo", "_hi")), "hour")
+    sure = F.col("_u") < F.col("_lo")
+    band = ~sure & (F.col("_u") < F.col("_hi"))
+    counts = tagged.groupBy("hour").agg(
+        F.sum(F.when(sure, 1).otherwise(0)).alias("_c_sure"), F.sum(F.when(band, 1).otherwise(0)).alias("_c_band"),
+        F.first("_quota").alias("_q"),
     )
-    rest = tagged.where(F.col("_u") >= F.col("_p")).join(F.broadcast(short), "hour", "left_semi")
-    pool = cands.unionByName(rest)
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("hour").orderBy("_u", "id", "put_date")
-    picked = pool.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.col("_quota"))
-    return picked.drop("_u", "_quota", "_p", "_rank")
-
-
-def _all_rows():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
+    ok = (F.col("_c_sure") <= F.col("_q")) & (F.col("_q") <= F.col("_c_sure") + F.col("_c_band"))
+    plan = F.broadcast(counts.select("hour", ok.alias("_ok"), (F.col("_q") - F.col("_c_sure")).alias("_need")))
+    tagged = tagged.join(plan, "hour")
+    order = ["_u", "id", "put_date"]
+    taken = tagged.where(F.col("_ok") & sure)
+    in_band = tagged.where(F.col("_ok") & band)
+    band_pick = in_band.withColumn("_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))).where(
+        F.col("_rank") <= F.col("_need")
+    )
+    fallback = tagged.where(~F.col("_ok"))
+    full_pick = fallback.withColumn("_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))).where(
+        F.col("_rank") <= F.col("_quota")
+    )
+    drop = ["_u", "_quota", "_lo", "_hi", "_ok", "_need", "_rank"]
+    return taken.drop(*[c for c in drop if c != "_rank"]).unionByName(band_pick.drop(*drop)).unionByName(full_pick.drop(*drop))
 
 
 def events_as_maps(events: DataFrame, id_col: str = "id") -> DataFrame:
