@@ -88,3 +88,20 @@ def test_day_runner_merges_yesterday_and_matches_bootstrap(spark, sf001, tmp_pat
     assert _rows(items_merged.select(*items_full.columns)) == _rows(items_full)
     report = spark.read.parquet(f"{out}/audience_daily").where("report_day = '2026-10-15'").drop("report_day")
     assert _rows(report) == _rows(audience.audience_daily(spark, sf001))
+
+
+def test_sample_counts_per_hour_equal_quotas(spark, sf001):
+    import duckdb
+
+    from classpulse.plans import events as ep
+
+    got = {r.hour.replace(tzinfo=None): r["count"] for r in ep.sample_by_hour(spark, sf001).groupBy("hour").count().collect()}
+    con = duckdb.connect()
+    rows = con.execute(f"""
+        WITH h AS (
+          SELECT make_timestamp(CAST(floor(start_time / 3600000) AS BIGINT) * 3600000000) AS hour, count(*) AS n
+          FROM read_parquet('{sf001}/action_log.parquet') WHERE start_time IS NOT NULL GROUP BY 1
+        ), t AS (SELECT sum(n) AS total FROM h)
+        SELECT hour, least(n, greatest(1, CAST(round(round(20000 * total / 1000000) * n / total) AS BIGINT))) AS quota FROM h, t
+    """).fetchall()
+    assert got == {h: q for h, q in rows}
