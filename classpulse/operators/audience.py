@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.config import add_months, day_ms, iso_week_label
@@ -50,31 +50,33 @@ def period_audience(
 
     ``periods`` holds (type, start, end) with half-open bounds. Activity comes
     from the daily rows inside the period, so backfills see every visitor; a
-    device is new when its lifetime first access falls in the period. Both
-    inputs are tagged and counted in one aggregation instead of being joined.
+    device is new when its lifetime first access falls in the period.
+
+    Rows are tagged with the periods holding them (no filter, so the daily
+    input stays one shared subplan) and both inputs are counted in one
+    aggregation instead of being joined.
     """
     keys = ["product_id", "company", "country", "province"]
-    parts = []
-    for ptype, start, end in periods:
-        d = daily.where(F.col("event_date").between(F.lit(start), F.lit(end - dt.timedelta(days=1))))
-        parts.append(
-            d.select(
-                F.lit(ptype).alias("period_type"), F.lit(start).alias("period_start"), *keys, "device_id",
-                F.lit("d").alias("_src"),
-                (F.coalesce(F.col("active_user"), F.lit("")) != "").alias("_signed"),
-            )
-        )
-        first = F.col("first_access_time")
-        lt = lifetime.where((first >= day_ms(start)) & (first < day_ms(end)))
-        parts.append(
-            lt.select(
-                F.lit(ptype).alias("period_type"), F.lit(start).alias("period_start"), *keys, "device_id",
-                F.lit("l").alias("_src"), F.lit(False).alias("_signed"),
-            )
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+
+    def tags(inside) -> Column:
+        found = [
+            F.when(inside(start, end), F.struct(F.lit(ptype).alias("period_type"), F.lit(start).alias("period_start")))
+            for ptype, start, end in periods
+        ]
+        return F.explode(F.array_compact(F.array(*found))).alias("_p")
+
+    day = F.col("event_date")
+    first = F.col("first_access_time")
+    d = daily.select(
+        *keys, "device_id", F.lit("d").alias("_src"),
+        (F.coalesce(F.col("active_user"), F.lit("")) != "").alias("_signed"),
+        tags(lambda a, b: (day >= F.lit(a)) & (day < F.lit(b))),
+    )
+    lt = lifetime.select(
+        *keys, "device_id", F.lit("l").alias("_src"), F.lit(False).alias("_signed"),
+        tags(lambda a, b: (first >= day_ms(a)) & (first < day_ms(b))),
+    )
+    rows = d.unionByName(lt).select("_p.period_type", "_p.period_start", *keys, "device_id", "_src", "_signed")
     src = F.col("_src")
     return rows.groupBy("period_type", "period_start", *keys).agg(
         F.count_distinct(F.when(src == "d", F.col("device_id"))).alias("active"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import conversion as cv
 from classpulse.operators import sessions as ss
 from classpulse.plans.entities import dominant_area_of, user_area_of, users_as_of
-from classpulse.plans.visitors import daily_between, lifetime_through
+from classpulse.plans.visitors import daily_between
+from classpulse.session import materialize
 from classpulse.sources.tables import Tables
 
 
@@ -33,7 +35,11 @@ def purchase_conversion(spark: SparkSession, tables_dir: str, s: RunSettings = D
 def signup_conversion(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Registrations from new visitors and returning guests on the run day."""
     t = Tables(spark, tables_dir)
-    lifetime = lifetime_through(t, s.day, s)
+    # The daily history and the lifetime table feed four inputs below; each is
+    # computed once and cut from its lineage in the shared checkpoint folder.
+    history = materialize(daily_between(t, s.history_start, s.day, s))
+    lifetime = materialize(ss.visitor_lifetime(history))
+    day = history.where(F.col("event_date") == F.lit(s.day).cast("date"))
     return cv.signup_conversion(
-        users_as_of(t, s), user_area_of(t, s), daily_between(t, s.day, s.day, s), ss.new_visitors(lifetime, s.day), s.day
+        users_as_of(t, s), user_area_of(t, s, lifetime), day, ss.new_visitors(lifetime, s.day), s.day
     )

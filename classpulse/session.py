@@ -31,6 +31,24 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints go to the shared folder; returns the folder."""
+    jsc = spark.sparkContext._jsc.sc()
+    current = jsc.getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    folder = os.path.join(shared_dir(spark), "rdd-checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage,
+    for a result that several later steps read (survives losing executors)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app_name: str = "classpulse", partitions: int = 8) -> SparkSession:
     """A local session with the settings the library assumes (UTC, AQE, no UI)."""
     return (
