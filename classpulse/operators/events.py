@@ -305,6 +305,8 @@ def sample_by_hour(
     """
     from pyspark.sql import Window
 
+    from classpulse.session import materialize
+
     rows = events.where(F.col("start_time").isNotNull()).withColumn(
         "hour", utc_hour_start(F.col("start_time"))
     ).withColumn(
@@ -312,6 +314,7 @@ def sample_by_hour(
         (F.pmod(F.xxhash64(F.col("id"), F.col("put_date"), F.col("start_time"), F.lit(seed)), F.lit(1 << 53)))
         / F.lit(float(1 << 53)),
     )
+    # Pass 1: rows per hour, then quotas and hash thresholds (one row per hour).
     hours = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"))
     total = F.sum("_n").over(Window.partitionBy())
     tgt = F.round(total * F.lit(per_million) / F.lit(1_000_000)) if target is None else F.lit(target)
@@ -320,30 +323,34 @@ def sample_by_hour(
         "_quota", F.least(F.greatest(F.lit(1), F.round(tgt * F.col("_n") / total)), F.col("_n")).cast("long")
     ).withColumn("_lo", F.greatest(F.lit(0.0), (F.col("_quota") - slack) / F.col("_n"))).withColumn(
         "_hi", F.least(F.lit(1.0), (F.col("_quota") + slack) / F.col("_n"))
-    )
-    # One row per hour: bounded by the number of hours in the data.
-    tagged = rows.join(F.broadcast(quotas.select("hour", "_quota", "_lo", "_hi")), "hour")
+    ).select("hour", "_quota", "_lo", "_hi")
+    quotas = materialize(quotas)
+    # Pass 2: the candidates below each hour's upper threshold, about the size of the sample.
+    cands = materialize(rows.join(F.broadcast(quotas), "hour").where(F.col("_u") < F.col("_hi")))
     sure = F.col("_u") < F.col("_lo")
-    band = ~sure & (F.col("_u") < F.col("_hi"))
-    counts = tagged.groupBy("hour").agg(
-        F.sum(F.when(sure, 1).otherwise(0)).alias("_c_sure"), F.sum(F.when(band, 1).otherwise(0)).alias("_c_band"),
-        F.first("_quota").alias("_q"),
-    )
-    ok = (F.col("_c_sure") <= F.col("_q")) & (F.col("_q") <= F.col("_c_sure") + F.col("_c_band"))
-    plan = F.broadcast(counts.select("hour", ok.alias("_ok"), (F.col("_q") - F.col("_c_sure")).alias("_need")))
-    tagged = tagged.join(plan, "hour")
+    counts = quotas.join(
+        cands.groupBy("hour").agg(
+            F.sum(F.when(sure, 1).otherwise(0)).alias("_c_sure"), F.sum(F.when(sure, 0).otherwise(1)).alias("_c_band")
+        ),
+        "hour", "left",
+    ).fillna(0, ["_c_sure", "_c_band"])
+    ok = (F.col("_c_sure") <= F.col("_quota")) & (F.col("_quota") <= F.col("_c_sure") + F.col("_c_band"))
+    plan = counts.select("hour", ok.alias("_ok"), (F.col("_quota") - F.col("_c_sure")).alias("_need"))
+    c = cands.join(F.broadcast(plan), "hour")
     order = ["_u", "id", "put_date"]
-    taken = tagged.where(F.col("_ok") & sure)
-    in_band = tagged.where(F.col("_ok") & band)
-    band_pick = in_band.withColumn("_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))).where(
-        F.col("_rank") <= F.col("_need")
-    )
-    fallback = tagged.where(~F.col("_ok"))
-    full_pick = fallback.withColumn("_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))).where(
-        F.col("_rank") <= F.col("_quota")
-    )
+    taken = c.where(F.col("_ok") & sure)
+    band_pick = c.where(F.col("_ok") & ~sure).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))
+    ).where(F.col("_rank") <= F.col("_need"))
+    # Hours whose band missed the quota-th hash (vanishingly rare) are ranked in
+    # full; with no such hour the join side is empty and the read is skipped.
+    missed = F.broadcast(plan.where(~F.col("_ok")).select("hour"))
+    full_pick = rows.join(missed, "hour", "left_semi").join(F.broadcast(quotas), "hour").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))
+    ).where(F.col("_rank") <= F.col("_quota"))
     drop = ["_u", "_quota", "_lo", "_hi", "_ok", "_need", "_rank"]
-    return taken.drop(*[c for c in drop if c != "_rank"]).unionByName(band_pick.drop(*drop)).unionByName(full_pick.drop(*drop))
+    parts = [df.drop(*[d for d in drop if d in df.columns]) for df in (taken, band_pick, full_pick)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def events_as_maps(events: DataFrame, id_col: str = "id") -> DataFrame:
