@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
+# Epoch-ms values outside years 0001..9999 are treated as missing, so a corrupt
+# client clock gives NULL instead of failing the job under ANSI arithmetic.
+MIN_MS = -62_135_596_800_000
+MAX_MS = 253_402_300_799_999
+
+
+def _valid(ms: Column) -> Column:
+    return F.when(ms.between(MIN_MS, MAX_MS), ms)
 
 
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+    return F.date_from_unix_date(F.floor(_valid(ms) / F.lit(DAY_MS)).cast("int"))
 
 
 def load_date(put_date: Column) -> Column:
@@ -37,4 +45,9 @@ def iso_week(date: Column) -> Column:
 
 def utc_hour_start(ms: Column) -> Column:
     """Start of the UTC hour of an epoch-ms value, as a timestamp."""
-    return F.timestamp_millis(F.floor(ms / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
+    return F.timestamp_millis(F.floor(_valid(ms) / F.lit(HOUR_MS)) * F.lit(HOUR_MS))
+
+
+def utc_day_start(ms: Column) -> Column:
+    """Start of the UTC day of an epoch-ms value, as a timestamp."""
+    return F.timestamp_millis(F.floor(_valid(ms) / F.lit(DAY_MS)) * F.lit(DAY_MS))

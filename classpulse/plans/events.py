@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings, day_ms
-from classpulse.functions.timeutil import DAY_MS, load_date, utc_hour_start
+from classpulse.functions.timeutil import load_date, utc_date, utc_day_start, utc_hour_start
 from classpulse.operators import events as ev
 from classpulse.plans.common import clean, warehouse_root
 from classpulse.sources import event_lines as el
@@ -131,7 +131,7 @@ def history_sample_export(spark: SparkSession, tables_dir: str, s: RunSettings =
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     sample = ev.sample_by_hour(t.action_log, seed=seed)
-    day = F.date_format(F.date_from_unix_date(F.floor(F.col("start_time") / F.lit(DAY_MS)).cast("int")), "yyyyMMdd")
+    day = F.date_format(utc_date(F.col("start_time")), "yyyyMMdd")
     lines = el.event_lines(sample.withColumn("event_day", day), "event_day")
     path = f"{root}/history_sample"
     el.write_lines(lines, path, "event_day")
@@ -149,8 +149,8 @@ def event_volume(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS
     st = F.col("start_time")
     load_ts = F.timestamp_seconds(F.unix_date(load_date(F.col("put_date"))).cast("long") * 86400)
     buckets = F.array(
-        F.struct(F.lit("hour").alias("grain"), F.when(st.isNotNull(), utc_hour_start(st)).alias("bucket")),
-        F.struct(F.lit("day").alias("grain"), F.when(st.isNotNull(), F.timestamp_millis(F.floor(st / F.lit(DAY_MS)) * F.lit(DAY_MS))).alias("bucket")),
+        F.struct(F.lit("hour").alias("grain"), utc_hour_start(st).alias("bucket")),
+        F.struct(F.lit("day").alias("grain"), utc_day_start(st).alias("bucket")),
         F.struct(F.lit("load").alias("grain"), load_ts.alias("bucket")),
     )
     tagged = rows.select("layer", F.explode(buckets).alias("_b")).select("layer", "_b.grain", "_b.bucket")
