@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -46,7 +47,13 @@ def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage,
     for a result that several later steps read (survives losing executors)."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the computed partitions
+    # instead of running the plan a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def local_session(app_name: str = "classpulse", partitions: int = 8) -> SparkSession:
