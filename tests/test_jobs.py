@@ -105,3 +105,44 @@ def test_sample_counts_per_hour_equal_quotas(spark, sf001):
         SELECT hour, least(n, greatest(1, CAST(round(round(20000 * total / 1000000) * n / total) AS BIGINT))) AS quota FROM h, t
     """).fetchall()
     assert got == {h: q for h, q in rows}
+
+
+def test_item_usage_cube_slices_equal_plain_group_by(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from classpulse.operators import items as it
+    from classpulse.plans import items as ip
+    from classpulse.sources.tables import Tables
+
+    rows = ip._lifetime_with_items(Tables(spark, sf001), RunSettings()).cache()
+    cube = it.item_usage_cube(rows).cache()
+    gids = sorted(r.gid for r in cube.select("gid").distinct().collect())
+    assert len(gids) == 15
+    for gid in gids:
+        cols = [c for i, c in enumerate(it.CUBE_COLUMNS) if not gid & (1 << (len(it.CUBE_COLUMNS) - 1 - i))]
+        plain = rows.groupBy(*cols).agg(
+            F.sum("dwell_ms").cast("long").alias("dwell_ms"), F.count_distinct("active_user").alias("users")
+        )
+        assert _rows(cube.where(F.col("gid") == gid).select(*cols, "dwell_ms", "users")) == _rows(plain), cols
+
+
+def test_engagement_distribution_bands(spark):
+    import datetime as d
+
+    from pyspark.sql import functions as F
+
+    from classpulse.operators import audience as au
+
+    # Made-up sessions: one device with 7 launches and 4000 s, one guest device with 1 launch and 30 s.
+    sessions = spark.createDataFrame(
+        [("p", "c", "pr", "d1", "u1", 7, 4000), ("p", "c", "pr", "d2", "", 1, 30)],
+        "product_id string, company string, province string, device_id string, active_user string, launch_count long, launch_used_time long",
+    ).withColumn("event_date", F.lit(d.date(2026, 10, 15)))
+    out = au.engagement_distribution(sessions).where("gid = 0").collect()
+    got = sorted((r.dimension, r.bucket, r.member_type, r.devices) for r in out)
+    assert got == [
+        ("launches", "1", "guest", 1), ("launches", "5+", "member", 1),
+        ("per_launch", "30-60", "guest", 1),
+        ("per_launch", "300-600", "member", 1),
+        ("seconds", "0-60", "guest", 1), ("seconds", "3600+", "member", 1),
+    ]
