@@ -825,6 +825,19 @@ r AS (
 )
 SELECT * FROM r WHERE rank <= 10"""
 
+ORGANIZATION_DIM = """
+WITH rcur AS (""" + _CURRENT.format(key="region_code", table="region_changes", where="") + """),
+r1 AS (SELECT * FROM rcur WHERE level = '1'),
+r2 AS (SELECT c.region_code, p.region_name AS province, c.region_name AS city FROM rcur c JOIN r1 p ON c.parent_code = p.region_code WHERE c.level = '2'),
+fr AS (
+  SELECT region_code, region_name AS province, '' AS city, '' AS district FROM r1
+  UNION ALL SELECT region_code, province, city, '' FROM r2
+  UNION ALL SELECT c.region_code, p.province, p.city, c.region_name FROM rcur c JOIN r2 p ON c.parent_code = p.region_code WHERE c.level = '3' AND c.is_leaf = '0'
+),
+ocur AS (""" + _CURRENT.format(key="id", table="org_changes", where="") + """)
+SELECT o.id, o.name, o.region_code, 'Calandra' AS country, fr.province, fr.city, fr.district
+FROM ocur o JOIN fr ON o.region_code = fr.region_code"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -876,6 +889,7 @@ ORACLES = {
     "inventory_summary": INVENTORY_SUMMARY,
     "platform_inventory": PLATFORM_INVENTORY,
     "new_registrations": NEW_REGISTRATIONS,
+    "organization_dim": ORGANIZATION_DIM,
     "item_user_daily": ITEM_USER_DAILY,
     "item_user_lifetime": ITEM_USER_LIFETIME,
     "new_item_users": NEW_ITEM_USERS,
