@@ -180,3 +180,10 @@ ANSWER_FIELDS = [
 def answer_records(landed: DataFrame) -> DataFrame:
     """Exercise answers landed as text, typed; values that do not parse become NULL."""
     return landed.select(*[F.col(n).try_cast(t).alias(n) for n, t in ANSWER_FIELDS])
+
+
+def lookup_dim(df: DataFrame, columns: Sequence[str], predicate: str | None = None) -> DataFrame:
+    """A projected, optionally filtered copy of a small reference table (action
+    dictionary, calendar, published items) for reports to join against."""
+    out = df if predicate is None else df.where(F.expr(predicate))
+    return out.select(*columns)

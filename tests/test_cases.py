@@ -354,3 +354,8 @@ def test_add_entitlements(spark):
     out = sa.add_entitlements(lines, grants, product="P", channel="C").collect()
     added = [r for r in out if r.grant_type == "02"]
     assert [(r.user_id, r.quantity, r.pay_day) for r in added] == [("u2", 1, dt.date(2026, 10, 5))]
+
+
+def test_lookup_dim(spark):
+    df = spark.createDataFrame([("1", "a", "110"), ("2", "b", "100")], "id string, name string, s_state string")
+    assert [tuple(r) for r in en.lookup_dim(df, ["id", "name"], "s_state = '110'").collect()] == [("1", "a")]
