@@ -838,6 +838,83 @@ ocur AS (""" + _CURRENT.format(key="id", table="org_changes", where="") + """)
 SELECT o.id, o.name, o.region_code, 'Calandra' AS country, fr.province, fr.city, fr.district
 FROM ocur o JOIN fr ON o.region_code = fr.region_code"""
 
+_RAW_ITEM = """CASE WHEN starts_with(passive_obj, '[Id:{') THEN split_part(substr(passive_obj, 6), '}', 1)
+    WHEN position(',' IN passive_obj) > 0 THEN split_part(passive_obj, ',', 2)
+    WHEN starts_with(passive_obj, '{') THEN substr(passive_obj, 2, 13) ELSE passive_obj END"""
+
+RESOLVE_ITEMS = """
+WITH r AS (
+  SELECT id, """ + _RAW_ITEM + """ AS raw_item FROM action_log
+  WHERE action_title IN ('bo1001', 'bo1002', 'lv2001', 'lv2002', 'rv3001', 'rv3002', 'dl5001', 'dl5002')
+),
+a AS (SELECT raw, min(canonical) AS canonical FROM code_aliases WHERE kind = 'tbid' GROUP BY raw),
+i AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """)
+SELECT r.id, r.raw_item, coalesce(a.canonical, r.raw_item) AS item_id, i.stage, i.grade, i.subject, i.volume, i.year, i.publisher
+FROM r LEFT JOIN a ON a.raw = r.raw_item LEFT JOIN i ON i.id = coalesce(a.canonical, r.raw_item)"""
+
+READ_CHANGE_LOG = r"""
+SELECT user_id, row_timestamp,
+  CASE WHEN regexp_full_match(row_timestamp, '\d+') THEN TRY_CAST(row_timestamp AS BIGINT) END AS version,
+  row_status, put_date
+FROM user_changes WHERE put_date <= '20261015'"""
+
+_LOG_FIELDS = [
+    "id", "remote_addr", "request_time", "log_version", "start_time", "end_time", "region", "product_id",
+    "hardware", "os", "soft", "active_user", "active_org", "active_type", "passive_obj", "passive_type",
+    "from_prod", "from_pos", "company", "action_title", "action_type", "request", "request_param",
+    "group_type", "group_id", "result_flag", "result",
+]
+
+EXPORT_EVENT_LOG = "SELECT put_date, concat_ws('~', " + ", ".join(
+    f"coalesce(CAST({c} AS VARCHAR), '')" for c in _LOG_FIELDS
+) + """) AS line
+FROM action_log
+WHERE start_time > epoch_ms(TIMESTAMP '2026-09-10 00:00:00') AND start_time < epoch_ms(TIMESTAMP '2026-09-12 00:00:00')"""
+
+CONTENT_INVENTORY_REPORTS = """
+WITH pi AS (""" + PLATFORM_INVENTORY + """)
+SELECT tb_id, origin, lib_day, files, bytes FROM pi"""
+
+PRODUCT_DIM = """
+WITH p AS (SELECT CASE WHEN company = 'partner_click' THEN '2105' ELSE product_id END AS code FROM action_log)
+SELECT DISTINCT code, CAST(NULL AS VARCHAR) AS name, substr(code, 1, 3) AS parent FROM p WHERE coalesce(code, '') <> ''"""
+
+# Sales cube: the fifteen sets beyond (app, channel); ids are bit masks over the
+# ten cube columns (first column = highest bit, set bit = column absent).
+_CUBE_COLS = ["app_id", "channel", "user_id", "item_id", "subject", "grade", "country", "province", "grant_type", "pay_month"]
+_CUBE_SETS = [
+    ["item_id", "subject", "grade"], ["item_id", "subject", "grade", "country", "province"], ["subject", "grade"],
+    ["subject", "grade", "country", "province", "pay_month"], ["item_id", "grant_type"], ["item_id", "pay_month"],
+    ["subject"], ["grade"], [], ["pay_month"], ["country", "province"], ["country", "province", "pay_month"],
+    ["subject", "grade", "pay_month"], ["subject", "pay_month"], ["subject", "grade", "country", "province"],
+]
+
+
+def _cube_branch(extra: list[str]) -> str:
+    cols = ["app_id", "channel", *extra]
+    gid = sum(1 << (len(_CUBE_COLS) - 1 - i) for i, c in enumerate(_CUBE_COLS) if c not in cols)
+    out = [c if c in cols else f"NULL AS {c}" for c in _CUBE_COLS if c != "user_id"]
+    return (
+        f"SELECT {', '.join(out)}, count(DISTINCT user_id) AS buyers, sum(quantity)::BIGINT AS quantity, {gid} AS gid "
+        f"FROM sf GROUP BY {', '.join(cols)}"
+    )
+
+
+SALES_CUBE = _VISITOR_CHAIN + _FACT + "\n" + "\nUNION ALL\n".join(_cube_branch(e) for e in _CUBE_SETS)
+
+ITEM_USAGE_CUBE = _ITEM_HISTORY + """,
+icur AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """),
+lw AS (SELECT iul.*, icur.stage, icur.subject, icur.grade FROM iul LEFT JOIN icur ON icur.id = iul.item_id)
+SELECT product_id, company, province, stage, subject, grade, item_id, sum(dwell_ms)::BIGINT AS dwell_ms,
+  sum(opens)::BIGINT AS opens, sum(events)::BIGINT AS events, count(DISTINCT active_user) AS users,
+  GROUPING(product_id, company, province, stage, subject, grade, item_id) AS gid,
+  CASE WHEN sum(opens) > 0 THEN CAST(round(sum(dwell_ms) / sum(opens)) AS BIGINT) ELSE 0 END AS mean_ms
+FROM lw GROUP BY GROUPING SETS (
+  (product_id, stage, company, province), (product_id, stage, company), (product_id, stage, province), (product_id, stage),
+  (product_id, subject, company, province), (product_id, subject, company), (product_id, subject, province), (product_id, subject),
+  (product_id, grade, company, province), (product_id, grade, company), (product_id, grade, province), (product_id, grade),
+  (product_id, subject, grade), (product_id, item_id, subject), (product_id, company))"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -890,6 +967,13 @@ ORACLES = {
     "platform_inventory": PLATFORM_INVENTORY,
     "new_registrations": NEW_REGISTRATIONS,
     "organization_dim": ORGANIZATION_DIM,
+    "resolve_items": RESOLVE_ITEMS,
+    "read_change_log": READ_CHANGE_LOG,
+    "export_event_log": EXPORT_EVENT_LOG,
+    "content_inventory_reports": CONTENT_INVENTORY_REPORTS,
+    "product_dim": PRODUCT_DIM,
+    "sales_cube": SALES_CUBE,
+    "item_usage_cube": ITEM_USAGE_CUBE,
     "item_user_daily": ITEM_USER_DAILY,
     "item_user_lifetime": ITEM_USER_LIFETIME,
     "new_item_users": NEW_ITEM_USERS,
