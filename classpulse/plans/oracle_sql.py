@@ -915,6 +915,32 @@ FROM lw GROUP BY GROUPING SETS (
   (product_id, grade, company, province), (product_id, grade, company), (product_id, grade, province), (product_id, grade),
   (product_id, subject, grade), (product_id, item_id, subject), (product_id, company))"""
 
+_BUYERS = """,
+ol AS (""" + ORDER_LINES + """),
+buyers AS (SELECT DISTINCT user_id FROM ol WHERE pay_day BETWEEN DATE '2026-09-01' AND DATE '2026-10-15'),
+icur AS (""" + _CURRENT.format(key="id", table="item_changes", where="") + """)"""
+
+BUYER_DWELL = _ITEM_HISTORY + _BUYERS + """,
+lw AS (
+  SELECT iul.*, icur.subject, icur.grade FROM iul LEFT JOIN icur ON icur.id = iul.item_id
+  WHERE iul.active_user IN (SELECT user_id FROM buyers)
+)
+SELECT product_id, province, subject, grade, sum(dwell_ms)::BIGINT AS dwell_ms, sum(opens)::BIGINT AS opens,
+  count(DISTINCT active_user) AS users, GROUPING(product_id, province, subject, grade) AS gid,
+  CASE WHEN sum(opens) > 0 THEN CAST(round(sum(dwell_ms) / sum(opens)) AS BIGINT) ELSE 0 END AS mean_ms
+FROM lw GROUP BY GROUPING SETS ((product_id, province, subject, grade), (product_id, province, subject), (product_id, province, grade))"""
+
+BUYER_ACTIVE_DAYS = _ITEM_HISTORY + _BUYERS + """,
+sw AS (
+  SELECT DISTINCT s.product_id, s.province, icur.subject, icur.grade, s.active_user, s.event_date
+  FROM isess s LEFT JOIN icur ON icur.id = s.item_id
+  WHERE s.active_user IN (SELECT user_id FROM buyers)
+)
+SELECT product_id, province, subject, grade, count(DISTINCT (active_user, event_date)) AS user_days,
+  count(DISTINCT active_user) AS users, GROUPING(product_id, province, subject, grade) AS gid,
+  round(count(DISTINCT (active_user, event_date)) / count(DISTINCT active_user), 0) AS days_per_user
+FROM sw GROUP BY GROUPING SETS ((product_id, province, subject, grade), (product_id, province, subject), (product_id, province, grade))"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -974,6 +1000,8 @@ ORACLES = {
     "product_dim": PRODUCT_DIM,
     "sales_cube": SALES_CUBE,
     "item_usage_cube": ITEM_USAGE_CUBE,
+    "buyer_dwell": BUYER_DWELL,
+    "buyer_active_days": BUYER_ACTIVE_DAYS,
     "item_user_daily": ITEM_USER_DAILY,
     "item_user_lifetime": ITEM_USER_LIFETIME,
     "new_item_users": NEW_ITEM_USERS,

@@ -146,3 +146,28 @@ def test_engagement_distribution_bands(spark):
         ("per_launch", "300-600", "member", 1),
         ("seconds", "0-60", "guest", 1), ("seconds", "3600+", "member", 1),
     ]
+
+
+def test_approx_devices_within_error(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from classpulse.plans import audience as ap
+    from classpulse.plans import common
+    from classpulse.sources.tables import Tables
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    s = RunSettings()
+    approx = ap.approx_audience_daily(spark, sf, s)
+    dev = F.col("device_id")
+    exact = (
+        common.clean(Tables(spark, sf), s.history_start, s.history_end, s)
+        .where(F.col("country") == s.home_country)
+        .groupBy("product_id", "province", "event_date")
+        .agg(F.count_distinct(F.when(dev.isNotNull() & (dev != ""), dev)).alias("exact"), F.count(F.lit(1)).alias("n"))
+    )
+    j = approx.join(exact, ["product_id", "province", "event_date"], "full").collect()
+    assert all(r.events == r.n for r in j)
+    ok = [abs(r.devices - r.exact) <= 0.05 * max(r.exact, 1) for r in j]
+    assert sum(ok) >= 0.95 * len(ok)
