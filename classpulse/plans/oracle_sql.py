@@ -941,6 +941,54 @@ SELECT product_id, province, subject, grade, count(DISTINCT (active_user, event_
   round(count(DISTINCT (active_user, event_date)) / count(DISTINCT active_user), 0) AS days_per_user
 FROM sw GROUP BY GROUPING SETS ((product_id, province, subject, grade), (product_id, province, subject), (product_id, province, grade))"""
 
+EVENTS_AS_MAPS = "SELECT id, MAP {" + ", ".join(
+    f"'{c}': coalesce(CAST({c} AS VARCHAR), '')" for c in _LOG_FIELDS + ["put_date"]
+) + "} AS fields FROM action_log"
+
+IMPUTED_DWELL = "WITH " + clean_cte("2026-09-01", "2026-10-31") + _READING + """,
+hr AS (SELECT *, make_timestamp(CAST(floor(start_time / 3600000) AS BIGINT) * 3600000000) AS hour FROM ri),
+seq AS (
+  SELECT *, lead(kind) OVER w AS nk, lead(start_time) OVER w AS nt FROM hr
+  WINDOW w AS (PARTITION BY product_id, province, city, group_id, item_id, family, event_date, hour ORDER BY start_time, kind)
+),
+h AS (
+  SELECT product_id, province, city, group_id, item_id, family, event_date, hour,
+    coalesce(sum(nt - start_time) FILTER (WHERE kind = 0 AND nk = 1), 0) AS dwell_ms,
+    count(*) FILTER (WHERE kind = 0 AND nk = 1) AS pairs, count(*) FILTER (WHERE kind = 0) AS opens
+  FROM seq GROUP BY ALL
+),
+m AS (SELECT *, CASE WHEN pairs > 0 THEN dwell_ms / pairs ELSE 0.0 END AS mean_ms FROM h)
+SELECT product_id, province, city, item_id, family, event_date, sum(mean_ms * opens) AS estimated_ms,
+  sum(opens)::BIGINT AS opens, sum(dwell_ms)::BIGINT AS dwell_ms, count(*) AS "rows",
+  CASE WHEN sum(opens) > 0 THEN sum(mean_ms * opens) / sum(opens) ELSE 0.0 END AS mean_ms
+FROM m GROUP BY ALL"""
+
+ENGAGEMENT_DISTRIBUTION = "WITH " + clean_cte() + _SESSIONS_SAFE + """,
+dev AS (
+  SELECT product_id, company, province, device_id, sum(launch_count) AS launches, sum(launch_used_time) AS seconds,
+    CASE WHEN bool_or(coalesce(active_user, '') <> '') THEN 'member' ELSE 'guest' END AS member_type
+  FROM ds WHERE device_id NOT IN ('', 'null') GROUP BY ALL
+),
+b AS (
+  SELECT *, coalesce(round(seconds / nullif(launches, 0)), 0.0) AS pl FROM dev
+),
+rows_ AS (
+  SELECT *, 'launches' AS dimension, CASE WHEN launches > 5 THEN '5+' ELSE CAST(launches AS VARCHAR) END AS bucket FROM b
+  UNION ALL SELECT *, 'seconds', CASE WHEN seconds >= 3600 THEN '3600+' WHEN seconds >= 1800 THEN '1800-3600'
+    WHEN seconds >= 600 THEN '600-1800' WHEN seconds >= 300 THEN '300-600' WHEN seconds >= 60 THEN '60-300'
+    WHEN seconds >= 0 THEN '0-60' END FROM b
+  UNION ALL SELECT *, 'per_launch', CASE WHEN pl >= 600 THEN '600+' WHEN pl >= 300 THEN '300-600' WHEN pl >= 180 THEN '180-300'
+    WHEN pl >= 60 THEN '60-180' WHEN pl >= 30 THEN '30-60' WHEN pl >= 0 THEN '0-30' END FROM b
+)
+SELECT dimension, bucket, product_id, member_type, company, province, count(DISTINCT device_id) AS devices,
+  sum(launches)::BIGINT AS launches, sum(seconds)::BIGINT AS seconds,
+  GROUPING(dimension, bucket, product_id, member_type, company, province) AS gid,
+  round(sum(seconds) / count(DISTINCT device_id)) AS mean_seconds,
+  CASE WHEN sum(launches) > 0 THEN round(sum(seconds) / sum(launches)) END AS mean_launch_seconds
+FROM rows_ GROUP BY GROUPING SETS (
+  (dimension, bucket, product_id, member_type, company, province), (dimension, bucket, product_id, member_type, company),
+  (dimension, bucket, product_id, member_type, province), (dimension, bucket, product_id, member_type))"""
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -1002,6 +1050,9 @@ ORACLES = {
     "item_usage_cube": ITEM_USAGE_CUBE,
     "buyer_dwell": BUYER_DWELL,
     "buyer_active_days": BUYER_ACTIVE_DAYS,
+    "events_as_maps": EVENTS_AS_MAPS,
+    "imputed_dwell": IMPUTED_DWELL,
+    "engagement_distribution": ENGAGEMENT_DISTRIBUTION,
     "item_user_daily": ITEM_USER_DAILY,
     "item_user_lifetime": ITEM_USER_LIFETIME,
     "new_item_users": NEW_ITEM_USERS,
