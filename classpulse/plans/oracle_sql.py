@@ -989,6 +989,21 @@ FROM rows_ GROUP BY GROUPING SETS (
   (dimension, bucket, product_id, member_type, company, province), (dimension, bucket, product_id, member_type, company),
   (dimension, bucket, product_id, member_type, province), (dimension, bucket, product_id, member_type))"""
 
+CONFORM_USER_SOURCES = """
+WITH u AS (SELECT * FROM user_changes WHERE put_date <= '20261015')
+SELECT user_id, product_id, company, coalesce(nullif(real_name, ''), nullif(nick_name, ''), reg_name) AS display_name,
+  phone, email, org_id, first_access_time AS registered_ms, 'direct' AS source
+FROM u WHERE position('_' IN user_id) = 0
+UNION ALL
+SELECT split_part(user_id, '_', 2), product_id, company, coalesce(nullif(nick_name, ''), reg_name), '', email, org_id,
+  first_access_time, split_part(user_id, '_', 1)
+FROM u WHERE position('_' IN user_id) > 0"""
+
+SOURCE_SNAPSHOT_LANDING = """
+SELECT id, name, stage, grade, subject, volume, year, isbn, publisher, s_state,
+  CAST(epoch_ms(TIMESTAMP '2026-10-15 00:00:00') AS VARCHAR) AS row_timestamp, '1' AS row_status, '20261015' AS put_date
+FROM (""" + _CURRENT.format(key="id", table="item_changes", where="") + ")"
+
 ORACLES = {
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
@@ -1053,6 +1068,8 @@ ORACLES = {
     "events_as_maps": EVENTS_AS_MAPS,
     "imputed_dwell": IMPUTED_DWELL,
     "engagement_distribution": ENGAGEMENT_DISTRIBUTION,
+    "conform_user_sources": CONFORM_USER_SOURCES,
+    "source_snapshot_landing": SOURCE_SNAPSHOT_LANDING,
     "item_user_daily": ITEM_USER_DAILY,
     "item_user_lifetime": ITEM_USER_LIFETIME,
     "new_item_users": NEW_ITEM_USERS,
