@@ -192,18 +192,10 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, id_column: str, text_column:
     return found.mapInArrow(build, "set_id binary, cluster binary, shingles binary").dropDuplicates(["set_id"])
 
 
-def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5, percent: int = 80
-) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Signatures of all documents, and for every set the document that stands for its component.
 
-    Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id``
-    (smallest id it reaches over links, its own included) and ``kept``, true for
-    the document that gives the component its id. A-Z count as a-z. Documents
-    with fewer words than a shingle have their whole sequence as their one
-    shingle; NULL, empty and blank texts have none and are linked with nothing.
-    A NULL id is smallest only where a component has no other; rows that repeat
-    an id are judged each by its own text. An empty table gives an empty result.
+    The second has rows (set_id, best), where best holds the smallest ``doc_id`` and its ``text_key``.
     """
     signed = materialize(signatures(docs, id_column, text_column, shingle))
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(
@@ -222,14 +214,44 @@ def near_duplicates(
     tasks = _in_blocks(full, ["cluster"])
     links = _spanning_links(tasks, (size[0] or 0) // max(size[1], 1) + 50, _similar_sets(percent), size[1])
     roots = components(links).withColumnRenamed("node", "set_id")
-    smallest = sets.join(roots, "set_id").groupBy("root").agg(F.min("at.doc_id").alias("component_id"))
-    named = roots.join(smallest, "root").select("set_id", "component_id")
-    alone = sets.join(named, "set_id", "left_anti").select("set_id", F.col("at.doc_id").alias("component_id"))
-    found = signed.join(named.unionByName(alone), "set_id", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component).alias("kept"),
+    smallest = sets.join(roots, "set_id").groupBy("root").agg(F.min("at").alias("best"))
+    linked = roots.join(smallest, "root").select("set_id", "best")
+    alone = sets.join(roots, "set_id", "left_anti").select("set_id", F.col("at").alias("best"))
+    return signed, linked.unionByName(alone)
+
+
+def near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5, percent: int = 80
+) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
+
+    Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id``
+    (smallest id it reaches over links, its own included) and ``kept``, true for
+    the document that gives the component its id. A-Z count as a-z. Documents
+    with fewer words than a shingle have their whole sequence as their one
+    shingle; NULL, empty and blank texts have none and are linked with nothing.
+    A NULL id is smallest only where a component has no other; rows that repeat
+    an id are judged each by its own text. An empty table gives an empty result.
+    """
+    signed, best = _grouped(docs, id_column, text_column, shingle, percent)
+    component = F.when(F.col("n_shingles") > 0, F.col("best.doc_id")).otherwise(F.col("doc_id"))
+    return signed.join(best, "set_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    )
+
+
+def without_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5, percent: int = 80
+) -> DataFrame:
+    """One document of each group of ``near_duplicates``, that with the smallest id, with all its columns.
+
+    Texts without words stay. Rows that repeat both id and text count as one document.
+    """
+    signed, best = _grouped(docs, id_column, text_column, shingle, percent)
+    kept = best.select("best.doc_id", "best.text_key").unionByName(signed.where("n_shingles = 0").select("doc_id", "text_key"))
+    kept = kept.distinct()
+    rows = docs.select(
+        F.col(f"`{id_column}`").alias("own_id"), F.xxhash64(F.col(f"`{text_column}`")).alias("own_key"), F.struct("*").alias("row")
     )
+    same = rows["own_id"].eqNullSafe(kept["doc_id"]) & (rows["own_key"] == kept["text_key"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_key"]).select("row.*")

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from classpulse.llm import byte_dedup, near_dedup, passage_dedup
+from classpulse.llm import (
+    byte_dedup,
+    decontaminate,
+    license_scan,
+    line_dedup,
+    near_dedup,
+    packing,
+    passage_dedup,
+    quality_model,
+    quality_rules,
+    warc,
+)
+from classpulse.session import shared_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +39,43 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the bytes covered by 400-byte strings that also stand elsewhere."""
     return byte_dedup.deduplicate_bytes(_table(spark, tables_dir, "documents"), length=400)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labelled ones that are not held out."""
+    return quality_model.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, and where."""
+    return decontaminate.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per document, and how many are later copies of runs that stand elsewhere."""
+    return line_dedup.line_report(_table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts behind the quality rules, and which documents they keep."""
+    return quality_rules.judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in sequences of 4096 tokens; the tokenizer lies in ``tokenizer_dir`` or TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), path)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices that documents hold or consist of."""
+    return license_scan.scan_licenses(_table(spark, tables_dir, "documents"), license_scan.known_notices(spark))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in the shared folder, then list what reading them back gives."""
+    folder = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).where("record_type <> 'gap'").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

@@ -125,11 +125,14 @@ def numbered_blocks(column: pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterat
         yield b
 
 
-def words(block: Block) -> Words:
+def words(block: Block, parted: np.ndarray | None = None) -> Words:
+    """Words of a block; ``parted`` marks bytes at which a word ends and another begins."""
     inside = ~SPACE[block.data]
     n = len(inside)
     edges = np.zeros(n + 1, dtype=bool)
     edges[block.offsets] = True
+    if parted is not None:
+        edges[:-1] |= parted
     start = np.flatnonzero(inside & (edges[:-1] | ~np.concatenate(([False], inside[:-1]))))
     end = np.flatnonzero(inside & (edges[1:] | ~np.concatenate((inside[1:], [False])))) + 1
     bounds = np.searchsorted(start, block.offsets)
@@ -148,3 +151,13 @@ def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndar
     np.add.at(change, starts, 1)
     np.add.at(change, starts + lengths, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+#: For comparing what is said: lower case, with everything in ASCII but letters and digits as a space.
+PLAIN = LOWER.copy()
+PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
+
+
+def plain(block: Block) -> Block:
+    """The block with case and punctuation taken out; texts keep their places."""
+    return Block(block.first, PLAIN[block.data], block.offsets)
