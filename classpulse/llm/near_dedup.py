@@ -61,27 +61,30 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
 
 
-def _in_blocks(members: DataFrame, group: list[str]) -> DataFrame:
+def _in_blocks(members: DataFrame, group: list[str], payload_bytes: int) -> DataFrame:
     """Deal the members of each group to the tasks that compare them, as rows with a ``task`` number.
 
     A group of more than ``BLOCK`` members is cut into blocks; every pair of
-    blocks meets in one task.
+    blocks meets in one task. Tasks are gathered in bins of about ``CHUNK_BYTES``.
     """
     sizes = members.groupBy(*group).agg(F.count("*").alias("members"))
+    sizes = sizes.where("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK)
+    rows = sizes.agg(F.sum(F.col("members") * blocks)).first()[0] or 0
+    bins = max(1, math.ceil(rows * payload_bytes / kx.CHUNK_BYTES))
     return (
-        members.join(sizes.where("members > 1"), group)
+        members.join(sizes, group)
         .withColumn("blocks", blocks)
         .withColumn("own", F.expr("pmod(xxhash64(set_id), blocks)"))
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         .withColumn("task", F.xxhash64(*group, F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("bin", F.expr(f"pmod(task, {bins})"))
         .drop("members", "blocks", "own", "other", *group)
     )
 
 
-def _spanning_links(tasks: DataFrame, payload_bytes: int, compare: Callable, rows: int) -> DataFrame:
+def _spanning_links(tasks: DataFrame, compare: Callable) -> DataFrame:
     """Links between members of a task that ``compare`` accepts, without those that others imply."""
-    bins = max(1, math.ceil(rows * payload_bytes / kx.CHUNK_BYTES))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("task").combine_chunks()
@@ -96,7 +99,7 @@ def _spanning_links(tasks: DataFrame, payload_bytes: int, compare: Callable, row
         ids = table["set_id"]
         return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
 
-    return tasks.withColumn("bin", F.expr(f"pmod(task, {bins})")).groupBy("bin").applyInArrow(link, LINKS)
+    return tasks.groupBy("bin").applyInArrow(link, LINKS)
 
 
 class _Joined:
@@ -204,15 +207,13 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle: int, pe
     count = signed.count()
     chunks = max(1, math.ceil(count * 300 / kx.CHUNK_BYTES))
     members = materialize(_candidate_members(sets.select("set_id", "registers"), chunks))
-    rows = members.count()
-    close = _spanning_links(_in_blocks(members, ["band_key"]), 300, _similar_registers(percent / 100), rows)
+    close = _spanning_links(_in_blocks(members, ["band_key"], 300), _similar_registers(percent / 100))
     clusters = materialize(components(close))
     wanted = clusters.withColumnRenamed("node", "set_id").withColumnRenamed("root", "cluster").join(sets, "set_id")
     wanted = wanted.select("set_id", "cluster", "at.doc_id", "at.text_key")
     full = materialize(_full_sets(docs, wanted, id_column, text_column, shingle))
-    size = full.agg(F.sum(F.octet_length("shingles")), F.count("*")).first()
-    tasks = _in_blocks(full, ["cluster"])
-    links = _spanning_links(tasks, (size[0] or 0) // max(size[1], 1) + 50, _similar_sets(percent), size[1])
+    set_bytes = int(full.agg(F.avg(F.octet_length("shingles"))).first()[0] or 0) + 50
+    links = _spanning_links(_in_blocks(full, ["cluster"], set_bytes), _similar_sets(percent))
     roots = components(links).withColumnRenamed("node", "set_id")
     smallest = sets.join(roots, "set_id").groupBy("root").agg(F.min("at").alias("best"))
     linked = roots.join(smallest, "root").select("set_id", "best")
