@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dotted quad right after '[' (the proxy chain is written as "[a.b.c.d, e.f.g.h]").
-FIRST_IPV4 = r"\[(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})"
+FIRST_IPV4 = r"\[(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})(?!\d)"
 
 
 def first_ipv4(remote_addr: Column) -> Column:

@@ -163,7 +163,7 @@ def dedupe_events(events: DataFrame, keys=DEDUPE_KEY, order: list[str] | None =
     return top_row_per_key(events, list(keys), [F.col(c) for c in order], newest=False)
 
 
-def _clean(rows: DataFrame, ip_ranges: DataFrame, aliases: DataFrame, s: RunSettings) -> DataFrame:
+def _clean(rows: DataFrame, ip_ranges: DataFrame | None, aliases: DataFrame, s: RunSettings) -> DataFrame:
     rows = filter_events(rows, s.noise_product, s.noise_action).select(
         "id", "start_time", "group_id", "action_title", "product_id", "company", "active_user",
         "passive_obj", "remote_addr", "log_version", "hardware", "os", "soft", "put_date",
@@ -172,13 +172,14 @@ def _clean(rows: DataFrame, ip_ranges: DataFrame, aliases: DataFrame, s: RunSett
     out = remap_codes(deduped, aliases, s.partner_channel, s.partner_product)
     out = out.withColumn("device_id", device_expr(F.col("os"), F.col("hardware"), F.col("log_version"), F.col("group_id")))
     out = out.withColumn("event_date", utc_date(F.col("start_time")))
-    out = geolocate(out, ip_ranges)
-    return out.select(*CLEAN_COLUMNS)
+    if ip_ranges is None:
+        return out.select(*[c for c in CLEAN_COLUMNS if c in out.columns])
+    return geolocate(out, ip_ranges).select(*CLEAN_COLUMNS)
 
 
 def clean_events(
     raw: DataFrame,
-    ip_ranges: DataFrame,
+    ip_ranges: DataFrame | None,
     aliases: DataFrame,
     first_day: str | dt.date,
     last_day: str | dt.date | None = None,
@@ -189,7 +190,8 @@ def clean_events(
 
     Event day D is built from the loads D .. D + keep_days - 1 (later loads are
     too late and dropped). Filters on the load key and start time reach the
-    Parquet scan. Output columns: ``CLEAN_COLUMNS``.
+    Parquet scan. Output columns: ``CLEAN_COLUMNS``, without geography when
+    ``ip_ranges`` is ``None``.
     """
     keep = settings.keep_days if keep_days is None else keep_days
     first = _d(first_day)

@@ -186,7 +186,7 @@ def _as_lifetime(daily: DataFrame) -> DataFrame:
     return daily.withColumn("active_days", F.lit(1).cast("long")).select(*LIFETIME_COLUMNS)
 
 
-def visitor_lifetime(daily: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+def visitor_lifetime(daily: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Lifetime totals per (product, channel, account, device).
 
     ``previous`` is the snapshot of the day before ``daily``'s days (``None``

@@ -14,7 +14,7 @@ from classpulse.operators import events as ev
 from classpulse.operators import sessions as ss
 from classpulse.plans.common import clean, on_day, warehouse_root
 from classpulse.plans.visitors import daily_between, lifetime_through, sessions_between
-from classpulse.sources.sinks import publish_partitions
+from classpulse.sources.sinks import publish_day
 from classpulse.sources.tables import Tables
 
 AUDIENCE_TOTAL_COLUMNS = ["product_id", "company", "country", "province", "city", "visitors", "events", "sessions"]
@@ -58,7 +58,7 @@ def period_audience(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
     # One daily table feeds both the period activity and the lifetime first access,
     # so the plan computes it once and reuses its exchanges.
     daily = daily_between(t, s.history_start, s.day, s)
-    return au.period_audience(daily, ss.visitor_lifetime(daily), _periods(s.day))
+    return au.period_audience(daily, ss.visitor_lifetime(daily, None), _periods(s.day))
 
 
 def active_accounts(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -121,7 +121,7 @@ def audience_reports_daily(
     if daily_history is None:
         daily_history = daily_between(t, s.history_start, s.day, s)
     daily = daily_history.where(F.col("event_date") <= F.lit(s.day).cast("date")).cache()
-    lifetime = (ss.visitor_lifetime(daily) if lifetime is None else lifetime).cache()
+    lifetime = (ss.visitor_lifetime(daily, None) if lifetime is None else lifetime).cache()
     d = F.lit(s.day).cast("date")
     cutoff = day_ms(dt.date.fromisoformat(s.day) - dt.timedelta(days=s.recent_days))
     reports = {
@@ -136,7 +136,7 @@ def audience_reports_daily(
     if periods:
         reports["period_audience"] = au.period_audience(daily, lifetime, periods)
     written = {
-        name: publish_partitions(df.withColumn("report_day", d), f"{root}/{name}", ["report_day"])
+        name: publish_day(df.withColumn("report_day", d), f"{root}/{name}", "report_day", s.day, [c for c in df.columns if c == "period_type"])
         for name, df in reports.items()
     }
     daily.unpersist()

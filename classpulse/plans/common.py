@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,18 @@ def days(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def clean(t: Tables, first: str, last: str | None = None, s: RunSettings = DEFAULTS) -> DataFrame:
-    """Clean events of every event day in [first, last]."""
-    return ev.clean_events(t.action_log, t.ip_ranges, t.code_aliases, first, last or first, s)
+def clean(
+    t: Tables, first: str, last: str | None = None, s: RunSettings = DEFAULTS,
+    actions: Sequence[str] | None = None, geography: bool = True,
+) -> DataFrame:
+    """Clean events of every event day in [first, last].
+
+    ``actions`` keeps only these action codes, already in the scan; without
+    ``geography`` addresses are not looked up and its columns are missing.
+    """
+    # The action is part of the deduplication key, so filtering first changes no other row.
+    raw = t.action_log if actions is None else t.action_log.where(F.col("action_title").isin(list(actions)))
+    return ev.clean_events(raw, t.ip_ranges if geography else None, t.code_aliases, first, last or first, s)
 
 
 def history_clean(t: Tables, s: RunSettings = DEFAULTS, through: str | None = None) -> DataFrame:

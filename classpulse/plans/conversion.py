@@ -38,7 +38,7 @@ def signup_conversion(spark: SparkSession, tables_dir: str, s: RunSettings = DEF
     # The daily history and the lifetime table feed four inputs below; each is
     # computed once and cut from its lineage in the shared checkpoint folder.
     history = materialize(daily_between(t, s.history_start, s.day, s))
-    lifetime = materialize(ss.visitor_lifetime(history))
+    lifetime = materialize(ss.visitor_lifetime(history, None))
     day = history.where(F.col("event_date") == F.lit(s.day).cast("date"))
     return cv.signup_conversion(
         users_as_of(t, s), user_area_of(t, s, lifetime), day, ss.new_visitors(lifetime, s.day), s.day

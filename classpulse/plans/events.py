@@ -12,7 +12,7 @@ from classpulse.functions.timeutil import load_date, utc_date, utc_day_start, ut
 from classpulse.operators import events as ev
 from classpulse.plans.common import clean, warehouse_root
 from classpulse.sources import event_lines as el
-from classpulse.sources.sinks import publish_partitions
+from classpulse.sources.sinks import publish_day
 from classpulse.sources.tables import Tables
 
 ITEM_ACTIONS = ("bo1001", "bo1002", "lv2001", "lv2002", "rv3001", "rv3002", "dl5001", "dl5002")
@@ -23,7 +23,7 @@ def clean_events_daily(spark: SparkSession, tables_dir: str, s: RunSettings = DE
     partition (replacing only that partition) and returns it read back."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    out = publish_partitions(clean(t, s.day, s.day, s), f"{root}/clean_events", ["event_date"])
+    out = publish_day(clean(t, s.day, s.day, s), f"{root}/clean_events", "event_date", s.day)
     return out.where(F.col("event_date") == F.lit(s.day).cast("date")).select(*[c for c in ev.CLEAN_COLUMNS if c != "put_date"])
 
 
@@ -31,15 +31,14 @@ def clean_events_backfill_month(
     spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, month: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild every event day of a month (default: the run day's month) from the
-    loads of that month; all of the month's partitions are replaced in one write."""
+    loads of that month. The month has a folder of its own, replaced as a whole."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     month = month or s.day[:7]
     rows = ev.clean_events_month(t.action_log, t.ip_ranges, t.code_aliases, month, s)
-    out = publish_partitions(rows, f"{root}/clean_events_backfill", ["event_date"])
-    first = dt.date.fromisoformat(month + "-01")
-    nxt = (first + dt.timedelta(days=32)).replace(day=1)
-    return out.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") < F.lit(nxt))).select(
+    rows = rows.withColumn("event_month", F.lit(month))
+    out = publish_day(rows, f"{root}/clean_events_backfill", "event_month", month, ["event_date"])
+    return out.where(F.col("event_month") == month).select(
         "id", "event_date", "start_time", "group_id", "action_title", "product_id", "company", "device_id",
         "active_user", "country", "province", "city", "district",
     )
@@ -119,7 +118,7 @@ def export_event_log(
     as log text, one folder per load day; returns the written lines."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    path = f"{root}/exported_log"
+    path = f"{root}/exported_log/range={start}_{end}"
     el.write_lines(el.export_event_log(t.action_log, day_ms(start), day_ms(end)), path)
     text = el.read_event_text(spark, path)
     return text.select("put_date", F.col("value").alias("line"))
@@ -135,8 +134,8 @@ def history_sample_export(spark: SparkSession, tables_dir: str, s: RunSettings =
     lines = el.event_lines(sample.withColumn("event_day", day), "event_day")
     path = f"{root}/history_sample"
     el.write_lines(lines, path, "event_day")
-    text = spark.read.option("basePath", path).text(path)
-    return text.select(F.col("event_day").cast("string").alias("event_day"), F.col("value").alias("line"))
+    text = el.read_event_text(spark, path, "event_day")
+    return text.select("event_day", F.col("value").alias("line"))
 
 
 def event_volume(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -144,7 +143,7 @@ def event_volume(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS
     clean fact of the whole history, to reconcile the two layers."""
     t = Tables(spark, tables_dir)
     raw = t.action_log.select("start_time", "put_date").withColumn("layer", F.lit("raw"))
-    cln = clean(t, s.history_start, s.history_end, s).select("start_time", "put_date").withColumn("layer", F.lit("clean"))
+    cln = clean(t, s.history_start, s.history_end, s, geography=False).select("start_time", "put_date").withColumn("layer", F.lit("clean"))
     rows = raw.unionByName(cln)
     st = F.col("start_time")
     load_ts = F.timestamp_seconds(F.unix_date(load_date(F.col("put_date"))).cast("long") * 86400)

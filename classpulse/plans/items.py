@@ -13,7 +13,7 @@ from classpulse.functions.timeutil import utc_hour_start
 from classpulse.operators import events as ev
 from classpulse.operators import items as it
 from classpulse.plans.common import clean, on_day, warehouse_root
-from classpulse.sources.sinks import publish_partitions, publish_snapshot, write_partitions
+from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
 
 
@@ -128,7 +128,8 @@ def action_trend(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS
     """Events and devices per product and day for the download and resource action sets."""
     t = Tables(spark, tables_dir)
     sets = {"download": s.download_actions, "resource": s.resource_actions}
-    return it.action_trend(clean(t, s.history_start, s.history_end, s), sets)
+    actions = [a for codes in sets.values() for a in codes]
+    return it.action_trend(clean(t, s.history_start, s.history_end, s, actions, geography=False), sets)
 
 
 def school_year_buyers(t: Tables, s: RunSettings) -> DataFrame:
@@ -187,9 +188,9 @@ def item_usage_daily(
     """
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    sess = on_day(publish_partitions(sessions_between(t, s.day, s.day, s, clean_day), f"{root}/item_sessions", ["event_date"]), s.day)
-    daily = publish_partitions(it.item_daily(sess), f"{root}/item_daily", ["event_date"])
-    user_daily = on_day(publish_partitions(it.item_user_daily(sess), f"{root}/item_user_daily", ["event_date"]), s.day)
+    sess = on_day(publish_day(sessions_between(t, s.day, s.day, s, clean_day), f"{root}/item_sessions", "event_date", s.day), s.day)
+    daily = publish_day(it.item_daily(sess), f"{root}/item_daily", "event_date", s.day)
+    user_daily = on_day(publish_day(it.item_user_daily(sess), f"{root}/item_user_daily", "event_date", s.day), s.day)
     if previous_snapshot is None:
         before = (dt.date.fromisoformat(s.day) - dt.timedelta(days=1)).isoformat()
         hist = it.item_user_daily(sessions_between(t, s.history_start, before, s)) if before >= s.history_start else None
@@ -199,10 +200,10 @@ def item_usage_daily(
         lifetime = it.item_user_lifetime(user_daily, spark.read.parquet(previous_snapshot))
     lifetime = publish_snapshot(lifetime, f"{root}/item_user_lifetime", s.day)
     new = it.new_item_users(lifetime, s.day).withColumn("event_date", F.lit(s.day).cast("date"))
-    write_partitions(new, f"{root}/new_item_users", ["event_date"])
+    publish_day(new, f"{root}/new_item_users", "event_date", s.day)
     if clean_day is None:
         dl = resolved_events(t, s.day, s.day, list(s.download_actions), s)
     else:
         dl = ev.resolve_items(clean_day.where(F.col("action_title").isin(list(s.download_actions))), t.code_aliases, t.item_changes)
-    write_partitions(it.item_downloads(dl), f"{root}/item_downloads", ["event_date"])
+    publish_day(it.item_downloads(dl), f"{root}/item_downloads", "event_date", s.day)
     return on_day(daily, s.day).select(*ITEM_DAILY_COLUMNS)

@@ -9,7 +9,7 @@ from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import sales as sa
 from classpulse.plans.common import warehouse_root
 from classpulse.plans.entities import dominant_area_of, user_area_of
-from classpulse.sources.sinks import publish_partitions, publish_snapshot
+from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
 
 ORDER_LINE_COLUMNS = [
@@ -97,7 +97,7 @@ def sales_reports(
         "sales_cube": sa.sales_cube(fact),
     }
     written = {
-        name: publish_partitions(df.withColumn("report_day", d), f"{root}/{name}", ["report_day"])
+        name: publish_day(df.withColumn("report_day", d), f"{root}/{name}", "report_day", s.day)
         for name, df in reports.items()
     }
     return written["sales_daily"].where(F.col("report_day") == d).drop("report_day")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import sessions as ss
 from classpulse.plans.common import clean, on_day, warehouse_root
-from classpulse.sources.sinks import publish_partitions, publish_snapshot
+from classpulse.sources.sinks import publish_day, publish_snapshot, read_back, write_partitions
 from classpulse.sources.tables import Tables
 
 DEVICE_SESSION_COLUMNS = [
@@ -42,7 +42,7 @@ def daily_between(t: Tables, first: str, last: str, s: RunSettings = DEFAULTS) -
 
 def lifetime_through(t: Tables, day: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Lifetime visitors from the start of the history through ``day``."""
-    return ss.visitor_lifetime(daily_between(t, s.history_start, day, s))
+    return ss.visitor_lifetime(daily_between(t, s.history_start, day, s), None)
 
 
 def launch_metrics(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -110,23 +110,26 @@ def sessions_and_visitors_daily(
     and the new visitors of D; returns the new visitors read back.
 
     ``previous_snapshot`` is the lifetime snapshot folder of D-1; ``None``
-    bootstraps the lifetime table from every day of the history. ``clean_day``
+    bootstraps: the daily visitors of every earlier day are built and stored too,
+    and the lifetime table comes from all of them. ``clean_day``
     is the stored clean fact of D; ``None`` cleans the raw log here.
     """
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     sessions = ss.device_sessions(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
-    sessions_d = on_day(publish_partitions(sessions, f"{root}/device_sessions", ["event_date"]), s.day)
-    daily_d = on_day(publish_partitions(ss.visitor_daily(sessions_d), f"{root}/visitor_daily", ["event_date"]), s.day)
+    sessions_d = on_day(publish_day(sessions, f"{root}/device_sessions", "event_date", s.day), s.day)
+    daily_d = on_day(publish_day(ss.visitor_daily(sessions_d), f"{root}/visitor_daily", "event_date", s.day), s.day)
     if previous_snapshot is None:
         before = (dt.date.fromisoformat(s.day) - dt.timedelta(days=1)).isoformat()
-        history = daily_between(t, s.history_start, before, s) if before >= s.history_start else None
-        lifetime = ss.visitor_lifetime(daily_d if history is None else history.unionByName(daily_d.select(*history.columns)))
+        if before >= s.history_start:
+            write_partitions(daily_between(t, s.history_start, before, s), f"{root}/visitor_daily", ["event_date"])
+        stored = read_back(spark, f"{root}/visitor_daily", daily_d)
+        lifetime = ss.visitor_lifetime(stored.where(F.col("event_date") <= F.lit(s.day).cast("date")), None)
     else:
         lifetime = ss.visitor_lifetime(daily_d, spark.read.parquet(previous_snapshot))
     lifetime = publish_snapshot(lifetime, f"{root}/visitor_lifetime", s.day)
     new = ss.new_visitors(lifetime, s.day).withColumn("event_date", F.lit(s.day).cast("date"))
-    new = publish_partitions(new, f"{root}/new_visitors", ["event_date"])
+    new = publish_day(new, f"{root}/new_visitors", "event_date", s.day)
     return on_day(new, s.day).select(*NEW_VISITOR_COLUMNS)
 
 
@@ -139,7 +142,7 @@ def account_visitors_daily(
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     sessions = ss.account_sessions(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
-    sessions_d = on_day(publish_partitions(sessions, f"{root}/account_sessions", ["event_date"]), s.day)
+    sessions_d = on_day(publish_day(sessions, f"{root}/account_sessions", "event_date", s.day), s.day)
     return ss.account_daily(sessions_d).select(
         "product_id", "company", "active_user", "event_date", "device_id", "action_count",
         "launch_count", "session_count",

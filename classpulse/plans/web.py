@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import audience as au
+from classpulse.operators import sessions as ss
 from classpulse.operators import web as wb
 from classpulse.plans.common import clean, warehouse_root
 from classpulse.plans.visitors import daily_between, sessions_between
-from classpulse.sources.sinks import publish_partitions
+from classpulse.session import materialize
+from classpulse.sources.sinks import publish_day
 from classpulse.sources.tables import Tables
 
 
@@ -75,9 +77,12 @@ def web_traffic_reports(
     from the warehouse; otherwise they are built from the raw log."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    events = _web(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
-    sessions = _web(sessions_between(t, s.day, s.day, s) if sessions_day is None else sessions_day, s)
-    daily = _web(daily_between(t, s.day, s.day, s) if daily_day is None else daily_day, s)
+    if clean_day is None:
+        clean_day = materialize(clean(t, s.day, s.day, s))
+    if sessions_day is None:
+        sessions_day = materialize(ss.device_sessions(clean_day, s))
+    events, sessions = _web(clean_day, s), _web(sessions_day, s)
+    daily = _web(ss.visitor_daily(sessions_day) if daily_day is None else daily_day, s)
     reports = {
         "resolution_counts": wb.resolution_counts(events),
         "browser_counts": wb.browser_counts(events),
@@ -88,7 +93,7 @@ def web_traffic_reports(
     }
     d = F.lit(s.day).cast("date")
     written = {
-        name: publish_partitions(df.withColumn("report_day", d), f"{root}/{name}", ["report_day"])
+        name: publish_day(df.withColumn("report_day", d), f"{root}/{name}", "report_day", s.day)
         for name, df in reports.items()
     }
     return written["visit_depth"].where(F.col("report_day") == d).drop("report_day")

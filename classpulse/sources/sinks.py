@@ -60,6 +60,17 @@ def publish_partitions(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame
     return read_back(df.sparkSession, path, df)
 
 
+def publish_day(df: DataFrame, path: str, by: str, day: str, within: Sequence[str] = ()) -> DataFrame:
+    """Replace the one partition ``by=day`` under ``path`` with ``df`` and return the whole table read back.
+
+    Unlike :func:`publish_partitions` this also empties the partition when
+    ``df`` has no rows. All rows of ``df`` must belong to ``day``; ``within``
+    names columns to partition the day by further.
+    """
+    df.drop(by).write.mode("overwrite").partitionBy(*within).parquet(f"{path}/{by}={day}")
+    return read_back(df.sparkSession, path, df)
+
+
 def publish_snapshot(df: DataFrame, root: str, day: str) -> DataFrame:
     """Write ``df`` as the snapshot of ``day`` and return it read back."""
     return read_back(df.sparkSession, write_snapshot(df, root, day), df)

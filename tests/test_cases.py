@@ -261,8 +261,8 @@ def test_visitor_lifetime_incremental_equals_full(spark):
         [("p", "c", "u", "d", dt.date(2026, 10, d), "a", "C", "P", "Ci", "Di", BASE_MS + d, BASE_MS + d + 5, 3, 1, 1, 1) for d in (13, 14, 15)],
         "product_id string, company string, active_user string, device_id string, event_date date, remote_addr string, country string, province string, city string, district string, first_access_time long, last_access_time long, action_count long, launch_used_time long, launch_count long, session_count long",
     )
-    full = ss.visitor_lifetime(daily).collect()
-    prev = ss.visitor_lifetime(daily.where(F.col("event_date") < dt.date(2026, 10, 15)))
+    full = ss.visitor_lifetime(daily, None).collect()
+    prev = ss.visitor_lifetime(daily.where(F.col("event_date") < dt.date(2026, 10, 15)), None)
     inc = ss.visitor_lifetime(daily.where(F.col("event_date") == dt.date(2026, 10, 15)), prev).collect()
     assert full == inc
     assert full[0].active_days == 3

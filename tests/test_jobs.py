@@ -171,3 +171,42 @@ def test_approx_devices_within_error(spark):
     assert all(r.events == r.n for r in j)
     ok = [abs(r.devices - r.exact) <= 0.05 * max(r.exact, 1) for r in j]
     assert sum(ok) >= 0.95 * len(ok)
+
+
+def test_rerun_without_rows_empties_the_day_only(spark, tmp_path):
+    from classpulse.sources.sinks import publish_day
+
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, dt.date(2026, 10, 14)), (2, dt.date(2026, 10, 15))], "id int, event_date date")
+    for day in ("2026-10-14", "2026-10-15"):
+        publish_day(rows.where(rows.event_date == day), path, "event_date", day)
+    left = publish_day(rows.limit(0), path, "event_date", "2026-10-15")
+    assert [tuple(r) for r in left.collect()] == [(1, dt.date(2026, 10, 14))]
+
+
+def test_month_backfill_drops_days_without_rows(spark, sf0001, tmp_path):
+    out = str(tmp_path / "wh")
+    first = events.clean_events_backfill_month(spark, sf0001, RunSettings(), "2026-10", out)
+    assert first.select("event_date").distinct().count() > 20
+    empty = events.clean_events_backfill_month(spark, sf0001, RunSettings(noise_product=None), "2020-01", out)
+    assert empty.count() == 0 and first.count() > 0
+
+
+def test_bootstrap_stores_the_whole_visitor_history(spark, sf0001, tmp_path):
+    out = str(tmp_path / "wh")
+    visitors.sessions_and_visitors_daily(spark, sf0001, RunSettings(), out_dir=out)
+    stored = spark.read.parquet(f"{out}/visitor_daily")
+    audience.audience_reports_daily(spark, sf0001, RunSettings(), out_dir=out, daily_history=stored)
+    reported = spark.read.parquet(f"{out}/active_accounts").drop("report_day")
+    expected = audience.active_accounts(spark, sf0001)
+    assert _rows(reported.select(*expected.columns)) == _rows(expected)
+
+
+def test_action_trend_reads_only_its_actions_and_no_addresses(spark, sf0001):
+    plan = items.action_trend(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "In(action_title" in plan and "ip_ranges" not in plan and "start_ip" not in plan
+
+
+def test_export_of_a_range_without_events_is_empty(spark, sf0001, tmp_path):
+    none = events.export_event_log(spark, sf0001, start="2020-01-01", end="2020-01-02", out_dir=str(tmp_path))
+    assert none.count() == 0
