@@ -151,8 +151,12 @@ def _similar_sets(percent: int) -> Callable:
     return compare
 
 
-def _candidate_members(sets: DataFrame, chunks: int) -> DataFrame:
-    """Rows (band_key, set_id, registers) for every band that a set shares with another."""
+def _candidate_members(sets: DataFrame, count: int) -> DataFrame:
+    """Rows (band_key, set_id, registers) for every band that a set shares with another; ``count`` bounds the sets."""
+    bands_each = sh.BUCKETS // 4
+    # Sets that share all their bands come out once for each, so chunks are sized by that.
+    chunks = math.ceil(count * bands_each * 300 / (3 * kx.CHUNK_BYTES)) or 1
+    buckets = math.ceil(count * bands_each * 8 / kx.CHUNK_BYTES) or 1
 
     def bands(table: pa.Table) -> np.ndarray:
         lanes = kx.joined(table["registers"]).reshape(len(table), -1)
@@ -162,7 +166,7 @@ def _candidate_members(sets: DataFrame, chunks: int) -> DataFrame:
 
     def ask(table: pa.Table) -> pa.Table:
         keys = bands(table).reshape(-1)
-        return kx.key_rows(table["chunk"][0].as_py(), keys[keys != 0], chunks)
+        return kx.key_rows(table["chunk"][0].as_py(), keys[keys != 0], buckets)
 
     def members(table: pa.Table, answers: pa.Table) -> pa.Table:
         keys = bands(table) if len(table) else np.zeros((0, 1), np.uint64)
@@ -204,9 +208,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle: int, pe
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("at"), F.first("registers").alias("registers")
     )
-    count = signed.count()
-    chunks = max(1, math.ceil(count * 300 / kx.CHUNK_BYTES))
-    members = materialize(_candidate_members(sets.select("set_id", "registers"), chunks))
+    members = materialize(_candidate_members(sets.select("set_id", "registers"), signed.count()))
     close = _spanning_links(_in_blocks(members, ["band_key"], 300), _similar_registers(percent / 100))
     clusters = materialize(components(close))
     wanted = clusters.withColumnRenamed("node", "set_id").withColumnRenamed("root", "cluster").join(sets, "set_id")

@@ -24,7 +24,7 @@ from classpulse.llm.keyexchange import among
 #: Pieces packed together in one task; each task leaves less than one sequence unfilled beyond what its pieces allow.
 PIECES_AT_ONCE = 40_000
 #: Tokenised words that a worker remembers, to save time only.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _MARK = np.array([32 < b < 127 and not chr(b).isalnum() and b != 39 for b in range(256)])
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
