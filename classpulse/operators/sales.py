@@ -7,7 +7,7 @@ with grouping sets, and ``gid`` tells a subtotal from a real NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.functions.frames import current_state, grouping_sets, top_row_per_key, version_of
@@ -45,7 +45,7 @@ def order_lines(headers: DataFrame, lines: DataFrame, day_key: str, grant_type:
 
 
 def add_entitlements(
-    lines: DataFrame, grants: DataFrame, product: str, channel: str, grant_type: str = "02",
+    lines: DataFrame, grants: DataFrame, product: str, channel: str, grant_type: str | Column = "02",
     published_state: str = "110",
 ) -> DataFrame:
     """Appends granted entitlements as quantity-one lines of a fixed product and

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.functions.frames import current_state as _current_state
+from classpulse.functions.frames import top_row_per_key
 from classpulse.operators import entities as en
 from classpulse.plans.common import warehouse_root
 from classpulse.plans.visitors import lifetime_through
@@ -126,3 +127,15 @@ def product_dim(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS)
         "product_id", F.when(F.col("company") == s.partner_channel, F.lit(s.partner_product)).otherwise(F.col("product_id"))
     )
     return en.product_dim(raw)
+
+
+def channel_dim(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Every present or former code of the distribution channels with the channel's name."""
+    channels = Tables(spark, tables_dir).code_names.where(F.col("kind") == "channel")
+    return en.channel_dim(channels).select(F.col("key").alias("company"), F.col("name").alias("company_name"))
+
+
+def answer_records(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Exercise answers with typed values, each as it was last marked."""
+    landed = Tables(spark, tables_dir).answer_log
+    return en.answer_records(top_row_per_key(landed, ["id"], [F.col("put_date")]))

@@ -101,3 +101,13 @@ def sales_reports(
         for name, df in reports.items()
     }
     return written["sales_daily"].where(F.col("report_day") == d).drop("report_day")
+
+
+def order_lines_with_entitlements(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, product: str = "11120101", channel: str = "110000006",
+) -> DataFrame:
+    """The order fact with items granted without an order as lines of quantity one,
+    under one product and channel and with the grant's own authorisation type."""
+    t = Tables(spark, tables_dir)
+    grants = t.entitlement_changes.where(F.col("put_date") <= s.day_key).withColumnRenamed("ctree_id", "item_id")
+    return sa.add_entitlements(lines_of(t, s), grants, product, channel, F.col("authorization_way"))

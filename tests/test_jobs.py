@@ -210,3 +210,32 @@ def test_action_trend_reads_only_its_actions_and_no_addresses(spark, sf0001):
 def test_export_of_a_range_without_events_is_empty(spark, sf0001, tmp_path):
     none = events.export_event_log(spark, sf0001, start="2020-01-01", end="2020-01-02", out_dir=str(tmp_path))
     assert none.count() == 0
+
+
+def test_channel_names_and_answers_equal_duckdb(spark, sf0001):
+    import duckdb
+
+    from classpulse.plans import entities
+
+    con = duckdb.connect()
+    expected = con.execute(f"""
+        SELECT DISTINCT company, name FROM (
+          SELECT unnest([key, key_new, key_old]) AS company, name FROM '{sf0001}/code_names.parquet' WHERE kind = 'channel'
+        ) WHERE company <> ''""").fetchall()
+    assert _rows(entities.channel_dim(spark, sf0001)) == sorted(expected, key=repr)
+    ids, last = con.execute(f"""
+        SELECT count(*), sum(try_cast(trim(score) AS DOUBLE)) FROM (
+          SELECT id, arg_max(score, put_date) AS score FROM '{sf0001}/answer_log.parquet' GROUP BY id)""").fetchone()
+    got = entities.answer_records(spark, sf0001).selectExpr("count(*)", "sum(score)", "count(DISTINCT id)").first()
+    assert got[0] == got[2] == ids and abs(got[1] - last) < 1e-6
+
+
+def test_entitlements_add_one_line_per_active_grant(spark, sf0001):
+    from classpulse.plans import sales
+
+    s = RunSettings()
+    lines = sales.order_lines(spark, sf0001, s).count()
+    both = sales.order_lines_with_entitlements(spark, sf0001, s)
+    granted = both.where("app_id = '11120101'")
+    assert granted.count() == granted.select("line_id").distinct().count() > 0
+    assert both.count() == lines + granted.count() and granted.where("quantity <> 1").count() == 0
