@@ -37,6 +37,13 @@ def text_day(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
 
 
+def text_ms(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch milliseconds of a UTC date-and-time text; invalid values give NULL."""
+    at = F.try_to_timestamp(text, F.lit(fmt))
+    seconds = F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    return F.unix_date(F.to_date(at)).cast("long") * DAY_MS + seconds.cast("long") * 1000
+
+
 def iso_week(date: Column) -> Column:
     """ISO week-year and week label ``YYYY-Www`` of a date column."""
     thursday = F.date_add(F.date_trunc("week", date).cast("date"), 3)

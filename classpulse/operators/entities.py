@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classpulse.functions.frames import current_state, version_of
+from classpulse.functions.frames import current_state, top_row_per_key, version_of
 
 
 def read_change_log(changes: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -17,23 +17,50 @@ def read_change_log(changes: DataFrame, as_of: str | None = None) -> DataFrame:
     return out.withColumn("version", version_of())
 
 
-def current_users(
+ACCOUNT_KEYS = ["user_id", "product_id", "company"]
+
+
+def account_changes(
     changes: DataFrame, day_key: str, partner_channel: str = "partner_click", partner_product: str = "2105"
 ) -> DataFrame:
-    """Current accounts as of load day ``day_key``.
-
-    A tenant-prefixed id ``schNN_<id>`` becomes its 2nd ``_`` token; the partner
-    channel forces its product; then the newest live row per (user, product,
-    channel).
-    """
+    """Account versions loaded up to ``day_key`` under their final keys: a
+    tenant-prefixed id ``schNN_<id>`` becomes its 2nd ``_`` token, and the partner
+    channel forces its product."""
     uid = F.col("user_id")
-    rows = changes.where(F.col("put_date") <= day_key).withColumn(
+    return changes.where(F.col("put_date") <= day_key).withColumn(
         "user_id", F.when(F.instr(uid, "_") > 0, F.try_element_at(F.split(uid, "_"), F.lit(2))).otherwise(uid)
     ).withColumn(
         "product_id",
         F.when(F.col("company") == partner_channel, F.lit(partner_product)).otherwise(F.col("product_id")),
     )
-    return current_state(rows, ["user_id", "product_id", "company"])
+
+
+def current_users(
+    changes: DataFrame, day_key: str, partner_channel: str = "partner_click", partner_product: str = "2105"
+) -> DataFrame:
+    """Current accounts as of load day ``day_key``: the newest live row per (user, product, channel)."""
+    return current_state(account_changes(changes, day_key, partner_channel, partner_product), ACCOUNT_KEYS)
+
+
+def validity_intervals(
+    changes: DataFrame, keys: Sequence[str], values: Sequence[str], live: Sequence[str] = ("1", "2")
+) -> DataFrame:
+    """Periods during which a key of a change log held the same ``values``.
+
+    Each version holds from its ``row_timestamp`` (``valid_from``) to that of the
+    next (``valid_to``, exclusive; NULL for the last). Versions that are not live
+    end the key until a live one follows; adjoining live versions with equal
+    values are one period. Of versions with the same time the last loaded counts.
+    """
+    keys, values = list(keys), list(values)
+    rows = changes.select(*keys, *values, version_of().alias("valid_from"), "row_status", "put_date")
+    rows = top_row_per_key(rows, [*keys, "valid_from"], [F.col("put_date")])
+    state = F.struct(F.coalesce(F.col("row_status").isin(list(live)), F.lit(False)).alias("live"), *values)
+    by_time = Window.partitionBy(*keys).orderBy("valid_from")
+    rows = rows.withColumn("_state", state).withColumn("_before", F.lag("_state").over(by_time))
+    turns = rows.where(~F.col("_state").eqNullSafe(F.col("_before")))
+    turns = turns.withColumn("valid_to", F.lead("valid_from").over(by_time))
+    return turns.where(F.col("_state.live")).select(*keys, *values, "valid_from", "valid_to")
 
 
 def flatten_regions(regions: DataFrame, live: Sequence[str] = ("1", "2")) -> DataFrame:

@@ -220,24 +220,28 @@ def clean_events_month(
     return _clean(rows, ip_ranges, aliases, settings)
 
 
+def raw_item(obj: Column) -> Column:
+    """Item id named by an event's object, by first match: ``[Id:{X}...`` gives X; a
+    comma gives the 2nd field; a leading ``{`` gives the next 13 characters; else the
+    object itself."""
+    return (
+        F.when(obj.startswith("[Id:{"), F.substring_index(F.substring(obj, 6, 1 << 30), "}", 1))
+        .when(F.instr(obj, ",") > 0, field(obj, 2))
+        .when(obj.startswith("{"), F.substring(obj, 2, 13))
+        .otherwise(obj)
+    )
+
+
 def resolve_items(
     events: DataFrame, aliases: DataFrame, item_changes: DataFrame, obj_col: str = "passive_obj"
 ) -> DataFrame:
     """Adds ``raw_item``, ``item_id`` and the six item attributes.
 
-    ``raw_item`` by first match on the object: ``[Id:{X}...`` gives X; a comma
-    gives the 2nd field; a leading ``{`` gives the next 13 characters; else the
-    object itself. ``item_id`` maps legacy ids (alias kind ``tbid``); the
-    attributes come from the current item, NULL when there is none.
+    ``raw_item`` is the id that the object names (see :func:`raw_item`);
+    ``item_id`` maps legacy ids (alias kind ``tbid``); the attributes come from
+    the current item, NULL when there is none.
     """
-    obj = F.col(obj_col)
-    raw_item = (
-        F.when(obj.startswith("[Id:{"), F.substring_index(F.substring(obj, 6, 1 << 30), "}", 1))
-        .when(F.instr(obj, ",") > 0, field(obj, 2))
-        .when(obj.startswith("{"), F.substring(obj, 2, 13))
-        .otherwise(obj)
-    )
-    out = apply_alias(events.withColumn("raw_item", raw_item), aliases, "tbid", "raw_item", "item_id")
+    out = apply_alias(events.withColumn("raw_item", raw_item(F.col(obj_col))), aliases, "tbid", "raw_item", "item_id")
     items = current_state(item_changes, ["id"]).select(
         F.col("id").alias("_iid"), "stage", "grade", "subject", "volume", "year", "publisher"
     )
@@ -362,7 +366,3 @@ def events_as_maps(events: DataFrame, id_col: str = "id") -> DataFrame:
     for c in events.columns:
         pairs += [F.lit(c), F.coalesce(F.col(c).cast("string"), F.lit(""))]
     return events.select(F.col(id_col), F.create_map(*pairs).alias("fields"))
-
-
-def event_hour(ms: Column) -> Column:
-    return utc_hour_start(ms)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from classpulse.config import READING_FAMILIES
 from classpulse.functions.frames import grouping_sets, subsets
+from classpulse.operators.events import raw_item
 
 # Width of the time buckets inside which events are ordered.
 BUCKET_MS = 60_000
@@ -194,6 +195,21 @@ def item_downloads(resolved_downloads: DataFrame) -> DataFrame:
     )
 
 
+DOWNLOAD_KEYS = ["product_id", "company", "country", "province", "city", "district", "active_user", "item"]
+
+
+def item_user_downloads(downloads: DataFrame) -> DataFrame:
+    """Downloads per (product, channel, area, account, item as named by the event); guests stay in."""
+    rows = downloads.withColumn("item", raw_item(F.col("passive_obj")))
+    return rows.groupBy(*DOWNLOAD_KEYS).agg(F.count("*").alias("downloads"))
+
+
+def item_user_downloads_lifetime(today: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Lifetime downloads: the snapshot of the day before (``None``: there is none) with ``today`` added."""
+    rows = today if previous is None else previous.select(*today.columns).unionByName(today)
+    return rows.groupBy(*DOWNLOAD_KEYS).agg(F.sum("downloads").cast("long").alias("downloads"))
+
+
 def item_usage_by_area(lifetime: DataFrame) -> DataFrame:
     """Lifetime reading by product over every subset of {channel, province}."""
     cols = ["product_id", "company", "province"]

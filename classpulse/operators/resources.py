@@ -30,6 +30,12 @@ def platform_catalog(resources: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def chapter_leaves(paths: Column) -> Column:
+    """Distinct last chapters of ``|``-separated paths of ``,``-separated chapter ids."""
+    filled = F.filter(F.split(paths, r"\|"), lambda path: path != "")
+    return F.array_distinct(F.transform(filled, lambda path: F.element_at(F.split(path, ","), -1)))
+
+
 def library_catalog(resources: DataFrame, files: DataFrame, aliases: DataFrame) -> DataFrame:
     """Current library resources with their current files, one row per (resource,
     chapter leaf). Chapter paths are ``|``-separated, chapter ids ``,``-separated
@@ -39,8 +45,7 @@ def library_catalog(resources: DataFrame, files: DataFrame, aliases: DataFrame)
     )
     f = current_state(files, ["file_md5"]).select(F.col("file_md5").alias("_md5"), "file_size", "file_extension")
     j = r.join(f, F.col("file_md5") == F.col("_md5")).drop("_md5")
-    paths = j.withColumn("_path", F.explode(F.split(F.col("tid1_path"), r"\|"))).where(F.col("_path") != "")
-    leaves = paths.withColumn("leaf", F.element_at(F.split(F.col("_path"), ","), -1)).drop("_path", "tid1_path").dropDuplicates(["rid", "leaf"])
+    leaves = j.withColumn("leaf", F.explode(chapter_leaves(F.col("tid1_path")))).drop("tid1_path")
     chapters = alias_map(aliases, "chapter").select(F.col("raw").alias("_leaf"), F.col("canonical").alias("_item"))
     out = leaves.join(chapters, F.col("leaf") == F.col("_leaf"), "left")
     return out.select(
@@ -49,6 +54,37 @@ def library_catalog(resources: DataFrame, files: DataFrame, aliases: DataFrame)
     )
 
 
+def library_asset_catalog(resources: DataFrame, files: DataFrame, links: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every current library file, a resource's own or attached, with its pushes and chapter items.
+
+    ``links`` holds attachments, pushes to the platform and chapter nodes. One
+    row per (resource, attachment, push, chapter leaf); the attachment is NULL
+    for a resource's own file, the push NULL where there is none. Empty ids
+    match nothing, and a resource without a chapter has no row.
+    """
+    current = current_state(links, ["kind", "id"])
+
+    def linked(kind: str) -> DataFrame:
+        return current.where(F.col("kind") == kind)
+
+    r = current_state(resources, ["rid"]).select("rid", "file_md5", "tid1_path", "create_time")
+    own = r.withColumn("attach_id", F.lit(None).cast("string"))
+    attached = linked("attachment").where(_filled("rid")).select("rid", F.col("id").alias("attach_id"), "file_md5")
+    attached = r.drop("file_md5").join(attached, "rid")
+    push = linked("push").where(_filled("rid")).select("rid", "attach_id", F.col("id").alias("pid"))
+    own = own.join(push.drop("attach_id"), "rid", "left")
+    attached = attached.join(push.where(_filled("attach_id")), ["rid", "attach_id"], "left")
+    f = current_state(files, ["file_md5"]).where(_filled("file_md5")).select("file_md5", "file_size", "file_extension")
+    rows = own.unionByName(attached).join(f, "file_md5").withColumn("leaf", F.explode(chapter_leaves(F.col("tid1_path"))))
+    chapters = alias_map(aliases, "chapter").where(_filled("raw"))
+    nodes = linked("node").where(_filled("id")).join(chapters, F.col("chapter_id") == F.col("raw"))
+    nodes = nodes.select(F.col("id").alias("leaf"), F.col("canonical").alias("item_id"))
+    return rows.join(nodes, "leaf", "left").select(
+        "rid", "attach_id", "pid", "leaf", F.coalesce("item_id", F.lit("")).alias("item_id"), "file_md5", "file_size",
+        "file_extension", "create_time",
+    )
+
+
 USAGE_KEYS = ["product_id", "company", "province", "city", "active_user", "id", "event_date"]
 
 

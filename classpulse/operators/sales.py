@@ -7,11 +7,13 @@ with grouping sets, and ``gid`` tells a subtotal from a real NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classpulse.functions.frames import current_state, grouping_sets, top_row_per_key, version_of
-from classpulse.functions.timeutil import text_day
+from classpulse.functions.timeutil import DAY_MS, HOUR_MS, text_day, text_ms
 
 
 def _measures():
@@ -44,6 +46,72 @@ def order_lines(headers: DataFrame, lines: DataFrame, day_key: str, grant_type:
     )
 
 
+def current_orders(headers: DataFrame, day_key: str, states: Sequence[str]) -> DataFrame:
+    """Current live order headers as of load day ``day_key`` that are in one of ``states``."""
+    return current_state(headers, ["app_id", "app_order_id"], as_of=day_key).where(F.col("s_state").isin(list(states)))
+
+
+def revenue_by_month(orders: DataFrame, refunded_state: str = "130") -> DataFrame:
+    """Money paid, refunded and left per application, channel and month of payment.
+
+    ``orders`` has one row per order. Prices are text with two decimal places;
+    anything else counts 0. An invalid payment time gives the month NULL.
+    """
+    text = F.col("pay_price")
+    price = F.when(text.rlike(r"^-?\d+\.\d{2}$"), text.try_cast("decimal(18,2)"))
+    money = F.coalesce(price, F.lit(0).cast("decimal(18,2)"))
+    refund = F.when(F.col("s_state") == refunded_state, money).otherwise(F.lit(0).cast("decimal(18,2)"))
+    rows = orders.select(
+        "app_id", F.col("sale_channel_id").alias("channel"),
+        F.date_format(text_day(F.col("pay_time")), "yyyy-MM").alias("pay_month"), money.alias("_paid"), refund.alias("_back"),
+    )
+    return rows.groupBy("app_id", "channel", "pay_month").agg(
+        F.count("*").alias("orders"),
+        F.sum("_paid").cast("decimal(18,2)").alias("paid"),
+        F.sum("_back").cast("decimal(18,2)").alias("refunded"),
+        (F.sum("_paid") - F.sum("_back")).cast("decimal(18,2)").alias("net"),
+    )
+
+
+def purchase_journey(orders: DataFrame, lines: DataFrame, events: DataFrame, opened: DataFrame, days: int = 7) -> DataFrame:
+    """What each order's buyer did in the ``days`` before paying.
+
+    ``orders`` has one row per order with a buyer; ``events`` are clean events,
+    ``opened`` (active_user, item_id, start_time) the openings of items. Hours
+    that lie in an order's window as a whole are joined as one row per session;
+    single events are joined only for the hours in which the window starts and
+    ends, so a buyer with very many events and orders stays affordable.
+    """
+    keys = ["app_id", "app_order_id"]
+    windows = orders.select(*keys, F.col("user_id").alias("active_user"), text_ms(F.col("pay_time")).alias("_to"))
+    windows = windows.where("_to IS NOT NULL AND active_user <> ''").withColumn("_from", F.col("_to") - days * DAY_MS)
+    seen = events.select("active_user", "group_id", "start_time", F.floor(F.col("start_time") / HOUR_MS).alias("_hour"))
+    hours = seen.groupBy("active_user", "group_id", "_hour").agg(F.count("*").alias("n"), F.max("start_time").alias("last"))
+    hours = hours.withColumn("_day", F.floor(F.col("_hour") / 24))
+    whole = (F.col("_hour") * HOUR_MS >= F.col("_from")) & ((F.col("_hour") + 1) * HOUR_MS <= F.col("_to"))
+    day_of = F.explode(F.sequence(F.floor(F.col("_from") / DAY_MS), F.floor(F.col("_to") / DAY_MS)))
+    by_hour = windows.withColumn("_day", day_of).join(hours, ["active_user", "_day"]).where(whole)
+    edges = F.explode(F.array_distinct(F.array(*[F.floor(F.col(c) / HOUR_MS) for c in ("_from", "_to")])))
+    inside = (F.col("start_time") >= F.col("_from")) & (F.col("start_time") < F.col("_to"))
+    single = windows.withColumn("_hour", edges).join(seen, ["active_user", "_hour"]).where(inside & ~whole)
+    parts = by_hour.select(*keys, "group_id", "n", "last").unionByName(
+        single.select(*keys, "group_id", F.lit(1).cast("long").alias("n"), F.col("start_time").alias("last"))
+    )
+    activity = parts.groupBy(*keys).agg(
+        F.sum("n").alias("events"), F.count_distinct("group_id").alias("sessions"), F.max("last").alias("last_time")
+    )
+    bought = windows.join(lines.select(*keys, "item_id").distinct(), keys)
+    b, o = bought.alias("b"), opened.alias("o")
+    same = (F.col("b.active_user") == F.col("o.active_user")) & (F.col("b.item_id") == F.col("o.item_id"))
+    in_window = (F.col("o.start_time") >= F.col("b._from")) & (F.col("o.start_time") < F.col("b._to"))
+    bought = b.join(o, same & in_window, "left_semi").select(*keys).distinct().withColumn("_opened", F.lit(True))
+    out = windows.join(activity, keys, "left").join(bought, keys, "left")
+    return out.select(
+        *keys, F.col("active_user").alias("user_id"), F.coalesce("events", F.lit(0)).alias("events"),
+        F.coalesce("sessions", F.lit(0)).alias("sessions"), "last_time", F.coalesce("_opened", F.lit(False)).alias("opened_item"),
+    )
+
+
 def add_entitlements(
     lines: DataFrame, grants: DataFrame, product: str, channel: str, grant_type: str | Column = "02",
     published_state: str = "110",

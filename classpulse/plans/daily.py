@@ -11,11 +11,13 @@ failure, gives the same warehouse.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
-from classpulse.plans import audience, events, items, resources, sales, visitors, web
+from classpulse.plans import audience, conversion, events, items, resources, sales, visitors, web
 from classpulse.plans.common import on_day, warehouse_root
 from classpulse.sources.sinks import path_exists
 
@@ -52,6 +54,10 @@ def run_day(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out
     audience.audience_reports_daily(spark, tables_dir, s, out_dir=root, daily_history=daily_all, lifetime=lifetime).count()
     sales.sales_reports(spark, tables_dir, s, out_dir=root, lifetime=lifetime).count()
     resources.content_inventory_reports(spark, tables_dir, s, out_dir=root).count()
+    resources.resource_use_daily(
+        spark, tables_dir, _previous(spark, root, "resource_usage_lifetime", s.day), s, out_dir=root, clean_day=clean_day
+    )
+    conversion.registration_reports(spark, tables_dir, s, out_dir=root, lifetime=lifetime)
     names = [
         "clean_events", "device_sessions", "visitor_daily", "visitor_lifetime", "new_visitors", "account_sessions",
         "item_sessions", "item_daily", "item_user_daily", "item_user_lifetime", "new_item_users", "item_downloads",
@@ -59,6 +65,7 @@ def run_day(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out
         "audience_daily", "audience_total", "audience_since", "audience_new", "active_accounts",
         "order_lines", "sales_fact", "sales_daily", "sales_by_item", "buyer_counts", "sales_by_area", "sales_cube",
         "platform_catalog", "library_catalog", "platform_inventory", "library_inventory", "inventory_summary",
+        "resource_usage_daily", "resource_usage_lifetime", "new_registrations", "registered_total", "purchase_conversion",
     ]
     return {n: f"{root}/{n}" for n in names if path_exists(spark, f"{root}/{n}")}
 
@@ -75,4 +82,34 @@ def replay(spark: SparkSession, tables_dir: str, first: str, last: str, s: RunSe
     return out
 
 
-__all__ = ["run_day", "replay"]
+#: Tables that the day's report lists, by the column or folder that holds their day.
+REPORTED = {
+    "event_date": ["clean_events", "device_sessions", "visitor_daily", "new_visitors", "item_daily", "resource_usage_daily"],
+    "snapshot_day": ["visitor_lifetime", "item_user_lifetime", "resource_usage_lifetime", "sales_fact"],
+    "report_day": [
+        "audience_daily", "audience_total", "active_accounts", "new_registrations", "registered_total",
+        "purchase_conversion", "sales_daily",
+    ],
+}
+
+
+def warehouse_day_run(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+    """Run the whole warehouse for the run day and report how many rows each main table holds for it.
+
+    The run has a warehouse of its own, so that it starts without stored tables
+    and builds the history that the day needs; a rerun replaces the day.
+    """
+    root = out_dir or f"{warehouse_root(spark, tables_dir)}/day_run"
+    run_day(spark, tables_dir, s, root)
+    counts = [
+        # A day without rows leaves an empty folder, whose schema cannot be inferred.
+        spark.read.schema("_any int").parquet(f"{root}/{name}/{by}={s.day}")
+        .agg(F.count("*").alias("rows"))
+        .select(F.lit("clean_events_daily" if name == "clean_events" else name).alias("table_name"), "rows")
+        for by, names in REPORTED.items()
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+__all__ = ["run_day", "replay", "warehouse_day_run"]

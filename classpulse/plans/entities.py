@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classpulse.config import DEFAULTS, RunSettings
+from classpulse.config import DEFAULTS, RunSettings, day_ms
 from classpulse.functions.frames import current_state as _current_state
 from classpulse.functions.frames import top_row_per_key
 from classpulse.operators import entities as en
 from classpulse.plans.common import warehouse_root
 from classpulse.plans.visitors import lifetime_through
+from classpulse.sources import landing
 from classpulse.sources.sinks import publish_snapshot
-from classpulse.sources.tables import Tables
+from classpulse.sources.tables import CDC_COLUMNS, CHANGE_LOG_COLUMNS, Tables
 
 USER_COLUMNS = ["user_id", "product_id", "company", "org_id", "first_access_time", "country", "province", "city", "row_timestamp"]
 
@@ -106,10 +107,6 @@ def conform_user_sources(spark: SparkSession, tables_dir: str, s: RunSettings =
 def source_snapshot_landing(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
     """Land today's full copy of the item table (its current state) as a versioned
     change log, then read the landed log back with its declared schema."""
-    from classpulse.sources import landing
-    from classpulse.sources.tables import CHANGE_LOG_COLUMNS
-    from classpulse.config import day_ms
-
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     cols = CHANGE_LOG_COLUMNS["item_changes"]
@@ -120,6 +117,42 @@ def source_snapshot_landing(spark: SparkSession, tables_dir: str, s: RunSettings
     return landing.read_change_log(spark, path, cols, s.day_key)
 
 
+#: Day on which the full copy of the business tables is taken.
+HISTORY_VERSION_DAY = "2026-10-01"
+
+
+def account_history(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Organisation and area of every account over time, to join facts as of any moment."""
+    changes = Tables(spark, tables_dir).user_changes
+    changes = en.account_changes(changes, s.day_key, s.partner_channel, s.partner_product)
+    return en.validity_intervals(changes, en.ACCOUNT_KEYS, ["org_id", "country", "province", "city"], s.live_statuses)
+
+
+def order_history_landing(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Land orders, order lines and resources in full as the bootstrap load of their change logs.
+
+    Orders and lines are stored by month and resources by the last digit of their
+    id; rows without either have a shard of their own. A rerun replaces the load.
+    Returns the three landed logs read back.
+    """
+    t = Tables(spark, tables_dir)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    sources = {
+        "header": (t.order_changes, landing.month_shard(F.col("pay_time"))),
+        "line": (t.order_line_changes, landing.month_shard(F.col("start_time"))),
+        "resource": (t.resource_changes, landing.digit_shard(F.col("id"))),
+    }
+    landed = []
+    for name, (log, shard) in sources.items():
+        table = log.drop(*CDC_COLUMNS)
+        rows = landing.snapshot_to_change_log(table, day_ms(HISTORY_VERSION_DAY)).withColumn("shard", shard)
+        stored = landing.land_full_load(rows, f"{root}/landed_{name}s")
+        landed.append(stored.select(F.lit(name).alias("source"), "shard", "id", *CDC_COLUMNS))
+    return landed[0].unionByName(landed[1]).unionByName(landed[2])
+
+
 def product_dim(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Product codes seen in the event log, with their parent code."""
     raw = Tables(spark, tables_dir).action_log.select("product_id", "company")

@@ -104,6 +104,32 @@ def item_downloads(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAUL
     return it.item_downloads(resolved_events(t, s.day, s.day, list(s.download_actions), s))
 
 
+def item_user_downloads(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Lifetime downloads per user, item and area through the run day, built from the whole history."""
+    return merge_item_user_downloads(spark, tables_dir, None, s)
+
+
+def merge_item_user_downloads(
+    spark: SparkSession, tables_dir: str, previous_snapshot: str | None, s: RunSettings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Write the per-user downloads of the run day D and the lifetime snapshot of D; returns the snapshot.
+
+    ``previous_snapshot`` is the snapshot folder of D-1; ``None`` says that there
+    is none, and the days before D are then counted from the event log.
+    """
+    t = Tables(spark, tables_dir)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    today = it.item_user_downloads(clean(t, s.day, s.day, s, s.download_actions))
+    dated = today.withColumn("event_date", F.lit(s.run_date))
+    today = on_day(publish_day(dated, f"{root}/item_user_downloads_daily", "event_date", s.day), s.day).drop("event_date")
+    if previous_snapshot is None:
+        before = (s.run_date - dt.timedelta(days=1)).isoformat()
+        previous = it.item_user_downloads(clean(t, s.history_start, before, s, s.download_actions)) if before >= s.history_start else None
+    else:
+        previous = spark.read.schema(today.schema).parquet(previous_snapshot)
+    return publish_snapshot(it.item_user_downloads_lifetime(today, previous), f"{root}/item_user_downloads", s.day)
+
+
 def _lifetime_with_items(t: Tables, s: RunSettings) -> DataFrame:
     return lifetime_through(t, s.day, s).join(items_current(t), "item_id", "left")
 

@@ -1003,8 +1003,131 @@ SOURCE_SNAPSHOT_LANDING = """
 SELECT id, name, stage, grade, subject, volume, year, isbn, publisher, s_state,
   CAST(epoch_ms(TIMESTAMP '2026-10-15 00:00:00') AS VARCHAR) AS row_timestamp, '1' AS row_status, '20261015' AS put_date
 FROM (""" + _CURRENT.format(key="id", table="item_changes", where="") + ")"
+ACCOUNT_HISTORY = """
+WITH u AS (
+  SELECT * REPLACE (
+    CASE WHEN position('_' IN user_id) > 0 THEN string_split(user_id, '_')[2] ELSE user_id END AS user_id,
+    CASE WHEN company = 'partner_click' THEN '2105' ELSE product_id END AS product_id),
+    CAST(row_timestamp AS BIGINT) AS version
+  FROM user_changes WHERE put_date <= '20261015'
+),
+v AS (SELECT DISTINCT ON (user_id, product_id, company, version) * FROM u ORDER BY put_date DESC, org_id, province, city),
+n AS (
+  SELECT *, lead(version) OVER k AS until, lag(row_status IN ('1', '2')) OVER k AS was_live,
+    lag((org_id, country, province, city)) OVER k AS was, (org_id, country, province, city) AS now
+  FROM v WINDOW k AS (PARTITION BY user_id, product_id, company ORDER BY version)
+),
+i AS (
+  SELECT *, sum(CASE WHEN was_live AND was IS NOT DISTINCT FROM now THEN 0 ELSE 1 END)
+    OVER (PARTITION BY user_id, product_id, company ORDER BY version) AS island
+  FROM n WHERE row_status IN ('1', '2')
+)
+SELECT user_id, product_id, company, org_id, country, province, city, min(version) AS valid_from,
+  CASE WHEN bool_or(until IS NULL) THEN NULL ELSE max(until) END AS valid_to
+FROM i GROUP BY user_id, product_id, company, org_id, country, province, city, island"""
+
+AUDIENCE_HISTORY_BACKFILL = "WITH " + clean_cte("2026-09-01", "2026-10-31") + _SESSIONS_SAFE + _DAILY + """,
+d AS (SELECT CAST(unnest(generate_series(DATE '2026-09-01', DATE '2026-10-31', INTERVAL 1 DAY)) AS DATE) AS count_date)
+SELECT product_id, company, count_date, count(DISTINCT device_id) AS visitors, sum(action_count)::BIGINT AS events,
+  sum(session_count)::BIGINT AS sessions
+FROM vd JOIN d ON event_date <= count_date GROUP BY ALL"""
+
+ITEM_USER_DOWNLOADS = "WITH " + clean_cte("2026-09-01", "2026-10-15") + """
+SELECT product_id, company, country, province, city, district, active_user, """ + _RAW_ITEM + """ AS item, count(*) AS downloads
+FROM ce WHERE action_title IN ('dl5001', 'dl5002') GROUP BY ALL"""
+
+LIBRARY_ASSET_CATALOG = """
+WITH r AS (""" + _CURRENT.format(key="rid", table="library_resources", where="") + """),
+f AS (""" + _CURRENT.format(key="file_md5", table="library_files", where="") + """),
+k AS (""" + _CURRENT.format(key="kind, id", table="library_links", where="") + """),
+p AS (SELECT id, rid, attach_id FROM k WHERE kind = 'push'),
+a AS (
+  SELECT r.rid, NULL AS attach_id, p.id AS pid, r.file_md5 FROM r LEFT JOIN p ON p.rid = r.rid AND p.rid <> ''
+  UNION ALL
+  SELECT r.rid, k.id, p.id, k.file_md5 FROM r JOIN k ON k.kind = 'attachment' AND k.rid = r.rid AND k.rid <> ''
+  LEFT JOIN p ON p.rid = r.rid AND p.attach_id = k.id AND p.attach_id <> ''
+),
+l AS (
+  SELECT DISTINCT rid, create_time, string_split(path, ',')[-1] AS leaf
+  FROM (SELECT rid, create_time, unnest(string_split(tid1_path, '|')) AS path FROM r) WHERE path <> ''
+)
+SELECT a.rid, a.attach_id, a.pid, l.leaf, coalesce(c.canonical, '') AS item_id, f.file_md5, f.file_size, f.file_extension, l.create_time
+FROM a JOIN f ON f.file_md5 = a.file_md5 AND f.file_md5 <> '' JOIN l ON l.rid = a.rid
+LEFT JOIN k n ON n.kind = 'node' AND n.id = l.leaf AND n.id <> ''
+LEFT JOIN code_aliases c ON c.kind = 'chapter' AND c.raw = n.chapter_id AND c.raw <> ''"""
+
+_MONTH = "CASE WHEN regexp_full_match({0}[1:7], '[0-9]{{4}}-(0[1-9]|1[0-2])') THEN {0}[1:7] ELSE 'none' END"
+
+ORDER_HISTORY_LANDING = f"""
+SELECT source, shard, id, '1790812800000' AS row_timestamp, '1' AS row_status, '20260000' AS put_date FROM (
+  SELECT 'header' AS source, {_MONTH.format("pay_time")} AS shard, id FROM order_changes
+  UNION ALL SELECT 'line', {_MONTH.format("start_time")}, id FROM order_line_changes
+  UNION ALL SELECT 'resource', CASE WHEN regexp_matches(id, '[0-9]$') THEN id[-1] ELSE 'none' END, id FROM resource_changes)"""
+
+ORGANIZATION_USAGE = "WITH " + clean_cte("2026-09-16", "2026-10-15") + _SESSIONS_SAFE + _DAILY + _ITEM_SESSIONS_BODY + _USER_DAILY + """,
+account AS (SELECT user_id, product_id, company, org_id FROM (""" + CURRENT_USERS + """)),
+org AS (SELECT id, name, province, city FROM (""" + ORGANIZATION_DIM + """)),
+seen AS (SELECT DISTINCT active_user, product_id, company FROM vd),
+reading AS (SELECT active_user, product_id, company, sum(dwell_ms) AS dwell_ms, sum(opens) AS opens FROM iud GROUP BY ALL)
+SELECT org.id AS org_id, org.name, org.province, org.city, count(DISTINCT user_id) AS registered,
+  count(DISTINCT seen.active_user) AS active,
+  CAST(round(CAST(100 * count(DISTINCT seen.active_user) AS DECIMAL(18, 6)) / count(DISTINCT user_id) + 1e-9, 2) AS DECIMAL(5, 2)) AS active_pct,
+  coalesce(sum(dwell_ms), 0)::BIGINT AS dwell_ms, coalesce(sum(opens), 0)::BIGINT AS opens
+FROM org JOIN account a ON a.org_id = org.id
+LEFT JOIN seen ON seen.active_user = a.user_id AND seen.product_id = a.product_id AND seen.company = a.company
+LEFT JOIN reading r ON r.active_user = a.user_id AND r.product_id = a.product_id AND r.company = a.company
+GROUP BY ALL"""
+
+_LIVE_ORDERS = _CURRENT.format(key="app_id, app_order_id", table="order_changes", where="WHERE put_date <= '20261015'")
+
+PURCHASE_JOURNEY = "WITH " + clean_cte("2026-09-01", "2026-10-15") + """,
+o AS (
+  SELECT app_id, app_order_id, user_id, epoch_ms(try_strptime(pay_time, '%Y-%m-%d %H:%M:%S')) AS paid
+  FROM (""" + _LIVE_ORDERS + """) WHERE s_state = '110' AND user_id <> '' AND try_strptime(pay_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+ol AS (SELECT app_id, app_order_id, item_id FROM (""" + ORDER_LINES + """)),
+e AS (
+  SELECT active_user, start_time, group_id, action_title, coalesce(t.canonical, raw_item) AS item_id
+  FROM (SELECT *, """ + _RAW_ITEM + """ AS raw_item FROM ce) LEFT JOIN code_aliases t ON t.kind = 'tbid' AND t.raw = raw_item
+)
+SELECT o.app_id, o.app_order_id, o.user_id, count(e.start_time) AS events, count(DISTINCT e.group_id) AS sessions,
+  max(e.start_time) AS last_time,
+  coalesce(bool_or(e.action_title IN ('bo1001', 'lv2001', 'rv3001') AND EXISTS (
+    SELECT 1 FROM ol WHERE ol.app_id = o.app_id AND ol.app_order_id = o.app_order_id AND ol.item_id = e.item_id)), false) AS opened_item
+FROM o LEFT JOIN e ON e.active_user = o.user_id AND e.start_time >= o.paid - 604800000 AND e.start_time < o.paid
+GROUP BY ALL"""
+
+REVENUE_BY_MONTH = """
+SELECT app_id, sale_channel_id AS channel, strftime(try_strptime(pay_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS pay_month,
+  count(*) AS orders, sum(price)::DECIMAL(18, 2) AS paid, coalesce(sum(price) FILTER (WHERE s_state = '130'), 0)::DECIMAL(18, 2) AS refunded,
+  coalesce(sum(price) FILTER (WHERE s_state = '110'), 0)::DECIMAL(18, 2) AS net
+FROM (SELECT *, coalesce(TRY_CAST(pay_price AS DECIMAL(18, 2)), 0) AS price FROM (""" + _LIVE_ORDERS + """))
+WHERE s_state IN ('110', '130') GROUP BY ALL"""
+
+VISITOR_RETENTION = "WITH " + clean_cte("2026-09-01", "2026-10-31") + _SESSIONS_SAFE + _DAILY + """,
+w AS (SELECT DISTINCT product_id, device_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM vd),
+c AS (SELECT product_id, device_id, min(week) AS cohort_week FROM w GROUP BY ALL),
+g AS (
+  SELECT product_id, cohort_week, count(*) AS cohort_devices,
+    CAST(unnest(generate_series(0, date_diff('day', cohort_week, DATE '2026-10-26') // 7)) AS INTEGER) AS week_no
+  FROM c GROUP BY product_id, cohort_week
+),
+a AS (SELECT product_id, cohort_week, date_diff('day', cohort_week, week) // 7 AS week_no, count(*) AS n FROM w JOIN c USING (product_id, device_id) GROUP BY ALL)
+SELECT product_id, cohort_week, week_no, cohort_devices, coalesce(n, 0) AS active_devices,
+  CAST(round(CAST(100 * coalesce(n, 0) AS DECIMAL(18, 6)) / cohort_devices + 1e-9, 2) AS DECIMAL(5, 2)) AS pct
+FROM g LEFT JOIN a USING (product_id, cohort_week, week_no)"""
+
 
 ORACLES = {
+    "account_history": ACCOUNT_HISTORY,
+    "audience_history_backfill": AUDIENCE_HISTORY_BACKFILL,
+    "item_user_downloads": ITEM_USER_DOWNLOADS,
+    "library_asset_catalog": LIBRARY_ASSET_CATALOG,
+    "order_history_landing": ORDER_HISTORY_LANDING,
+    "organization_usage": ORGANIZATION_USAGE,
+    "purchase_journey": PURCHASE_JOURNEY,
+    "revenue_by_month": REVENUE_BY_MONTH,
+    "visitor_retention": VISITOR_RETENTION,
     "clean_events_daily": CLEAN_EVENTS_DAILY,
     "device_sessions": DEVICE_SESSIONS,
     "launch_metrics": LAUNCH_METRICS,

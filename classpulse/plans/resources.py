@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import resources as rs
-from classpulse.plans.common import clean, warehouse_root
-from classpulse.sources.sinks import publish_snapshot, write_snapshot
+from classpulse.plans.common import clean, on_day, warehouse_root
+from classpulse.sources.sinks import publish_day, publish_snapshot, write_snapshot
 from classpulse.sources.tables import Tables
 
 
@@ -30,11 +32,24 @@ def library_catalog(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
     return library_of(Tables(spark, tables_dir))
 
 
+def library_asset_catalog(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Current library files, attachments included, with their pushes and items; written as the snapshot of the run day."""
+    t = Tables(spark, tables_dir)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    catalog = rs.library_asset_catalog(t.library_resources, t.library_files, t.library_links, t.code_aliases)
+    return publish_snapshot(catalog, f"{root}/library_asset_catalog", s.day)
+
+
 def usage_between(t: Tables, first: str, last: str, s: RunSettings) -> DataFrame:
-    ev = clean(t, first, last, s).where(
-        F.col("action_title").isin(list(s.resource_actions)) & (F.col("country") == s.home_country)
-    )
-    return rs.resource_usage_daily(ev, platform_of(t))
+    return usage_of(clean(t, first, last, s, s.resource_actions), t, s)
+
+
+def usage_of(clean_rows: DataFrame, t: Tables, s: RunSettings) -> DataFrame:
+    """Daily use of platform resources in clean events."""
+    rows = clean_rows.where(F.col("action_title").isin(list(s.resource_actions)) & (F.col("country") == s.home_country))
+    return rs.resource_usage_daily(rows, platform_of(t))
 
 
 def resource_usage_daily(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -58,6 +73,28 @@ def resource_usage_lifetime(
     return publish_snapshot(lifetime, f"{root}/resource_usage_lifetime", s.day).drop("last_day")
 
 
+def resource_use_daily(
+    spark: SparkSession, tables_dir: str, previous_snapshot: str | None, s: RunSettings = DEFAULTS, out_dir: str | None = None,
+    clean_day: DataFrame | None = None,
+) -> DataFrame:
+    """Daily resource job: writes the use of D as its ``event_date`` partition and the lifetime
+    snapshot of D; returns the use of D. ``previous_snapshot`` is the snapshot folder of D-1,
+    ``None`` if there is none; ``clean_day`` is the stored clean fact of D."""
+    t = Tables(spark, tables_dir)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    today = usage_between(t, s.day, s.day, s) if clean_day is None else usage_of(clean_day, t, s)
+    today = on_day(publish_day(today, f"{root}/resource_usage_daily", "event_date", s.day), s.day)
+    before = (s.run_date - dt.timedelta(days=1)).isoformat()
+    if previous_snapshot is not None:
+        lifetime = rs.resource_usage_lifetime(today, spark.read.parquet(previous_snapshot))
+    elif before >= s.history_start:
+        lifetime = rs.resource_usage_lifetime(usage_between(t, s.history_start, before, s).unionByName(today))
+    else:
+        lifetime = rs.resource_usage_lifetime(today)
+    write_snapshot(lifetime, f"{root}/resource_usage_lifetime", s.day)
+    return today
+
+
 def platform_inventory(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Platform files and bytes by item, attributes, type and origin."""
     t = Tables(spark, tables_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import sales as sa
-from classpulse.plans.common import warehouse_root
+from classpulse.operators.events import resolve_items
+from classpulse.plans.common import clean, warehouse_root
 from classpulse.plans.entities import dominant_area_of, user_area_of
 from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
@@ -75,6 +76,21 @@ def tracking_coverage(spark: SparkSession, tables_dir: str, s: RunSettings = DEF
     return sa.tracking_coverage(lines_of(t, s), user_area_of(t, s))
 
 
+def revenue_by_month(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Money paid and refunded per application, channel and month of payment."""
+    return sa.revenue_by_month(sa.current_orders(Tables(spark, tables_dir).order_changes, s.day_key, ["110", "130"]))
+
+
+def purchase_journey(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """What the buyer of each paid order did in the seven days before paying."""
+    t = Tables(spark, tables_dir)
+    orders = sa.current_orders(t.order_changes, s.day_key, ["110"])
+    events = clean(t, s.history_start, s.day, s, geography=False)
+    openings = [family[0] for family in s.reading_families]
+    opened = resolve_items(clean(t, s.history_start, s.day, s, openings, geography=False), t.code_aliases, t.item_changes)
+    return sa.purchase_journey(orders, lines_of(t, s), events, opened.select("active_user", "item_id", "start_time"))
+
+
 def sales_reports(
     spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None,
     lifetime: DataFrame | None = None,

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from classpulse.session import materialize
+
 
 def write_partitions(
     df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet", mode: str = "replace"
@@ -71,6 +73,20 @@ def publish_day(df: DataFrame, path: str, by: str, day: str, within: Sequence[st
     return read_back(df.sparkSession, path, df)
 
 
+def publish_period(df: DataFrame, path: str, by: str, days: Sequence) -> DataFrame:
+    """Replace the partitions ``by`` = each of ``days`` under ``path`` and return the whole table read back.
+
+    Days of the period for which ``df`` has no row lose what an earlier run
+    stored for them; days outside of it stay as they are.
+    """
+    df = materialize(df)
+    write_partitions(df, path, [by])
+    filled = {row[0] for row in df.select(by).distinct().collect()}  # at most one row per day
+    for day in set(days) - filled:
+        publish_day(df.limit(0), path, by, day)
+    return read_back(df.sparkSession, path, df)
+
+
 def publish_snapshot(df: DataFrame, root: str, day: str) -> DataFrame:
     """Write ``df`` as the snapshot of ``day`` and return it read back."""
     return read_back(df.sparkSession, write_snapshot(df, root, day), df)

@@ -67,6 +67,9 @@ CHANGE_LOG_COLUMNS = {
         "rid", "file_md5", "r_name", "r_ext", "cid3", "tid1_path", "create_time",
         "publish_time", "r_status",
     ],
+    "library_links": [
+        "id", "kind", "rid", "attach_id", "file_md5", "createtime", "tname", "parent_id", "chapter_id",
+    ],
     "library_files": ["file_md5", "file_size", "file_extension", "file_name"],
 }
 

@@ -7,10 +7,19 @@ import os
 import duckdb
 import pytest
 
-from classpulse.plans import audience, conversion, entities, events, items, resources, sales, visitors, web
+from classpulse.plans import audience, conversion, entities, events, items, people, resources, sales, visitors, web
 from classpulse.plans.oracle_sql import ORACLES
 
 JOBS = {
+    "account_history": entities.account_history,
+    "audience_history_backfill": people.audience_history_backfill,
+    "item_user_downloads": items.item_user_downloads,
+    "library_asset_catalog": resources.library_asset_catalog,
+    "order_history_landing": entities.order_history_landing,
+    "organization_usage": people.organization_usage,
+    "purchase_journey": sales.purchase_journey,
+    "revenue_by_month": sales.revenue_by_month,
+    "visitor_retention": people.visitor_retention,
     "clean_events_daily": events.clean_events_daily,
     "device_sessions": visitors.device_sessions,
     "launch_metrics": visitors.launch_metrics,
