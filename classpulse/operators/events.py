@@ -293,7 +293,7 @@ def profile_clients(events: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def sample_by_hour(
     events: DataFrame, target: int | None = None, seed: int = 42, per_million: int = 20_000,
-    slack_sd: float = 6.0, slack_rows: int = 20,
+    slack_sd: float = 6.0, slack_rows: int = 20, max_broadcast_hours: int = 200_000,
 ) -> DataFrame:
     """Seeded proportional sample stratified by UTC hour of ``start_time``.
 
@@ -331,8 +331,10 @@ def sample_by_hour(
         "_hi", F.least(F.lit(1.0), (F.col("_quota") + slack) / F.col("_n"))
     ).select("hour", "_quota", "_lo", "_hi")
     quotas = materialize(quotas)
+    # Corrupt client clocks can add hours without end, so their number is checked before broadcasting.
+    small = F.broadcast if quotas.count() <= max_broadcast_hours else lambda df: df
     # Pass 2: the candidates below each hour's upper threshold, about the size of the sample.
-    cands = materialize(rows.join(F.broadcast(quotas), "hour").where(F.col("_u") < F.col("_hi")))
+    cands = materialize(rows.join(small(quotas), "hour").where(F.col("_u") < F.col("_hi")))
     sure = F.col("_u") < F.col("_lo")
     counts = quotas.join(
         cands.groupBy("hour").agg(
@@ -342,7 +344,7 @@ def sample_by_hour(
     ).fillna(0, ["_c_sure", "_c_band"])
     ok = (F.col("_c_sure") <= F.col("_quota")) & (F.col("_quota") <= F.col("_c_sure") + F.col("_c_band"))
     plan = counts.select("hour", ok.alias("_ok"), (F.col("_quota") - F.col("_c_sure")).alias("_need"))
-    c = cands.join(F.broadcast(plan), "hour")
+    c = cands.join(small(plan), "hour")
     order = ["_u", "id", "put_date"]
     taken = c.where(F.col("_ok") & sure)
     band_pick = c.where(F.col("_ok") & ~sure).withColumn(
@@ -350,8 +352,8 @@ def sample_by_hour(
     ).where(F.col("_rank") <= F.col("_need"))
     # Hours whose band missed the quota-th hash (vanishingly rare) are ranked in
     # full; with no such hour the join side is empty and the read is skipped.
-    missed = F.broadcast(plan.where(~F.col("_ok")).select("hour"))
-    full_pick = rows.join(missed, "hour", "left_semi").join(F.broadcast(quotas), "hour").withColumn(
+    missed = small(plan.where(~F.col("_ok")).select("hour"))
+    full_pick = rows.join(missed, "hour", "left_semi").join(small(quotas), "hour").withColumn(
         "_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))
     ).where(F.col("_rank") <= F.col("_quota"))
     drop = ["_u", "_quota", "_lo", "_hi", "_ok", "_need", "_rank"]

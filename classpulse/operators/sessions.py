@@ -85,17 +85,15 @@ def launch_metrics(
 
 
 def _session_rollup(
-    events: DataFrame, keys: list[str], max_cols: list[str], s: RunSettings, cluster: list[str]
+    events: DataFrame, keys: list[str], max_cols: list[str], s: RunSettings
 ) -> DataFrame:
     rows = events.where(F.col("start_time").isNotNull())
     extra = [latest("start_time", c).alias(f"_l_{c}") for c in SESSION_GEO]
     extra += [F.max(c).alias(f"_m_{c}") for c in max_cols]
-    # The bucket summaries (at most 97 per session and day) are clustered by the
-    # identity and day, a subset of both the session key and the daily visitor
-    # key, so the session window, the session rollup and a following daily
-    # rollup all run on this one exchange.
-    summaries = _bucketed(rows, keys, s.launch_gap_ms, "start_time", extra).repartition(*cluster)
-    b = _launch_terms(summaries, keys, s.launch_gap_ms)
+    # The window and the rollup share one exchange by session, of at most 97 bucket summaries
+    # per session and day. The session is part of its key, so a device or account with
+    # very many sessions spreads over tasks.
+    b = _launch_terms(_bucketed(rows, keys, s.launch_gap_ms, "start_time", extra), keys, s.launch_gap_ms)
     # Buckets are ordered by time, so the latest bucket holding a value has the latest value.
     return b.groupBy(*keys).agg(
         *[latest("_bucket", f"_l_{c}").alias(c) for c in SESSION_GEO],
@@ -126,8 +124,7 @@ def device_sessions(clean: DataFrame, s: RunSettings = DEFAULTS) -> DataFrame:
     launches and active seconds by the gap rule.
     """
     keys = ["product_id", "company", "device_id", "group_id", "event_date"]
-    cluster = ["product_id", "company", "device_id", "event_date"]
-    out = _session_rollup(session_input(clean, s, "device_id"), keys, ["active_user"], s, cluster)
+    out = _session_rollup(session_input(clean, s, "device_id"), keys, ["active_user"], s)
     return out.select(
         *keys, *SESSION_GEO, "active_user", "first_access_time", "last_access_time",
         "action_count", "launch_count", "launch_used_time",
@@ -137,8 +134,7 @@ def device_sessions(clean: DataFrame, s: RunSettings = DEFAULTS) -> DataFrame:
 def account_sessions(clean: DataFrame, s: RunSettings = DEFAULTS) -> DataFrame:
     """As :func:`device_sessions`, keyed by account; ``device_id`` = max device."""
     keys = ["product_id", "company", "active_user", "group_id", "event_date"]
-    cluster = ["product_id", "company", "active_user", "event_date"]
-    out = _session_rollup(session_input(clean, s, "active_user"), keys, ["device_id"], s, cluster)
+    out = _session_rollup(session_input(clean, s, "active_user"), keys, ["device_id"], s)
     return out.select(
         *keys, "device_id", *SESSION_GEO, "first_access_time", "last_access_time",
         "action_count", "launch_count", "launch_used_time",

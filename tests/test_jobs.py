@@ -2,8 +2,13 @@
 
 import datetime as dt
 
-from classpulse.config import RunSettings
+from pyspark.sql import functions as F
+
+from classpulse.config import RunSettings, day_ms
+from classpulse.operators import conversion as cv
+from classpulse.operators.events import sample_by_hour
 from classpulse.plans import audience, events, items, visitors
+from classpulse.sources.tables import Tables
 
 
 def _rows(df):
@@ -58,11 +63,8 @@ def test_filters_reach_the_scan(spark, sf001):
 
 
 def test_sales_cube_slices_equal_plain_group_by(spark, sf001):
-    from pyspark.sql import functions as F
-
     from classpulse.operators import sales as sa
     from classpulse.plans import sales as sp
-    from classpulse.sources.tables import Tables
 
     fact = sp.fact_of(Tables(spark, sf001), RunSettings()).cache()
     cube = sa.sales_cube(fact).cache()
@@ -108,11 +110,8 @@ def test_sample_counts_per_hour_equal_quotas(spark, sf001):
 
 
 def test_item_usage_cube_slices_equal_plain_group_by(spark, sf001):
-    from pyspark.sql import functions as F
-
     from classpulse.operators import items as it
     from classpulse.plans import items as ip
-    from classpulse.sources.tables import Tables
 
     rows = ip._lifetime_with_items(Tables(spark, sf001), RunSettings()).cache()
     cube = it.item_usage_cube(rows).cache()
@@ -129,7 +128,6 @@ def test_item_usage_cube_slices_equal_plain_group_by(spark, sf001):
 def test_engagement_distribution_bands(spark):
     import datetime as d
 
-    from pyspark.sql import functions as F
 
     from classpulse.operators import audience as au
 
@@ -151,11 +149,9 @@ def test_engagement_distribution_bands(spark):
 def test_approx_devices_within_error(spark):
     import os
 
-    from pyspark.sql import functions as F
 
     from classpulse.plans import audience as ap
     from classpulse.plans import common
-    from classpulse.sources.tables import Tables
 
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     s = RunSettings()
@@ -239,3 +235,39 @@ def test_entitlements_add_one_line_per_active_grant(spark, sf0001):
     granted = both.where("app_id = '11120101'")
     assert granted.count() == granted.select("line_id").distinct().count() > 0
     assert both.count() == lines + granted.count() and granted.where("quantity <> 1").count() == 0
+
+
+def test_signup_conversion_by_hand(spark):
+    noon = day_ms("2026-10-15") + 43_200_000
+    users = spark.createDataFrame(
+        [(u, "p", "c", str(noon)) for u in ("new", "known", "elsewhere")] + [("older", "p", "c", str(noon - 86_400_000 * 9))],
+        "user_id string, product_id string, company string, first_access_time string",
+    )
+    area = spark.createDataFrame(
+        [("new", "d1", "north"), ("known", "d2", "north"), ("elsewhere", "d3", "south"), ("older", "d4", "north")],
+        "active_user string, device_id string, province string",
+    ).withColumn("product_id", F.lit("p")).withColumn("company", F.lit("c"))
+    # On the day: one new account device, one new guest, two guests known from before, one known account.
+    daily = spark.createDataFrame(
+        [("new", "d1"), ("", "g1"), ("", "g2"), (None, "g3"), ("known", "d2")], "active_user string, device_id string"
+    ).select("*", F.lit("p").alias("product_id"), F.lit("c").alias("company"), F.lit("north").alias("province"), F.lit(dt.date(2026, 10, 15)).alias("event_date"))
+    first_seen = daily.where("device_id IN ('d1', 'g1')")
+    got = cv.signup_conversion(users, area, daily, first_seen, "2026-10-15")
+    north = got.where("province = 'north' AND company = 'c'").first()
+    assert (north.r, north.n, north.d, north.g) == (2, 1, 2, 2)
+    assert (north.r_minus_n, north.new_rate, north.guest_rate) == (1, 0.5, 0.5)
+    everywhere = got.where("province IS NULL AND company IS NULL").first()
+    assert (everywhere.r, everywhere.n, everywhere.d, everywhere.g) == (3, 1, 2, 2)
+
+
+def test_history_sample_is_written_by_event_day(spark, sf0001, tmp_path):
+    lines = events.history_sample_export(spark, sf0001, out_dir=str(tmp_path))
+    sample = events.sample_by_hour(spark, sf0001)
+    per_day = sample.groupBy(F.date_format("hour", "yyyyMMdd").alias("event_day")).count()
+    assert _rows(lines.groupBy("event_day").count()) == _rows(per_day)
+    assert _rows(lines.select(F.split_part("line", F.lit("~"), F.lit(1)))) == _rows(sample.select("id"))
+
+
+def test_sample_does_not_depend_on_the_join(spark, sf0001):
+    log = Tables(spark, sf0001).action_log
+    assert _rows(sample_by_hour(log).select("id")) == _rows(sample_by_hour(log, max_broadcast_hours=0).select("id"))
