@@ -26,24 +26,27 @@ def latest(order: Column | str, value: Column | str) -> Column:
 
 
 def top_row_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], newest: bool = True
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], newest: bool = True
 ) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` tuple.
 
     Remaining ties go to the row with the fewest NULLs, then by the other
     columns, so the result is deterministic. Implemented as a struct max/min, which pre-aggregates
-    map-side.
+    map-side. An ``order`` given as a column name is carried once only.
     """
     rest = [c for c in df.columns if c not in keys]
+    named = {o: f"_o{i}" for i, o in enumerate(order) if isinstance(o, str)}
     # Among rows tied on ``order`` the most complete one (fewest NULLs) wins.
     filled = sum((F.col(c).isNotNull().cast("int") for c in rest), F.lit(0))
     tiebreak = filled if newest else -filled
     packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)], tiebreak.alias("_filled"), *[F.col(c) for c in rest]
+        *[(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)],
+        tiebreak.alias("_filled"),
+        *[F.col(c) for c in rest if c not in named],
     )
     pick = F.max(packed) if newest else F.min(packed)
     out = df.groupBy(*keys).agg(pick.alias("_top"))
-    return out.select(*keys, *[F.col("_top")[c].alias(c) for c in rest]).select(*df.columns)
+    return out.select(*keys, *[F.col("_top")[named.get(c, c)].alias(c) for c in rest]).select(*df.columns)
 
 
 def version_of(col: str = "row_timestamp") -> Column:

@@ -9,6 +9,7 @@ address, and a device id resolved from the client strings.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ CLEAN_COLUMNS = [
     "district", "log_version", "hardware", "os", "soft", "put_date",
 ]
 DEDUPE_KEY = ["group_id", "action_title", "start_time"]
+GEOGRAPHY = ["country", "province", "city", "district"]
+# Columns that deduplication carries for a clean column, where that is not the column itself.
+CARRIED_FOR = {
+    "event_date": ["start_time"], "company": ["company", "product_id"], "product_id": ["company", "product_id"],
+    **dict.fromkeys(GEOGRAPHY, ["remote_addr"]),
+}
 
 
 def _d(day: str | dt.date) -> dt.date:
@@ -160,38 +167,55 @@ def dedupe_events(events: DataFrame, keys=DEDUPE_KEY, order: list[str] | None =
     map-side before the shuffle.
     """
     order = order or ["id"]
-    return top_row_per_key(events, list(keys), [F.col(c) for c in order], newest=False)
+    return top_row_per_key(events, list(keys), order, newest=False)
 
 
-def _clean(rows: DataFrame, ip_ranges: DataFrame | None, aliases: DataFrame, s: RunSettings) -> DataFrame:
-    rows = filter_events(rows, s.noise_product, s.noise_action).select(
-        "id", "start_time", "group_id", "action_title", "product_id", "company", "active_user",
-        "passive_obj", "remote_addr", "log_version", "hardware", "os", "soft", "put_date",
-    )
-    deduped = dedupe_events(rows)
-    out = remap_codes(deduped, aliases, s.partner_channel, s.partner_product)
-    out = out.withColumn("device_id", device_expr(F.col("os"), F.col("hardware"), F.col("log_version"), F.col("group_id")))
-    out = out.withColumn("event_date", utc_date(F.col("start_time")))
-    if ip_ranges is None:
-        return out.select(*[c for c in CLEAN_COLUMNS if c in out.columns])
-    return geolocate(out, ip_ranges).select(*CLEAN_COLUMNS)
+def clean_rows(
+    raw: DataFrame, ip_ranges: DataFrame, aliases: DataFrame, s: RunSettings = DEFAULTS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Clean the given raw rows, whatever their day.
+
+    Of ``CLEAN_COLUMNS`` only ``columns`` are made (``None``: all). What they do
+    not need is neither read nor shuffled, and addresses are looked up only for
+    geography.
+    """
+    wanted = [c for c in CLEAN_COLUMNS if columns is None or c in columns]
+    carried = dict.fromkeys([*DEDUPE_KEY, "id", *(r for c in wanted for r in CARRIED_FOR.get(c, [c]))])
+    rows = filter_events(raw, s.noise_product, s.noise_action)
+    order = ["id"]
+    if "device_id" in carried:
+        # Resolved first, as it is far shorter than the strings it comes from. Of repeats
+        # under one id, the row with the most of these strings counts.
+        missing = sum((F.isnull(c).cast("int") for c in ("os", "hardware", "log_version")), F.lit(0))
+        rows = rows.withColumn("_missing", missing).withColumn(
+            "device_id", device_expr(F.col("os"), F.col("hardware"), F.col("log_version"), F.col("group_id"))
+        )
+        order.append("_missing")
+    out = dedupe_events(rows.select(*carried, *order[1:]), order=order)
+    if "company" in carried:
+        out = remap_codes(out, aliases, s.partner_channel, s.partner_product)
+    if "event_date" in wanted:
+        out = out.withColumn("event_date", utc_date(F.col("start_time")))
+    if set(GEOGRAPHY) & set(wanted):
+        out = geolocate(out, ip_ranges)
+    return out.select(*wanted)
 
 
 def clean_events(
     raw: DataFrame,
-    ip_ranges: DataFrame | None,
+    ip_ranges: DataFrame,
     aliases: DataFrame,
     first_day: str | dt.date,
     last_day: str | dt.date | None = None,
     settings: RunSettings = DEFAULTS,
     keep_days: int | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean event fact for every event day in ``[first_day, last_day]``.
 
     Event day D is built from the loads D .. D + keep_days - 1 (later loads are
     too late and dropped). Filters on the load key and start time reach the
-    Parquet scan. Output columns: ``CLEAN_COLUMNS``, without geography when
-    ``ip_ranges`` is ``None``.
+    Parquet scan. ``columns`` of ``CLEAN_COLUMNS`` are returned (see :func:`clean_rows`).
     """
     keep = settings.keep_days if keep_days is None else keep_days
     first = _d(first_day)
@@ -202,7 +226,7 @@ def clean_events(
         & (F.col("start_time") < _ms(last + dt.timedelta(days=1)))
     )
     rows = assign_event_date(rows, keep).drop("load_date", "event_date")
-    return _clean(rows, ip_ranges, aliases, settings)
+    return clean_rows(rows, ip_ranges, aliases, settings, columns)
 
 
 def clean_events_month(
@@ -217,7 +241,7 @@ def clean_events_month(
         & (F.col("start_time") >= _ms(first))
         & (F.col("start_time") < _ms(nxt))
     )
-    return _clean(rows, ip_ranges, aliases, settings)
+    return clean_rows(rows, ip_ranges, aliases, settings)
 
 
 def raw_item(obj: Column) -> Column:
@@ -299,15 +323,17 @@ def sample_by_hour(
 
     Quota per hour = max(1, round(target × hour rows / total)), capped at the
     hour's rows; ``target`` defaults to ``per_million`` per million rows. Each
-    hour gives exactly its quota: the rows with the smallest seeded hash ``u``
-    (uniform in [0, 1)).
-
-    No task ranks a whole hour or a whole quota. With n rows and quota q, rows
-    with ``u`` below (q - slack)/n are taken outright and only the narrow band
-    up to (q + slack)/n is ranked, where slack = ``slack_sd``·√q +
-    ``slack_rows``; the band holds the q-th smallest hash except with
-    vanishing probability. An hour where it does not is ranked in full, so the
-    result is exact either way. Adds ``hour``.
+    hour gives exactly its quota: the events with the smallest seeded hash ``u``
+    (uniform in [0, 1)). Rows that repeat an id and start time are one event,
+    and its copies are drawn only in an hour with fewer events than its quota.
+
+    No task ranks a whole hour or a whole quota. With about n events and quota
+    q, events with ``u`` below (q - slack)/n are taken outright and only the
+    band up to (q + slack)/n is ranked, where slack = ``slack_sd``·√q +
+    ``slack_rows`` and n is widened by the error of its estimate; the band
+    holds the q-th smallest hash except with vanishing probability. An hour
+    where it does not is ranked in full, so the result is exact either way.
+    Adds ``hour``.
     """
     from pyspark.sql import Window
 
@@ -317,24 +343,27 @@ def sample_by_hour(
         "hour", utc_hour_start(F.col("start_time"))
     ).withColumn(
         "_u",
-        (F.pmod(F.xxhash64(F.col("id"), F.col("put_date"), F.col("start_time"), F.lit(seed)), F.lit(1 << 53)))
+        (F.pmod(F.xxhash64(F.col("id"), F.col("start_time"), F.lit(seed)), F.lit(1 << 53)))
         / F.lit(float(1 << 53)),
     )
     # Pass 1: rows per hour, then quotas and hash thresholds (one row per hour).
-    hours = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"))
+    rsd = 0.02
+    hours = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct("_u", rsd).alias("_events"))
     total = F.sum("_n").over(Window.partitionBy())
     tgt = F.round(total * F.lit(per_million) / F.lit(1_000_000)) if target is None else F.lit(target)
     slack = F.sqrt(F.col("_quota")) * slack_sd + slack_rows
     quotas = hours.withColumn(
         "_quota", F.least(F.greatest(F.lit(1), F.round(tgt * F.col("_n") / total)), F.col("_n")).cast("long")
-    ).withColumn("_lo", F.greatest(F.lit(0.0), (F.col("_quota") - slack) / F.col("_n"))).withColumn(
-        "_hi", F.least(F.lit(1.0), (F.col("_quota") + slack) / F.col("_n"))
+    ).withColumn("_lo", F.greatest(F.lit(0.0), (F.col("_quota") - slack) / (F.col("_events") * (1 + 5 * rsd)))).withColumn(
+        "_hi", F.least(F.lit(1.0), (F.col("_quota") + slack) / (F.col("_events") * (1 - 5 * rsd)))
     ).select("hour", "_quota", "_lo", "_hi")
     quotas = materialize(quotas)
     # Corrupt client clocks can add hours without end, so their number is checked before broadcasting.
     small = F.broadcast if quotas.count() <= max_broadcast_hours else lambda df: df
     # Pass 2: the candidates below each hour's upper threshold, about the size of the sample.
-    cands = materialize(rows.join(small(quotas), "hour").where(F.col("_u") < F.col("_hi")))
+    event = ["hour", "id", "start_time"]
+    below = rows.join(small(quotas), "hour").where(F.col("_u") < F.col("_hi"))
+    cands = materialize(top_row_per_key(below, event, ["put_date"], newest=False))
     sure = F.col("_u") < F.col("_lo")
     counts = quotas.join(
         cands.groupBy("hour").agg(
@@ -345,7 +374,7 @@ def sample_by_hour(
     ok = (F.col("_c_sure") <= F.col("_quota")) & (F.col("_quota") <= F.col("_c_sure") + F.col("_c_band"))
     plan = counts.select("hour", ok.alias("_ok"), (F.col("_quota") - F.col("_c_sure")).alias("_need"))
     c = cands.join(small(plan), "hour")
-    order = ["_u", "id", "put_date"]
+    order = ["_u", "id"]
     taken = c.where(F.col("_ok") & sure)
     band_pick = c.where(F.col("_ok") & ~sure).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))
@@ -354,9 +383,11 @@ def sample_by_hour(
     # full; with no such hour the join side is empty and the read is skipped.
     missed = small(plan.where(~F.col("_ok")).select("hour"))
     full_pick = rows.join(missed, "hour", "left_semi").join(small(quotas), "hour").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order))
+        "_copy", F.row_number().over(Window.partitionBy(*event).orderBy("put_date"))
+    ).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("hour").orderBy("_copy", *order))
     ).where(F.col("_rank") <= F.col("_quota"))
-    drop = ["_u", "_quota", "_lo", "_hi", "_ok", "_need", "_rank"]
+    drop = ["_u", "_quota", "_lo", "_hi", "_ok", "_need", "_copy", "_rank"]
     parts = [df.drop(*[d for d in drop if d in df.columns]) for df in (taken, band_pick, full_pick)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

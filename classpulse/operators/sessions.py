@@ -24,6 +24,10 @@ from classpulse.functions.frames import latest
 from classpulse.functions.timeutil import utc_date
 
 SESSION_GEO = ["remote_addr", "country", "province", "city", "district"]
+# Clean event columns that sessions are built from.
+EVENT_COLUMNS = [
+    "event_date", "start_time", "group_id", "action_title", "product_id", "company", "device_id", "active_user", *SESSION_GEO,
+]
 
 
 def _rounded_seconds(ms: Column) -> Column:

@@ -80,7 +80,8 @@ def engagement_distribution(spark: SparkSession, tables_dir: str, s: RunSettings
 
 
 def _profiled_day(t: Tables, s: RunSettings) -> DataFrame:
-    v2 = clean(t, s.day, s.day, s).where(F.col("log_version") == "2")
+    columns = ["event_date", "product_id", "company", "device_id", "country", "province", "log_version", "hardware", "os"]
+    v2 = clean(t, s.day, s.day, s, columns=columns).where(F.col("log_version") == "2")
     return ev.profile_clients(v2, t.code_aliases)
 
 
@@ -101,7 +102,8 @@ def client_combinations(spark: SparkSession, tables_dir: str, s: RunSettings = D
 def approx_audience_daily(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Estimated distinct devices per product, province and day over the whole history."""
     t = Tables(spark, tables_dir)
-    return au.approx_audience_daily(clean(t, s.history_start, s.history_end, s), s.home_country)
+    columns = ["event_date", "product_id", "device_id", "country", "province"]
+    return au.approx_audience_daily(clean(t, s.history_start, s.history_end, s, columns=columns), s.home_country)
 
 
 def audience_reports_daily(

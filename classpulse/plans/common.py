@@ -30,16 +30,16 @@ def days(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
 
 def clean(
     t: Tables, first: str, last: str | None = None, s: RunSettings = DEFAULTS,
-    actions: Sequence[str] | None = None, geography: bool = True,
+    actions: Sequence[str] | None = None, columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean events of every event day in [first, last].
 
-    ``actions`` keeps only these action codes, already in the scan; without
-    ``geography`` addresses are not looked up and its columns are missing.
+    ``actions`` keeps only these action codes, already in the scan; ``columns``
+    names the columns needed, so that no others are read (``None``: all).
     """
     # The action is part of the deduplication key, so filtering first changes no other row.
     raw = t.action_log if actions is None else t.action_log.where(F.col("action_title").isin(list(actions)))
-    return ev.clean_events(raw, t.ip_ranges if geography else None, t.code_aliases, first, last or first, s)
+    return ev.clean_events(raw, t.ip_ranges, t.code_aliases, first, last or first, s, columns=columns)
 
 
 def history_clean(t: Tables, s: RunSettings = DEFAULTS, through: str | None = None) -> DataFrame:

@@ -143,7 +143,7 @@ def event_volume(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS
     clean fact of the whole history, to reconcile the two layers."""
     t = Tables(spark, tables_dir)
     raw = t.action_log.select("start_time", "put_date").withColumn("layer", F.lit("raw"))
-    cln = clean(t, s.history_start, s.history_end, s, geography=False).select("start_time", "put_date").withColumn("layer", F.lit("clean"))
+    cln = clean(t, s.history_start, s.history_end, s, columns=["start_time", "put_date"]).withColumn("layer", F.lit("clean"))
     rows = raw.unionByName(cln)
     st = F.col("start_time")
     load_ts = F.timestamp_seconds(F.unix_date(load_date(F.col("put_date"))).cast("long") * 86400)

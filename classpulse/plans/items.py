@@ -17,13 +17,20 @@ from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
 
 
+# Clean event columns that item usage is built from.
+ITEM_EVENT_COLUMNS = [
+    "event_date", "start_time", "group_id", "action_title", "product_id", "company", "device_id", "active_user", "passive_obj",
+    "country", "province", "city", "district",
+]
+
+
 def _reading_actions(s: RunSettings) -> list[str]:
     return [a for pair in s.reading_families for a in pair]
 
 
 def resolved_events(t: Tables, first: str, last: str, actions: list[str], s: RunSettings) -> DataFrame:
     """Clean events of [first, last] with the given actions, items resolved."""
-    rows = clean(t, first, last, s).where(F.col("action_title").isin(actions))
+    rows = clean(t, first, last, s, actions, ITEM_EVENT_COLUMNS)
     return ev.resolve_items(rows, t.code_aliases, t.item_changes)
 
 
@@ -119,12 +126,13 @@ def merge_item_user_downloads(
     """
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    today = it.item_user_downloads(clean(t, s.day, s.day, s, s.download_actions))
+    today = it.item_user_downloads(clean(t, s.day, s.day, s, s.download_actions, ITEM_EVENT_COLUMNS))
     dated = today.withColumn("event_date", F.lit(s.run_date))
     today = on_day(publish_day(dated, f"{root}/item_user_downloads_daily", "event_date", s.day), s.day).drop("event_date")
     if previous_snapshot is None:
         before = (s.run_date - dt.timedelta(days=1)).isoformat()
-        previous = it.item_user_downloads(clean(t, s.history_start, before, s, s.download_actions)) if before >= s.history_start else None
+        earlier = clean(t, s.history_start, before, s, s.download_actions, ITEM_EVENT_COLUMNS)
+        previous = it.item_user_downloads(earlier) if before >= s.history_start else None
     else:
         previous = spark.read.schema(today.schema).parquet(previous_snapshot)
     return publish_snapshot(it.item_user_downloads_lifetime(today, previous), f"{root}/item_user_downloads", s.day)
@@ -155,7 +163,8 @@ def action_trend(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS
     t = Tables(spark, tables_dir)
     sets = {"download": s.download_actions, "resource": s.resource_actions}
     actions = [a for codes in sets.values() for a in codes]
-    return it.action_trend(clean(t, s.history_start, s.history_end, s, actions, geography=False), sets)
+    columns = ["event_date", "action_title", "product_id", "device_id"]
+    return it.action_trend(clean(t, s.history_start, s.history_end, s, actions, columns), sets)
 
 
 def school_year_buyers(t: Tables, s: RunSettings) -> DataFrame:

@@ -26,7 +26,8 @@ def visitor_identity(spark: SparkSession, tables_dir: str, s: RunSettings = DEFA
 
 def visitor_retention(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Share of each week's new devices that come back in every later week of the history."""
-    visits = ss.session_input(clean(Tables(spark, tables_dir), s.history_start, s.history_end, s), s)
+    columns = ["event_date", "action_title", "product_id", "device_id", "country"]
+    visits = ss.session_input(clean(Tables(spark, tables_dir), s.history_start, s.history_end, s, columns=columns), s)
     return people.visitor_retention(visits, dt.date.fromisoformat(s.history_end))
 
 

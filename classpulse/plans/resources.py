@@ -43,7 +43,11 @@ def library_asset_catalog(
 
 
 def usage_between(t: Tables, first: str, last: str, s: RunSettings) -> DataFrame:
-    return usage_of(clean(t, first, last, s, s.resource_actions), t, s)
+    columns = [
+        "event_date", "action_title", "product_id", "company", "active_user", "device_id", "passive_obj",
+        "country", "province", "city", "district",
+    ]
+    return usage_of(clean(t, first, last, s, s.resource_actions, columns), t, s)
 
 
 def usage_of(clean_rows: DataFrame, t: Tables, s: RunSettings) -> DataFrame:

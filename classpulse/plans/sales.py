@@ -85,9 +85,11 @@ def purchase_journey(spark: SparkSession, tables_dir: str, s: RunSettings = DEFA
     """What the buyer of each paid order did in the seven days before paying."""
     t = Tables(spark, tables_dir)
     orders = sa.current_orders(t.order_changes, s.day_key, ["110"])
-    events = clean(t, s.history_start, s.day, s, geography=False)
+    columns = ["active_user", "group_id", "start_time"]
+    events = clean(t, s.history_start, s.day, s, columns=columns)
     openings = [family[0] for family in s.reading_families]
-    opened = resolve_items(clean(t, s.history_start, s.day, s, openings, geography=False), t.code_aliases, t.item_changes)
+    opened = clean(t, s.history_start, s.day, s, openings, [*columns, "passive_obj"])
+    opened = resolve_items(opened, t.code_aliases, t.item_changes)
     return sa.purchase_journey(orders, lines_of(t, s), events, opened.select("active_user", "item_id", "start_time"))
 
 

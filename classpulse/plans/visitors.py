@@ -32,7 +32,7 @@ NEW_VISITOR_COLUMNS = ["product_id", "company", "active_user", "device_id", "pro
 
 def sessions_between(t: Tables, first: str, last: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Device sessions of every event day in [first, last] (all columns)."""
-    return ss.device_sessions(clean(t, first, last, s), s)
+    return ss.device_sessions(clean(t, first, last, s, columns=ss.EVENT_COLUMNS), s)
 
 
 def daily_between(t: Tables, first: str, last: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -48,7 +48,9 @@ def lifetime_through(t: Tables, day: str, s: RunSettings = DEFAULTS) -> DataFram
 def launch_metrics(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Launches and active seconds per client session of the run day, 15-minute rule."""
     t = Tables(spark, tables_dir)
-    return ss.launch_metrics(clean(t, s.day, s.day, s), gap_ms=s.launch_gap_ms)
+    return ss.launch_metrics(
+        clean(t, s.day, s.day, s, columns=["start_time", "group_id", "product_id", "company", "device_id"]), gap_ms=s.launch_gap_ms
+    )
 
 
 def device_sessions(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -60,7 +62,7 @@ def device_sessions(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
 def account_sessions(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Home-country client sessions of the run day, per signed-in account."""
     t = Tables(spark, tables_dir)
-    out = ss.account_sessions(clean(t, s.day, s.day, s), s)
+    out = ss.account_sessions(clean(t, s.day, s.day, s, columns=ss.EVENT_COLUMNS), s)
     return out.select(
         "product_id", "company", "active_user", "group_id", "event_date", "device_id", "province",
         "action_count", "launch_count", "launch_used_time",
@@ -116,7 +118,9 @@ def sessions_and_visitors_daily(
     """
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    sessions = ss.device_sessions(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
+    if clean_day is None:
+        clean_day = clean(t, s.day, s.day, s, columns=ss.EVENT_COLUMNS)
+    sessions = ss.device_sessions(clean_day, s)
     sessions_d = on_day(publish_day(sessions, f"{root}/device_sessions", "event_date", s.day), s.day)
     daily_d = on_day(publish_day(ss.visitor_daily(sessions_d), f"{root}/visitor_daily", "event_date", s.day), s.day)
     if previous_snapshot is None:
@@ -141,7 +145,9 @@ def account_visitors_daily(
     daily account rows built from them."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
-    sessions = ss.account_sessions(clean(t, s.day, s.day, s) if clean_day is None else clean_day, s)
+    if clean_day is None:
+        clean_day = clean(t, s.day, s.day, s, columns=ss.EVENT_COLUMNS)
+    sessions = ss.account_sessions(clean_day, s)
     sessions_d = on_day(publish_day(sessions, f"{root}/account_sessions", "event_date", s.day), s.day)
     return ss.account_daily(sessions_d).select(
         "product_id", "company", "active_user", "event_date", "device_id", "action_count",

@@ -16,18 +16,25 @@ from classpulse.sources.sinks import publish_day
 from classpulse.sources.tables import Tables
 
 
+ACTIVITY_COLUMNS = ["event_date", "product_id", "active_user", "device_id", "country", "province", "city", "district"]
+
+
 def _web(df: DataFrame, s: RunSettings) -> DataFrame:
     return df.where(F.col("product_id").isin(list(s.web_products)))
 
 
+def _day_with(spark: SparkSession, tables_dir: str, column: str, s: RunSettings) -> DataFrame:
+    return clean(Tables(spark, tables_dir), s.day, s.day, s, columns=["event_date", "product_id", "company", column])
+
+
 def resolution_counts(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Events per web product and screen resolution on the run day."""
-    return wb.resolution_counts(_web(clean(Tables(spark, tables_dir), s.day, s.day, s), s))
+    return wb.resolution_counts(_web(_day_with(spark, tables_dir, "hardware", s), s))
 
 
 def browser_counts(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Events per web product and browser on the run day."""
-    return wb.browser_counts(_web(clean(Tables(spark, tables_dir), s.day, s.day, s), s))
+    return wb.browser_counts(_web(_day_with(spark, tables_dir, "soft", s), s))
 
 
 def visit_frequency(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -53,18 +60,18 @@ def traffic_ratios(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAUL
 
 def activity_counts(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Events per product, account, device and area by day and by month."""
-    return wb.activity_counts(clean(Tables(spark, tables_dir), s.history_start, s.history_end, s))
+    return wb.activity_counts(clean(Tables(spark, tables_dir), s.history_start, s.history_end, s, columns=ACTIVITY_COLUMNS))
 
 
 def activity_histogram(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Devices and events per product and period in event-count bands."""
-    return wb.activity_histogram(clean(Tables(spark, tables_dir), s.history_start, s.history_end, s))
+    columns = ["event_date", "start_time", "product_id", "device_id"]
+    return wb.activity_histogram(clean(Tables(spark, tables_dir), s.history_start, s.history_end, s, columns=columns))
 
 
 def visitor_geography(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Visitor-area rows per product, area and period."""
-    act = wb.activity_counts(clean(Tables(spark, tables_dir), s.history_start, s.history_end, s))
-    return wb.visitor_geography(act, s.home_country)
+    return wb.visitor_geography(activity_counts(spark, tables_dir, s), s.home_country)
 
 
 def web_traffic_reports(

@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -256,6 +257,17 @@ def test_sample_by_hour_quotas(spark):
     assert sorted(again) == sorted(first)
 
 
+def test_sample_draws_each_event_once_while_there_are_others(spark):
+    hour = 3_600_000
+    rows = [{"id": f"a{i % 20}", "start_time": BASE_MS + i % 20, "put_date": f"2026101{i % 4}"} for i in range(400)]
+    rows += [{"id": "b0", "start_time": BASE_MS + hour, "put_date": "20261015"}] * 100
+    drawn = ev.sample_by_hour(raw_events(spark, rows), target=50).select("id").collect()
+    assert Counter(r.id[0] for r in drawn) == {"a": 40, "b": 10}
+    assert sorted(Counter(r.id for r in drawn if r.id != "b0").values()) == [2] * 20
+    fewer = ev.sample_by_hour(raw_events(spark, rows), target=20).where("id <> 'b0'").select("id").collect()
+    assert len(fewer) == len(set(fewer)) == 16
+
+
 def test_visitor_lifetime_incremental_equals_full(spark):
     daily = spark.createDataFrame(
         [("p", "c", "u", "d", dt.date(2026, 10, d), "a", "C", "P", "Ci", "Di", BASE_MS + d, BASE_MS + d + 5, 3, 1, 1, 1) for d in (13, 14, 15)],

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from classpulse.config import RunSettings, day_ms
@@ -203,6 +204,19 @@ def test_action_trend_reads_only_its_actions_and_no_addresses(spark, sf0001):
     assert "In(action_title" in plan and "ip_ranges" not in plan and "start_ip" not in plan
 
 
+@pytest.mark.parametrize(
+    "job, unread",
+    [
+        (events.event_volume, ("soft", "hardware", "remote_addr", "passive_obj", "company")),
+        (visitors.device_sessions, ("soft", "passive_obj", "request_param")),
+        (items.action_trend, ("soft", "passive_obj", "active_user", "remote_addr")),
+    ],
+)
+def test_jobs_read_only_the_columns_they_need(spark, sf0001, job, unread):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "action_title#" in plan and not [c for c in unread if f" {c}#" in plan or f",{c}#" in plan]
+
+
 def test_export_of_a_range_without_events_is_empty(spark, sf0001, tmp_path):
     none = events.export_event_log(spark, sf0001, start="2020-01-01", end="2020-01-02", out_dir=str(tmp_path))
     assert none.count() == 0
