@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,11 @@ ITEMS_AT_ONCE = 20_000
 LEAKS = "doc_id long, item_id long, start_word long, n_words long, similarity double"
 
 
+def _lower_blocks(texts: pa.ChunkedArray | pa.Array) -> Iterator[tb.Block]:
+    """Blocks of the texts in lower case, accented and other letters included."""
+    return tb.numbered_blocks(pa.chunked_array([pc.utf8_lower(t) for t in getattr(texts, "chunks", [texts])], texts.type))
+
+
 def _shingles(block: tb.Block) -> tuple[tb.Words, np.ndarray]:
     """Words without case and punctuation, and the fingerprint of the shingle from each on."""
     block = tb.plain(block)
@@ -79,7 +85,7 @@ class _Items:
 
     def __init__(self, table: pa.Table):
         ids, self.shingles, self.words = [], [], []
-        for b in tb.numbered_blocks(table["text"]):
+        for b in _lower_blocks(table["text"]):
             found, every = _shingles(b)
             for i, (a, z) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist())):
                 if z - a >= SHINGLE:
@@ -145,7 +151,7 @@ def find_leaks(
 
         def search(batches, items=items):
             for batch in batches:
-                for b in tb.numbered_blocks(pa.chunked_array([batch["text"]])):
+                for b in _lower_blocks(batch["text"]):
                     rows = items.leaks(b, threshold)
                     text, item, start, words, similarity = zip(*rows) if rows else [()] * 5
                     yield pa.record_batch(
@@ -169,7 +175,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
         def keep(batches, items=items):
             for batch in batches:
                 clean = np.ones(len(batch), dtype=bool)
-                for b in tb.numbered_blocks(pa.chunked_array([batch[text_column]])):
+                for b in _lower_blocks(batch[text_column]):
                     clean[[b.first + t for t, *_ in items.leaks(b, threshold)]] = False
                 yield batch.filter(pa.array(clean))
 

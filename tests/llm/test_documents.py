@@ -94,6 +94,14 @@ def test_leaks_are_found_and_clean_documents_stay(spark, made_up_texts):
     assert decontaminate.find_leaks(docs, none).count() == 0 and decontaminate.without_leaks(docs, none).count() == len(rows)
 
 
+def test_leaks_are_found_in_capitals_of_any_alphabet(spark):
+    item = " ".join(f"{w}{i}" for i in range(10) for w in ("año", "été", "жизнь"))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = frame(spark, [(1, item.upper().replace(" ", "!! "), None), (2, item.replace("é", "e"), None), (3, None, None)])
+    assert [r.doc_id for r in decontaminate.find_leaks(docs, benchmark).collect()] == [1]
+    assert sorted(r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()) == [2, 3]
+
+
 def test_license_notices(spark):
     text = "Permission is granted to use this sub-licence,\nin any organisation."
     known = license_scan.known_notices(spark).union(spark.createDataFrame([("Own", text), ("None", " ")], "a string, b string"))
