@@ -1,7 +1,16 @@
-"""Recognise licence texts and notices by the digest of their canonical form."""
+"""Recognise licence texts and notices by their canonical form.
+
+The full texts and standard headers lie in ``licenses/``, a folder per licence.
+A file named body... holds a text without a title, which copies often add.
+"""
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,61 +55,93 @@ EQUIVALENT = {
     "honour": "honor",
     "fulfil": "fulfill",
     "noncommercial": "non-commercial",
-    "copyright owner": "copyright holder",
     "https": "http",
 }
-#: Lines that name the holder of rights, which differ from copy to copy.
-COPYRIGHT_LINE = r"^\s*(copyright\b(?! (holder|notice|owner))|\(c\)|©|all rights reserved)"
+#: Lines that name the holder of rights, which differ from copy to copy. Sentences of a licence, which may be
+#: wrapped before any word, go on with one of the words excluded here.
+COPYRIGHT_LINE = (
+    r"(?im)^\s*(copyright\b(?![\".;-]|,? (and|are|disclaimer|doctrines|holder|if|interest|law|license|notice|on|owner|patent"
+    r"|permission|statement|the|treaty)(s|ship)?\b)|\(c\)(?! (you|under)\b)|©|all rights reserved).*$"
+)
+FOUND = "doc_id {}, licenses array<string>, n_notices long, whole_text string"
 
 
 def canonical(text: Column) -> Column:
-    """Text in lower case with one spelling, without punctuation and repeated white space."""
-    text = F.lower(text)
+    """Lines in lower case with one spelling, without copyright lines, punctuation, repeated white space and empty lines."""
+    text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     for spelling, common in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
-    return F.trim(F.regexp_replace(text, r"[\p{Punct}\s]+", " "))
+    text = F.regexp_replace(text, r"[\p{Punct}\p{P}\s&&[^\n]]+", " ")
+    text = F.regexp_replace(text, r" ?\n[ \n]*", "\n")
+    return F.regexp_replace(F.trim(text, F.lit(" \n")), r"\bcopyright([ \n])owner", "copyright$1holder")
+
 
+class _Finder:
+    """Finds runs of lines that are a known text, wherever the lines are broken."""
 
-def _canonical_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: ~F.lower(line).rlike(COPYRIGHT_LINE))
-    return F.filter(F.transform(lines, canonical), lambda line: line != "")
+    def __init__(self, known: dict[str, str]):
+        self.known, self.by_word = known, defaultdict(list)
+        for text in sorted(known, key=len, reverse=True):
+            self.by_word[text.partition(" ")[0]].append(text)
 
+    def __call__(self, text: str) -> tuple[list[str], int, str | None]:
+        """Licences, number of runs that lie in no longer one, and the licence that the whole text is."""
+        joined, found, n, at, reach = text.replace("\n", " "), set(), 0, 0, 0
+        for line in text.split("\n"):
+            for candidate in self.by_word.get(line.partition(" ")[0], ()):
+                end = at + len(candidate)
+                if end > reach and joined.startswith(candidate, at) and text[end : end + 1] in ("", "\n"):
+                    found.add(self.known[candidate])
+                    n, reach = n + 1, end
+                    break
+            at += len(line) + 1
+        return sorted(found), n, self.known.get(joined)
 
-def _whole(lines: Column) -> Column:
-    return F.sha2(F.array_join(lines, " "), 256)
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Rows (license, text) of the texts in ``licenses/``, in the forms that copies have."""
+    rows = []
+    for folder in files(__package__).joinpath("licenses").iterdir():
+        for file in folder.iterdir():
+            spdx, text = folder.name, file.read_text(encoding="utf-8")
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            forms = [text, terms, terms + end] if end else [text]
+            if file.name.startswith("body"):
+                forms.append(re.sub(r"(?m)^[0-9]\. ", "* ", text))
+                titles = [t for name in NAMES[spdx] for t in (name, f"The {name}", f"{name} ({spdx})", f"The {name} ({spdx})")]
+                forms += [f"{title}\n{form}" for title in titles for form in forms]
+            rows += [(spdx, form) for form in forms]
+    return rows
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
-    """Rows (license, text) of common notices."""
+    """Rows (license, text) of full licence texts, their standard headers and common notices."""
     rows = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
-    rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
+    rows += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES] + _full_texts()
     return spark.createDataFrame(rows, "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Find the ``known`` texts (license, text) that a document is or holds as a line.
+    """Find the ``known`` texts (license, text) that a document is or holds as a run of lines.
 
     One row per document: ``doc_id``, ``licenses`` (names found, sorted),
-    ``n_notices`` (lines that are a known text) and ``whole_text`` (the name if
-    the entire document is one). Case, punctuation, white space, copyright lines
-    and equivalent spellings do not count. NULL and empty texts hold none; a NULL
-    id is kept; rows that repeat an id are reported each; known texts that are
-    empty in canonical form are ignored; an empty table gives an empty result.
+    ``n_notices`` (runs of lines that are a known text and lie in no longer one)
+    and ``whole_text`` (the name if the entire document is one). Case, punctuation,
+    white space, line breaks within a text, copyright lines and equivalent
+    spellings do not count. NULL and empty texts hold none; a NULL id is kept;
+    rows that repeat an id are reported each; known texts that are empty in
+    canonical form are ignored; an empty table gives an empty result. Every task
+    gets all known texts.
     """
-    digests = known.select("license", _canonical_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
-    digests = digests.groupBy(_whole(F.col("lines")).alias("digest")).agg(F.min("license").alias("license"))
-    row = F.monotonically_increasing_id().alias("row")
-    texts = docs.select(row, F.col(f"`{id_column}`").alias("doc_id"), _canonical_lines(F.col(f"`{text_column}`")).alias("lines"))
-    units = F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), F.sha2(x, 256).alias("digest")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), _whole(F.col("lines")).alias("digest")))
-    units = texts.select("row", "doc_id", F.explode(F.when(F.isnull("lines"), whole).otherwise(F.concat(whole, units))).alias("unit"))
-    found = units.select("doc_id", "row", "unit.*").join(digests, "digest", "left")
-    return (
-        found.groupBy("row", "doc_id")
-        .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.count_if(~F.col("whole") & F.col("license").isNotNull()).alias("n_notices"),
-            F.max(F.when(F.col("whole"), F.col("license"))).alias("whole_text"),
-        )
-        .drop("row")
-    )
+    texts = known.select(F.translate(canonical(F.col("text")), "\n", " ").alias("text"), "license").where("text <> ''")
+    find = _Finder({r.text: r.license for r in texts.groupBy("text").agg(F.min("license").alias("license")).collect()})
+
+    def scan(batches):
+        for batch in batches:
+            found = [find(text.as_py() or "") for text in batch["text"]]
+            licenses, n, whole = zip(*found) if found else ((), (), ())
+            columns = [pa.array(licenses, pa.list_(pa.string())), pa.array(n, pa.int64()), pa.array(whole, pa.string())]
+            yield pa.record_batch([batch["doc_id"], *columns], names=["doc_id", "licenses", "n_notices", "whole_text"])
+
+    lines = docs.select(F.col(f"`{id_column}`").alias("doc_id"), canonical(F.col(f"`{text_column}`")).alias("text"))
+    return lines.mapInArrow(scan, FOUND.format(lines.schema["doc_id"].dataType.simpleString()))

@@ -2,11 +2,13 @@
 
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from classpulse.llm import decontaminate, license_scan, line_dedup, packing, quality_model, quality_rules
@@ -116,6 +118,24 @@ def test_license_notices(spark):
     ]
 
 
+def test_full_license_texts(spark):
+    known = license_scan.known_notices(spark)
+    texts = {r.license: r.text for r in known.orderBy(F.length("text")).collect()}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"} <= {k for k, t in texts.items() if len(t) > 600}
+    rows, expected = [], []
+    for i, (name, text) in enumerate(sorted(texts.items())):
+        rows += [(2 * i, text, None), (2 * i + 1, f"Some words.\n{text}\nMore words.", None)]
+        expected += [(2 * i, [name], 1, name), (2 * i + 1, [name], 1, None)]
+    for i, name in enumerate(["MIT", "BSD-3-Clause", "ISC", "Apache-2.0"], 100):
+        paragraphs = [" ".join(p.split()) for p in re.split(r"\n\s*\n", texts[name])]
+        rows += [(i, "\n".join(paragraphs), None), (i + 100, "\n".join(textwrap.fill(p, 50) for p in ["x", *paragraphs]), None)]
+        expected += [(i, [name], 1, name), (i + 100, [name], 1, None)]
+    rows += [(300, texts["MIT"].replace("free of charge", "for a fee"), None), (301, texts["ISC"].strip() + " But not today.", None)]
+    got = {r.doc_id: tuple(r) for r in license_scan.scan_licenses(frame(spark, rows), known).collect()}
+    assert [got[r[0]] for r in expected] == expected
+    assert got[300][3] is None and got[301][3] is None
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     scored = quality_model.score_quality(docs, labels)
