@@ -1,60 +1,76 @@
-"""Delete later copies of runs of lines, by prefix doubling over line sequences.
+"""Delete later copies of runs of lines.
 
-Every line is a number, the fingerprint of its text. As in building a suffix
-array by prefix doubling, round k names the stretches of 2^k lines from the
-names of their halves, and only stretches that repeat go on to the next round.
-All stretches under one name share a prefix of that length; the first in
+A run of lines that also stands further up goes if it has enough words. Any such
+run, however long, is made up of short stretches: from each of its lines on, or up
+to it, the fewest lines that together have enough words. So every line names only
+these two stretches, by their fingerprints; of those under one name the first in
 document order stays and the others are later copies. Together, overlapping
 copies make up the maximal repeated runs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classpulse.session import materialize
+from classpulse.llm import textblocks as tb
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
+def shortest_stretches(block: tb.Block, least_words: int) -> tuple[np.ndarray, ...]:
+    """Text, fingerprint, first and last line of the shortest stretches with ``least_words`` from and up to every line."""
+    breaks = np.flatnonzero(block.data == 10)
+    begin = np.sort(np.concatenate((block.offsets[:-1], breaks + 1)))
+    end = np.sort(np.concatenate((block.offsets[1:], breaks)))
+    bounds = np.searchsorted(breaks, block.offsets) + np.arange(block.size + 1)
+    text = np.repeat(np.arange(block.size), np.diff(bounds))
+    found = tb.words(block)
+    before = np.append(np.searchsorted(found.start, begin), len(found.start))  # words above each line
+    line = np.arange(len(begin))
+    stop = np.maximum(np.searchsorted(before, before[:-1] + least_words), line + 1)
+    start = np.minimum(np.searchsorted(before, before[1:] - least_words, side="right") - 1, line)
+    onward = stop <= bounds[text + 1]
+    upward = start >= bounds[text]
+    upward[upward] = stop[start[upward]] != line[upward] + 1  # not those found from their first line on
+    first, stop = np.concatenate((line[onward], start[upward])), np.concatenate((stop[onward], line[upward] + 1))
+    # An empty line must count too, so no line has the value 0.
+    lines = tb.Fingerprints(tb.mix(tb.byte_fingerprints(block.data).of(begin, end) + np.uint64(1)))
+    text = text[first]
+    return text, lines.of(first, stop).view(np.int64), first - bounds[text], stop - 1 - bounds[text]
+
+
 def repeated_stretches(docs: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
     """Rows (id, text_key, first, last): line numbers of stretches that are later copies."""
+
+    def named(batches):
+        for batch in batches:
+            for b in tb.numbered_blocks(pa.chunked_array([batch["text"]])):
+                text, *columns = shortest_stretches(b, least_words)
+                own = [batch[c].take(pa.array(text + b.first)) for c in ("id", "text_key")]
+                yield pa.record_batch([*own, *map(pa.array, columns)], names=["id", "text_key", "name", "first", "last"])
+
     text = F.col(f"`{text_column}`")
-    lines = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")))
-    stretches = lines.select(
-        "id", "text_key", F.col("pos").alias("at"), F.xxhash64("col").alias("name"), F.regexp_count("col", F.lit(_WORD)).alias("words")
-    )
-    length, found = 1, []
-    while True:
-        first = F.min(F.struct(F.isnull("id").alias("unnamed"), F.col("id"), F.col("at"))).alias("first")
-        names = stretches.groupBy("name").agg(first, F.count("*").alias("copies")).where("copies > 1")
-        later = ~F.col("id").eqNullSafe(F.col("first.id")) | (F.col("at") > F.col("first.at"))
-        repeated = stretches.join(names, "name").withColumn("copy", later & (F.col("words") >= least_words))
-        repeated = materialize(repeated.select("id", "text_key", "at", "name", "words", "copy"))
-        found.append(repeated.where("copy").select("id", "text_key", F.col("at").alias("first"), (F.col("at") + length - 1).alias("last")))
-        a, b = repeated.alias("a"), repeated.alias("b")
-        adjoining = (
-            F.col("a.id").eqNullSafe(F.col("b.id"))
-            & (F.col("a.text_key") == F.col("b.text_key"))
-            & (F.col("a.at") + length == F.col("b.at"))
-            & ~(F.col("a.copy") & F.col("b.copy"))
-        )
-        stretches = a.join(b, adjoining).select(
-            "a.id", "a.text_key", "a.at", F.xxhash64("a.name", "b.name").alias("name"), (F.col("a.words") + F.col("b.words")).alias("words")
-        ).distinct()
-        length *= 2
-        if repeated.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+    texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    stretches = texts.where("text is not null").mapInArrow(named, f"id {id_type}, text_key long, name long, first long, last long")
+    earliest = F.min(F.struct(F.isnull("id").alias("unnamed"), F.col("id"), F.col("first").alias("at"))).alias("earliest")
+    names = stretches.groupBy("name").agg(earliest, F.count("*").alias("copies")).where("copies > 1")
+    later = ~F.col("id").eqNullSafe(F.col("earliest.id")) | (F.col("first") > F.col("earliest.at"))
+    return stretches.join(names, "name").where(later).select("id", "text_key", "first", "last")
 
 
 def _marked(docs: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
     """Rows (row, lines, gone): the document, its lines, and the numbers of those to delete."""
     text = F.col(f"`{text_column}`")
     gone = repeated_stretches(docs, id_column, text_column, least_words)
-    gone = gone.groupBy("id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("gone"))
+    # Stretches overlap; each adds only the lines below those before it.
+    above = Window.partitionBy("id", "text_key").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    gone = gone.withColumn("above", F.coalesce(F.max("last").over(above), F.lit(-1))).where(F.col("last") > F.col("above"))
+    added = F.sequence(F.greatest("first", F.col("above") + 1), "last")
+    gone = gone.groupBy("id", "text_key").agg(F.flatten(F.collect_list(added)).alias("gone"))
     whole = docs.select(F.struct("*").alias("row"), F.col(f"`{id_column}`").alias("own_id"), F.xxhash64(text).alias("own_key"))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
     return whole.join(gone, same, "left").select("row", F.split(F.col("row")[text_column], "\n").alias("lines"), "gone")
@@ -83,7 +99,7 @@ def line_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 8) -> DataFrame:
     """The documents without lines that stand in an earlier copy.
 
-    A stretch of 1, 2, 4, ... lines with at least ``least_words`` words is
+    A run of any number of lines with at least ``least_words`` words in all is
     deleted where it also stands in a document with a smaller id or further up
     in the same one. Documents keep their other columns; those with nothing
     but white space left are dropped if they lost lines. A NULL text stays as

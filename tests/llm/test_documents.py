@@ -30,7 +30,7 @@ def test_line_runs_equal_brute_force(spark, made_up_texts):
     texts = [(t or "").replace(" a", "\n") if t is not None else None for t in made_up_texts(5, n=50, longest=80)]
     split = [(t or "").split("\n") if t is not None else [] for t in texts]
     seen, gone = {}, [set() for _ in texts]
-    for length in (1, 2, 4, 8, 16, 32, 64):
+    for length in range(1, max(map(len, split)) + 1):
         for d, lines in enumerate(split):
             for i in range(len(lines) - length + 1):
                 run = tuple(lines[i : i + length])
@@ -48,6 +48,14 @@ def test_line_runs_equal_brute_force(spark, made_up_texts):
     assert any(gone) and line_dedup.line_report(frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [(9, 9, 2, 2), (2, 2, 9, 9), (3, 3, 3), (4, 0, 0, 0, 0, 0, 4), (0, 9, 0)])
+def test_whole_repeated_runs_go(spark, lengths):
+    run = "\n".join(" ".join(f"w{i}x{j}" for j in range(n)) for i, n in enumerate(lengths))
+    rows = [(1, f"a\n{run}\nb", None), (2, f"c\n{run}\nd", None), (3, "w0x0 w0x1\ne", None), (4, "w0x0 w0x1\nf", None)]
+    left = by_id(line_dedup.without_repeated_lines(frame(spark, rows)))
+    assert [left[i][0] for i in (1, 2, 3, 4)] == [rows[0][1], "c\nd", rows[2][1], rows[3][1]]
+
+
 def test_rule_counts_equal_brute_force(spark, made_up_texts):
     texts = [t and t.replace("a", "#", 3) for t in made_up_texts(6)] + ["x y z w " * 20, "a b\na b\n\n \n a b\na b\n"]
     expected = {}
