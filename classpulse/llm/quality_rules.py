@@ -79,7 +79,6 @@ def judge_quality(
     least_words: int = 50,
     most_repeated: float = 0.5,
     line_documents: int = 10,
-    line_share: float = 0.05,
     least_left: float = 0.3,
 ) -> DataFrame:
     """Count each document's words, symbols and repetitions, and decide whether to keep it.
@@ -87,8 +86,8 @@ def judge_quality(
     ``base_failed``: fewer than ``least_words`` words, or over ``most_repeated``
     of them in three-word windows found twice or more in the text. Of the others,
     a document is kept if at least ``least_left`` of its words remain once lines
-    are removed that stand in over ``line_documents`` documents of its host and
-    in over ``line_share`` of them. Lines are compared without case and
+    are removed that stand in over ``line_documents`` documents of its host,
+    however many it has. Lines are compared without case and
     punctuation, and documents with the same text count once, so copies do not
     make a text look like a template.
 
@@ -107,23 +106,19 @@ def judge_quality(
     texts = docs.select(
         F.col(f"`{id_column}`").alias("doc_id"), host.alias("host"), F.xxhash64(text).alias("text_key"), text.alias("text")
     )
-    measured = materialize(texts.mapInArrow(measures, MEASURES))
+    measured = materialize(texts.mapInArrow(measures, MEASURES).withColumn("row", F.monotonically_increasing_id()))
 
     distinct = measured.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("documents"))
     lines = distinct.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-    often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > line_documents)
-    # At most 1 / line_share times as many lines as a document of the host has on average.
-    often = often.join(sizes, "host").where(F.col("n") > line_share * F.col("documents"))
-    often = often.groupBy("host").agg(F.collect_list("line").alias("often"))
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > line_documents).drop("n")
 
-    removed = F.expr(
-        "aggregate(zip_with(lines, line_words, (l, w) -> if(array_contains(often, l), w, 0)), 0L, (s, w) -> s + w)"
-    )
     base_failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    left = F.col("n_words") - F.coalesce(removed, F.lit(0))
+    # Joined by host and line, so that neither a large host nor its list of lines has to fit in one task.
+    own = measured.select("row", "host", F.inline(F.arrays_zip(F.col("lines").alias("line"), F.col("line_words").alias("words"))))
+    removed = own.join(often, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed"))
+    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return (
-        measured.join(often, "host", "left")
+        measured.drop("lines", "line_words").join(removed, "row", "left")
         .withColumn("base_failed", base_failed)
         .withColumn("words_left", left)
         .select(

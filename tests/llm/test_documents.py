@@ -85,6 +85,15 @@ def test_template_lines_deplete_documents(spark):
     assert all(kept[i] for i in kept if i >= 100)
 
 
+def test_template_lines_count_on_large_hosts(spark):
+    menu = " ".join(f"menu{i}" for i in range(60))
+    rows = [(i, f"{menu}\nonly {i}", "shop") for i in range(11)]
+    rows += [(100 + i, " ".join(f"w{i}x{j}" for j in range(60)), "shop") for i in range(400)]
+    rows += [(1000 + i, f"{menu}\nonly {i}", "news") for i in range(10)]
+    kept = {i: r[6] for i, r in by_id(quality_rules.judge_quality(frame(spark, rows))).items()}
+    assert len(kept) == len(rows) and {i for i in kept if not kept[i]} == set(range(11))
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark, made_up_texts):
     words = [f"w{i}" for i in range(40)]
     changed = words[:20] + ["other"] + words[21:]
