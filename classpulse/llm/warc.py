@@ -11,6 +11,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -133,22 +134,28 @@ def _record(fields: dict, block: bytes) -> dict:
     }
 
 
-def salvage(content: bytes) -> Iterator[dict]:
+def salvage(content: bytes, packed: bool = True) -> Iterator[dict]:
     """All sound records of an archive, and a row of type ``gap`` for every stretch of bytes between them.
 
     Where a record fails a check, reading goes on at the next gzip member or
-    version line from which a sound record can be read.
+    version line from which a sound record can be read. A gzip member may hold
+    any number of records; they and the gaps between them have the member's
+    offset and length. Unless ``packed``, the content holds no gzip members.
     """
     data, at, lost, problem = memoryview(content), 0, None, None
-    begins = re.compile(rb"\x1f\x8b\x08|WARC/\d\.")
+    begins = re.compile(rb"\x1f\x8b\x08|WARC/\d\." if packed else rb"WARC/\d\.")
     while at < len(content):
         try:
-            if content.startswith(b"\x1f\x8b", at):
+            if packed and content.startswith(b"\x1f\x8b", at):
                 body, end = _inflated(data, at)
-                row = _record(*_parsed(body)[:2]) if body else None
+                rows = salvage(body, packed=False)
+                first = next(rows, None)
+                if first and first["record_type"] == "gap" and first["length"] == len(body):
+                    raise ValueError(first["problem"])
+                rows = chain([first] if first else [], rows)
             else:
                 fields, block, end = _parsed(data, at)
-                row = _record(fields, block)
+                rows = [_record(fields, block)]
         except (ValueError, KeyError, zlib.error) as error:
             if lost is None:
                 lost, problem = at, str(error)
@@ -158,8 +165,8 @@ def salvage(content: bytes) -> Iterator[dict]:
         if lost is not None:
             yield {"offset": lost, "length": at - lost, "record_type": "gap", "problem": problem}
             lost = None
-        if row:
-            yield {"offset": at, "length": end - at} | row
+        for row in rows:
+            yield row | {"offset": at, "length": end - at}
         at = end
     if lost is not None:
         yield {"offset": lost, "length": len(content) - lost, "record_type": "gap", "problem": problem}

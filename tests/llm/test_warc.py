@@ -43,3 +43,15 @@ def test_sound_records_of_damaged_archives_are_read():
     assert [r.get("page_id") for r in rows] == [0, None, 2, None, 4, None]
     assert all(r["problem"] for r in rows if r["record_type"] == "gap")
     assert sum(r["length"] for r in rows) == len(damaged)
+
+
+def test_all_records_of_one_gzip_member_are_read():
+    payloads = [b"page %d " % i * 50 for i in range(3)]
+    plain = [gzip.decompress(warc._member(i, "u", p, hashlib.sha256(p).hexdigest(), 0, None)) for i, p in enumerate(payloads)]
+    whole = gzip.compress(b"".join(plain))
+    assert [(r["page_id"], r["payload"]) for r in warc.salvage(whole)] == list(enumerate(payloads))
+    # Deliberately damaged for the test: a changed record in between and left-over bytes at the end.
+    damaged = gzip.compress(plain[0] + plain[1].replace(b"page 1", b"page X") + plain[2] + b"left over")
+    assert [(r["record_type"], r.get("page_id")) for r in warc.salvage(damaged)] == [
+        ("response", 0), ("gap", None), ("response", 2), ("gap", None)
+    ]
