@@ -53,7 +53,7 @@ EQUIVALENT = {
     "organisation": "organization",
     "favour": "favor",
     "honour": "honor",
-    "fulfil": "fulfill",
+    "fulfill": "fulfil",
     "noncommercial": "non-commercial",
     "https": "http",
 }

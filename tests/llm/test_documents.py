@@ -135,6 +135,12 @@ def test_license_notices(spark):
     ]
 
 
+def test_spellings_of_fulfil_match(spark):
+    known = spark.createDataFrame([("Own", "You fulfil the terms; fulfilment is free.")], "license string, text string")
+    rows = [(1, "You fulfill the terms; fulfillment is free.", None), (2, "You fulfil the terms; fulfilment is free.", None)]
+    assert {r.whole_text for r in license_scan.scan_licenses(frame(spark, rows), known).collect()} == {"Own"}
+
+
 def test_full_license_texts(spark):
     known = license_scan.known_notices(spark)
     texts = {r.license: r.text for r in known.orderBy(F.length("text")).collect()}
