@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classpulse.llm import (
     byte_dedup,
@@ -17,6 +18,7 @@ from classpulse.llm import (
     passage_dedup,
     quality_model,
     quality_rules,
+    sharding,
     warc,
 )
 from classpulse.session import shared_dir
@@ -79,3 +81,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder).where("record_type <> 'gap'").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes, split by language, source and length."""
+    docs = _table(spark, tables_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return sharding.shard_documents(docs, shards=40, keep=("doc_id", "text_crc32")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
