@@ -57,12 +57,13 @@ def shard_documents(
             F.struct(*keep).alias("kept"),
             size.cast("long").alias("size"),
             F.monotonically_increasing_id().alias("row"),
+            F.lit(0).alias("shard"),
             *[_value(F.col(d), docs.schema[d].dataType).alias(f"value{i}") for i, d in enumerate(dimensions)],
         )
     )
     # A place in a dimension: the value first, then a number that tells equal ones apart.
     places = [F.col(f"value{i}") * (1 << 31) + F.shiftrightunsigned(F.xxhash64("row"), 33) for i in range(len(dimensions))]
-    rows = rows.select("kept", "size", "row", F.array(*places).alias("places"))
+    rows = rows.select("kept", "size", "row", "shard", F.array(*places).alias("places"))
     if shards is None:
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
@@ -80,8 +81,7 @@ def _value(column: Column, kind: T.DataType) -> Column:
 
 
 def _split(rows: DataFrame, shards: int, dimensions: int) -> DataFrame:
-    """Adds ``shard``. Until a set is one shard, ``shard`` is the first of those it will become."""
-    rows = rows.withColumn("shard", F.lit(0))
+    """Fills ``shard``. Until a set is one shard, ``shard`` is the first of those it will become."""
     parts = {0: shards}
     whole = None
     while any(n > 1 for n in parts.values()):
