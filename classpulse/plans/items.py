@@ -12,6 +12,7 @@ from classpulse.functions.frames import current_state
 from classpulse.functions.timeutil import utc_hour_start
 from classpulse.operators import events as ev
 from classpulse.operators import items as it
+from classpulse.operators import related
 from classpulse.plans.common import clean, on_day, warehouse_root
 from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
@@ -99,6 +100,12 @@ def item_user_lifetime(
     return publish_snapshot(lifetime, f"{root}/item_user_lifetime", s.day)
 
 
+def related_items(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """For each item the ten others most read by the same accounts through the run day, to recommend further reading."""
+    reads = lifetime_through(Tables(spark, tables_dir), s.day, s).where("lower(active_user) <> 'null'")
+    return related.related_items(reads.select("item_id", F.col("active_user").alias("reader")))
+
+
 def new_item_users(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """(account, item, family, city) rows first seen on the run day."""
     lt = lifetime_through(Tables(spark, tables_dir), s.day, s)

@@ -635,6 +635,20 @@ _ITEM_HISTORY = "WITH " + clean_cte("2026-09-01", "2026-10-15") + _ITEM_SESSIONS
 ITEM_USER_LIFETIME = _ITEM_HISTORY + """
 SELECT * FROM iul"""
 
+RELATED_ITEMS = _ITEM_HISTORY + """,
+reads AS (SELECT DISTINCT item_id, active_user FROM iul WHERE lower(active_user) <> 'null'),
+readers AS (SELECT item_id, count(*) AS n FROM reads GROUP BY 1),
+pairs AS (
+  SELECT a.item_id, b.item_id AS related_item, count(*) AS common
+  FROM reads a JOIN reads b USING (active_user) WHERE a.item_id <> b.item_id GROUP BY 1, 2
+),
+scored AS (
+  SELECT p.*, round(common / sqrt(x.n::DOUBLE * y.n), 6) AS score
+  FROM pairs p JOIN readers x ON x.item_id = p.item_id JOIN readers y ON y.item_id = p.related_item
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, related_item) AS rank, related_item, common, score
+FROM scored QUALIFY rank <= 10"""
+
 NEW_ITEM_USERS = _ITEM_HISTORY + """
 SELECT product_id, active_user, item_id, family, city, first_day FROM iul WHERE first_day = DATE '2026-10-15'"""
 
@@ -1196,6 +1210,7 @@ ORACLES = {
     "item_user_daily": ITEM_USER_DAILY,
     "item_user_lifetime": ITEM_USER_LIFETIME,
     "new_item_users": NEW_ITEM_USERS,
+    "related_items": RELATED_ITEMS,
     "item_usage_by_area": ITEM_USAGE_BY_AREA,
     "item_usage_trend": ITEM_USAGE_TREND,
     "clean_events_backfill_month": CLEAN_EVENTS_BACKFILL_MONTH,

@@ -88,6 +88,7 @@ JOBS = {
     "item_user_daily": items.item_user_daily,
     "item_user_lifetime": items.item_user_lifetime,
     "new_item_users": items.new_item_users,
+    "related_items": items.related_items,
     "item_usage_by_area": items.item_usage_by_area,
     "item_usage_trend": items.item_usage_trend,
     "clean_events_backfill_month": events.clean_events_backfill_month,
