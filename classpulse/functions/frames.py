@@ -90,6 +90,35 @@ def grouping_sets(
     return grouped.agg(*aggs, F.grouping_id().alias(gid))
 
 
+def grouping_sets_of_members(
+    df: DataFrame, columns: Sequence[str], sets: Sequence[Sequence[str]], member: str, counted: str,
+    sums: Sequence[str], gid: str = "gid",
+) -> DataFrame:
+    """As :func:`grouping_sets` for sums of whole numbers and a distinct count of ``member`` named ``counted``.
+
+    A distinct count keeps every (group, member) pair apart until they are counted,
+    so these pairs are what a cube over many sets costs. Here they are two numbers
+    each, 64-bit hashes of the group and the member. The groups' values and sums,
+    which add up before they travel, are built beside them and joined at the end.
+    ``df`` is read twice, so it should be a stored table.
+    """
+    totals = grouping_sets(df, columns, sets, [F.sum(c).cast("long").alias(c) for c in sums], gid)
+    ids = [sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in s) for s in sets]
+
+    def group(gid_value, kept) -> Column:
+        # A missing value and a left-out column differ by the grouping id; the place of each value counts too.
+        values = [x for c in columns for x in (F.col(c).isNull(), F.col(c)) if c in kept]
+        return F.xxhash64(F.lit(gid_value).cast("long"), *values)
+
+    pairs = df.where(F.col(member).isNotNull()).select(
+        F.xxhash64(member).alias("_member"), F.explode(F.array(*[group(i, s) for i, s in zip(ids, sets)])).alias("_group")
+    )
+    counts = pairs.distinct().groupBy("_group").agg(F.count("*").alias(counted))
+    key = F.coalesce(*[F.when(F.col(gid) == i, group(i, s)) for i, s in zip(ids, sets)])
+    joined = totals.withColumn("_group", key).join(counts, "_group", "left")
+    return joined.withColumn(counted, F.coalesce(counted, F.lit(0))).drop("_group")
+
+
 def subsets(items: Sequence[str]) -> list[list[str]]:
     """Every subset of ``items``, largest first, order kept inside each subset."""
     out: list[list[str]] = []

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.config import READING_FAMILIES
-from classpulse.functions.frames import grouping_sets, subsets
+from classpulse.functions.frames import grouping_sets, grouping_sets_of_members, subsets
 from classpulse.operators.events import raw_item
 
 # Width of the time buckets inside which events are ordered.
@@ -234,12 +234,10 @@ def item_usage_cube(lifetime_with_items: DataFrame) -> DataFrame:
         for sub in subsets(["company", "province"]):
             sets.append(["product_id", attr, *sub])
     sets += [["product_id", "subject", "grade"], ["product_id", "item_id", "subject"], ["product_id", "company"]]
-    out = grouping_sets(
-        lifetime_with_items, CUBE_COLUMNS, sets,
-        [F.sum("dwell_ms").cast("long").alias("dwell_ms"), F.sum("opens").cast("long").alias("opens"),
-         F.sum("events").cast("long").alias("events"), F.count_distinct("active_user").alias("users")],
-    )
-    return out.withColumn("mean_ms", F.round(_mean("dwell_ms", "opens")).cast("long"))
+    measures = ["dwell_ms", "opens", "events"]
+    out = grouping_sets_of_members(lifetime_with_items, CUBE_COLUMNS, sets, "active_user", "users", measures)
+    mean = F.round(_mean("dwell_ms", "opens")).cast("long")
+    return out.select(*CUBE_COLUMNS, *measures, "users", "gid", mean.alias("mean_ms"))
 
 
 def item_usage_trend(daily: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classpulse.functions.frames import current_state, grouping_sets, top_row_per_key, version_of
+from classpulse.functions.frames import current_state, grouping_sets, grouping_sets_of_members, top_row_per_key, version_of
 from classpulse.functions.timeutil import DAY_MS, HOUR_MS, text_day, text_ms
 
 
@@ -212,8 +212,8 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     """Buyers and quantity over the fifteen cube sets, each with app and channel;
     ``gid`` is the grouping id over ``CUBE_COLUMNS``."""
     sets = [["app_id", "channel", *s] for s in CUBE_SETS]
-    out = grouping_sets(fact, CUBE_COLUMNS, sets, _measures())
-    return out.drop("user_id")
+    out = grouping_sets_of_members(fact, CUBE_COLUMNS, sets, "user_id", "buyers", ["quantity"])
+    return out.select(*[c for c in CUBE_COLUMNS if c != "user_id"], "buyers", "quantity", "gid")
 
 
 def cumulative_buyers(lines: DataFrame, area: DataFrame, day: str) -> DataFrame:

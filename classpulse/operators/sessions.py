@@ -208,6 +208,24 @@ def visitor_lifetime(daily: DataFrame, previous: DataFrame | None) -> DataFrame:
     return out.select(*LIFETIME_KEYS, *[F.col("_geo")[c].alias(c) for c in SESSION_GEO], *LIFETIME_COLUMNS[len(LIFETIME_KEYS) + len(SESSION_GEO):])
 
 
+def visitor_places(clean: DataFrame, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Keys and geography of :func:`visitor_lifetime` over the days of ``clean``, without its measures.
+
+    Leaving out launches saves ordering the events of each session.
+    """
+    keys = ["product_id", "company", "device_id", "group_id", "event_date"]
+    rows = session_input(clean, s, "device_id").where(F.col("start_time").isNotNull())
+    sessions = rows.groupBy(*keys).agg(
+        *[latest("start_time", c).alias(c) for c in SESSION_GEO], F.max("active_user").alias("active_user"),
+        F.max("start_time").alias("last_access_time"),
+    )
+    daily = sessions.groupBy(*LIFETIME_KEYS, "event_date").agg(
+        *[latest("last_access_time", c).alias(c) for c in SESSION_GEO], F.max("last_access_time").alias("last_access_time")
+    )
+    last = F.max(F.struct("last_access_time", *SESSION_GEO)).alias("_last")
+    return daily.groupBy(*LIFETIME_KEYS).agg(last).select(*LIFETIME_KEYS, *[F.col("_last")[c].alias(c) for c in SESSION_GEO])
+
+
 def new_visitors(lifetime: DataFrame, day: str) -> DataFrame:
     """Lifetime rows first seen on ``day`` (UTC). The unit is the (account, device)
     pair, so a device seen before as a guest is new when first used with an account."""

@@ -10,7 +10,7 @@ from classpulse.functions.frames import current_state as _current_state
 from classpulse.functions.frames import top_row_per_key
 from classpulse.operators import entities as en
 from classpulse.plans.common import warehouse_root
-from classpulse.plans.visitors import lifetime_through
+from classpulse.plans.visitors import places_through
 from classpulse.sources import landing
 from classpulse.sources.sinks import publish_snapshot
 from classpulse.sources.tables import CDC_COLUMNS, CHANGE_LOG_COLUMNS, Tables
@@ -27,7 +27,7 @@ def org_dim(t: Tables, s: RunSettings) -> DataFrame:
 
 
 def user_area_of(t: Tables, s: RunSettings, lifetime: DataFrame | None = None) -> DataFrame:
-    lifetime = lifetime_through(t, s.day, s) if lifetime is None else lifetime
+    lifetime = places_through(t, s.day, s) if lifetime is None else lifetime
     return en.user_area(lifetime, users_as_of(t, s), org_dim(t, s), s.home_country)
 
 

@@ -14,6 +14,7 @@ from classpulse.operators import events as ev
 from classpulse.operators import items as it
 from classpulse.operators import related
 from classpulse.plans.common import clean, on_day, warehouse_root
+from classpulse.session import materialize
 from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
 
@@ -151,7 +152,7 @@ def _lifetime_with_items(t: Tables, s: RunSettings) -> DataFrame:
 
 def item_usage_cube(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Lifetime reading over fifteen grouping sets of item attributes, channel and province."""
-    return it.item_usage_cube(_lifetime_with_items(Tables(spark, tables_dir), s))
+    return it.item_usage_cube(materialize(_lifetime_with_items(Tables(spark, tables_dir), s)))  # read twice
 
 
 def item_usage_by_area(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,7 @@ from classpulse.operators import sales as sa
 from classpulse.operators.events import resolve_items
 from classpulse.plans.common import clean, warehouse_root
 from classpulse.plans.entities import dominant_area_of, user_area_of
+from classpulse.session import materialize
 from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
 
@@ -61,7 +62,7 @@ def sales_daily(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS)
 
 def sales_cube(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Buyers and quantity over the fifteen sales grouping sets."""
-    return sa.sales_cube(fact_of(Tables(spark, tables_dir), s))
+    return sa.sales_cube(materialize(fact_of(Tables(spark, tables_dir), s)))  # read twice
 
 
 def cumulative_buyers(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:

@@ -45,6 +45,11 @@ def lifetime_through(t: Tables, day: str, s: RunSettings = DEFAULTS) -> DataFram
     return ss.visitor_lifetime(daily_between(t, s.history_start, day, s), None)
 
 
+def places_through(t: Tables, day: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Where each visitor of the history through ``day`` was last."""
+    return ss.visitor_places(clean(t, s.history_start, day, s, columns=ss.EVENT_COLUMNS), s)
+
+
 def launch_metrics(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Launches and active seconds per client session of the run day, 15-minute rule."""
     t = Tables(spark, tables_dir)
