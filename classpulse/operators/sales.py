@@ -73,6 +73,42 @@ def revenue_by_month(orders: DataFrame, refunded_state: str = "130") -> DataFram
     )
 
 
+def buyer_at_payment(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each order with the organisation and area that its buyer had when paying.
+
+    ``orders`` has one row per order; those without a buyer or a valid time of
+    payment drop. ``accounts`` holds periods (user_id, product_id, company, org_id,
+    province, city, valid_from, valid_to). Of several that hold the moment, the order's own
+    application comes first, then the latest begun, then the smallest product and channel.
+
+    Orders and periods meet by account and month, so an account with very many orders spreads over tasks.
+    """
+    keys = ["app_id", "app_order_id", "user_id", "pay_time"]
+    paid = orders.withColumn("pay_time", text_ms(F.col("pay_time"))).select(*keys)
+    paid = paid.where("user_id <> '' and pay_time is not null")
+
+    def month(ms: Column) -> Column:
+        at = F.timestamp_millis(ms)
+        return F.year(at) * 12 + F.month(at)
+
+    first, last = paid.agg(F.min("pay_time"), F.max("pay_time")).first()
+    if first is None:
+        first = last = 0
+    until = F.least(F.coalesce("valid_to", F.lit(last)), F.lit(last))
+    periods = accounts.where((F.col("valid_from") <= last) & (F.coalesce("valid_to", F.lit(last + 1)) > first)).select(
+        F.col("user_id").alias("_user"), "product_id", "company", "org_id", "province", "city", "valid_from", "valid_to",
+        F.explode(F.sequence(month(F.greatest("valid_from", F.lit(first))), month(until))).alias("_month"),
+    )
+    holds = (F.col("valid_from") <= F.col("pay_time")) & (F.col("valid_to").isNull() | (F.col("pay_time") < F.col("valid_to")))
+    joined = paid.join(periods, (F.col("user_id") == F.col("_user")) & (month(F.col("pay_time")) == F.col("_month")) & holds, "left")
+    order = F.struct(
+        (~F.col("product_id").eqNullSafe(F.col("app_id"))).alias("other"), (-F.col("valid_from")).alias("age"),
+        "product_id", "company", "org_id", "province", "city",
+    )
+    best = joined.groupBy(*keys).agg(F.min(F.when(F.col("_user").isNotNull(), order)).alias("_best"))
+    return best.select("app_id", "app_order_id", "user_id", "pay_time", "_best.org_id", "_best.province", "_best.city")
+
+
 def purchase_journey(orders: DataFrame, lines: DataFrame, events: DataFrame, opened: DataFrame, days: int = 7) -> DataFrame:
     """What each order's buyer did in the ``days`` before paying.
 

@@ -1040,6 +1040,21 @@ SELECT user_id, product_id, company, org_id, country, province, city, min(versio
   CASE WHEN bool_or(until IS NULL) THEN NULL ELSE max(until) END AS valid_to
 FROM i GROUP BY user_id, product_id, company, org_id, country, province, city, island"""
 
+BUYER_AT_PAYMENT = """
+WITH h AS (""" + ACCOUNT_HISTORY + """),
+o AS (
+  SELECT app_id, app_order_id, user_id, epoch_ms(try_cast(pay_time AS TIMESTAMP)) AS pay_time
+  FROM (
+    SELECT DISTINCT ON (app_id, app_order_id) * FROM order_changes WHERE put_date <= '20261015'
+    ORDER BY CAST(row_timestamp AS BIGINT) DESC, put_date DESC
+  )
+  WHERE row_status IN ('1', '2') AND s_state = '110' AND user_id <> '' AND try_cast(pay_time AS TIMESTAMP) IS NOT NULL
+)
+SELECT o.*, h.org_id, h.province, h.city
+FROM o LEFT JOIN h ON h.user_id = o.user_id AND valid_from <= pay_time AND (valid_to IS NULL OR pay_time < valid_to)
+QUALIFY row_number() OVER (
+  PARTITION BY app_id, app_order_id ORDER BY (product_id = app_id) DESC NULLS LAST, valid_from DESC, product_id, company) = 1"""
+
 AUDIENCE_HISTORY_BACKFILL = "WITH " + clean_cte("2026-09-01", "2026-10-31") + _SESSIONS_SAFE + _DAILY + """,
 d AS (SELECT CAST(unnest(generate_series(DATE '2026-09-01', DATE '2026-10-31', INTERVAL 1 DAY)) AS DATE) AS count_date)
 SELECT product_id, company, count_date, count(DISTINCT device_id) AS visitors, sum(action_count)::BIGINT AS events,
@@ -1134,6 +1149,7 @@ FROM g LEFT JOIN a USING (product_id, cohort_week, week_no)"""
 
 ORACLES = {
     "account_history": ACCOUNT_HISTORY,
+    "buyer_at_payment": BUYER_AT_PAYMENT,
     "audience_history_backfill": AUDIENCE_HISTORY_BACKFILL,
     "item_user_downloads": ITEM_USER_DOWNLOADS,
     "library_asset_catalog": LIBRARY_ASSET_CATALOG,

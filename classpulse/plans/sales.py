@@ -9,7 +9,7 @@ from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import sales as sa
 from classpulse.operators.events import resolve_items
 from classpulse.plans.common import clean, warehouse_root
-from classpulse.plans.entities import dominant_area_of, user_area_of
+from classpulse.plans.entities import account_history, dominant_area_of, user_area_of
 from classpulse.session import materialize
 from classpulse.sources.sinks import publish_day, publish_snapshot
 from classpulse.sources.tables import Tables
@@ -82,6 +82,12 @@ def revenue_by_month(spark: SparkSession, tables_dir: str, s: RunSettings = DEFA
     return sa.revenue_by_month(sa.current_orders(Tables(spark, tables_dir).order_changes, s.day_key, ["110", "130"]))
 
 
+def buyer_at_payment(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Each paid order with its buyer's organisation and area at that time, so that later moves don't rewrite past sales."""
+    orders = sa.current_orders(Tables(spark, tables_dir).order_changes, s.day_key, ["110"])
+    return sa.buyer_at_payment(orders, account_history(spark, tables_dir, s))
+
+
 def purchase_journey(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """What the buyer of each paid order did in the seven days before paying."""
     t = Tables(spark, tables_dir)

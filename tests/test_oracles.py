@@ -12,6 +12,7 @@ from classpulse.plans.oracle_sql import ORACLES
 
 JOBS = {
     "account_history": entities.account_history,
+    "buyer_at_payment": sales.buyer_at_payment,
     "audience_history_backfill": people.audience_history_backfill,
     "item_user_downloads": items.item_user_downloads,
     "library_asset_catalog": resources.library_asset_catalog,
