@@ -68,7 +68,7 @@ def shard_documents(
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
     slot = F.row_number().over(Window.partitionBy("shard").orderBy("row")) - 1
-    return _split(rows, shards, len(dimensions)).select("kept.*", "size", "shard", slot.cast("long").alias("slot"))
+    return _split(rows, shards, len(dimensions)).select("kept.*", "size", F.col("shard").cast("int").alias("shard"), slot.cast("long").alias("slot"))
 
 
 def _value(column: Column, kind: T.DataType) -> Column:
