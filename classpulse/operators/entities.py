@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.functions.frames import current_state, top_row_per_key, version_of
@@ -214,3 +214,23 @@ def lookup_dim(df: DataFrame, columns: Sequence[str], predicate: str | None = No
     dictionary, calendar, published items) for reports to join against."""
     out = df if predicate is None else df.where(F.expr(predicate))
     return out.select(*columns)
+
+
+def exercise_results(answers: DataFrame) -> DataFrame:
+    """Answers, accounts, finished answers and share of points per item and chapter.
+
+    ``answers`` has one row per answer, as landed. Only finished answers with a
+    plain number of points, out of more than 0, count for ``points_pct``.
+    """
+    def number(column: str) -> Column:
+        text = F.regexp_replace(column, r"^\s+|\s+$", "")
+        return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+
+    finished = F.coalesce(F.col("complete_status") == "1", F.lit(False))
+    rows = answers.withColumn("_score", number("score")).withColumn("_total", number("total_points"))
+    scored = F.coalesce(finished & F.col("_score").isNotNull() & (F.col("_total") > 0), F.lit(False))
+    return rows.groupBy("ctree_id", "rel_id").agg(
+        F.count("*").alias("answers"), F.count_distinct(F.when(F.col("user_id") != "", F.col("user_id"))).alias("accounts"),
+        F.count_if(finished).alias("finished"), F.count_if(scored).alias("scored"),
+        (100 * F.sum(F.when(scored, F.col("_score"))) / F.sum(F.when(scored, F.col("_total")))).alias("points_pct"),
+    )

@@ -101,12 +101,15 @@ def resource_usage_daily(resource_events: DataFrame, catalog: DataFrame) -> Data
     )
 
 
+LIFETIME_KEYS = ["product_id", "company", "active_user", "id", "title"]
+
+
 def resource_usage_lifetime(daily: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Lifetime use per (product, channel, account, resource, title): events
     summed; area and device from the latest day (ties: greatest). A renamed
     resource starts a new row. ``previous`` is yesterday's snapshot (``None``:
     bootstrap); merging it with one day equals a full recompute."""
-    keys = ["product_id", "company", "active_user", "id", "title"]
+    keys = LIFETIME_KEYS
     rows = daily.select(*keys, "events", F.col("event_date").alias("last_day"), "province", "city", "device_id")
     if previous is not None:
         rows = previous.select(*keys, "events", "last_day", "province", "city", "device_id").unionByName(rows)

@@ -275,3 +275,21 @@ def tracking_coverage(lines: DataFrame, user_area: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("buyers"),
         F.count_distinct(F.when(F.col("_seen"), F.col("user_id"))).alias("tracked"),
     )
+
+
+def item_activation(held: DataFrame, opened: DataFrame) -> DataFrame:
+    """Holders of each item, and how many of them opened it from the day on which they got it.
+
+    ``held`` and ``opened`` hold (user_id, item_id, day), repeated or not. ``mean_days`` is
+    the mean time from getting to first opening.
+    """
+    held = held.where("user_id <> '' and item_id <> '' and day is not null").groupBy("user_id", "item_id").agg(F.min("day").alias("day"))
+    opened = opened.select("user_id", "item_id", F.col("day").alias("_opened")).distinct()
+    used = held.join(opened, ["user_id", "item_id"], "left").groupBy("user_id", "item_id", "day").agg(
+        F.min(F.when(F.col("_opened") >= F.col("day"), F.col("_opened"))).alias("_opened")
+    )
+    out = used.groupBy("item_id").agg(
+        F.count("*").alias("holders"), F.count("_opened").alias("openers"), F.avg(F.datediff("_opened", "day")).alias("mean_days")
+    )
+    percent = F.round(F.col("openers").cast("decimal(20,0)") * 100 / F.col("holders"), 2).cast("decimal(5,2)")
+    return out.select("item_id", "holders", "openers", percent.alias("opened_pct"), "mean_days")

@@ -230,3 +230,34 @@ def new_visitors(lifetime: DataFrame, day: str) -> DataFrame:
     """Lifetime rows first seen on ``day`` (UTC). The unit is the (account, device)
     pair, so a device seen before as a guest is new when first used with an account."""
     return lifetime.where(utc_date(F.col("first_access_time")) == F.lit(day).cast("date"))
+
+
+def peak_sessions(sessions: DataFrame, minutes: int = 10) -> DataFrame:
+    """The greatest number of sessions open at once per product and day, and when it was first reached.
+
+    A session is open from its first through its last event. Openings and closings
+    are summed per millisecond, then counted on within stretches of ``minutes``, each
+    starting from what the ones before it left open; no task gets more than one such stretch of a product's day.
+    """
+    keys = ["product_id", "event_date"]
+    turns = sessions.select(*keys, F.explode(F.array(
+        F.struct(F.col("first_access_time").alias("at"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct((F.col("last_access_time") + 1).alias("at"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    )).alias("_t")).select(*keys, "_t.*")
+    turns = turns.groupBy(*keys, "at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    turns = turns.withColumn("_stretch", F.floor(F.col("at") / (minutes * 60_000)))
+    change = F.sum(F.col("opened") - F.col("closed"))
+    stretches = turns.groupBy(*keys, "_stretch").agg(change.alias("_change"), F.sum("opened").alias("_opened"))
+    earlier = Window.partitionBy(*keys).orderBy("_stretch")
+    stretches = stretches.withColumn("_before", F.sum("_change").over(earlier) - F.col("_change"))
+    inside = Window.partitionBy(*keys, "_stretch").orderBy("at")
+    open_now = turns.withColumn("_open", change.over(inside)).where("opened > 0")
+    highest = open_now.groupBy(*keys, "_stretch").agg(F.min(F.struct((-F.col("_open")).alias("less"), "at")).alias("_top"))
+    same = [highest[c].eqNullSafe(stretches[c]) for c in (*keys, "_stretch")]
+    tops = stretches.join(highest, same, "left").select(
+        *[stretches[c] for c in keys], "_opened",
+        F.when(F.col("_top").isNotNull(), F.struct((F.col("_top.less") - F.col("_before")).alias("less"), F.col("_top.at").alias("at"))).alias("_top"),
+    )
+    return tops.groupBy(*keys).agg(F.sum("_opened").alias("sessions"), F.min("_top").alias("_top")).select(
+        *keys, "sessions", (-F.col("_top.less")).alias("peak"), F.col("_top.at").alias("peak_time")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from classpulse.config import DEFAULTS, RunSettings, day_ms
 from classpulse.functions.frames import current_state as _current_state
 from classpulse.functions.frames import top_row_per_key
 from classpulse.operators import entities as en
+from classpulse.operators.references import RELATIONS, check_relation
 from classpulse.plans.common import warehouse_root
 from classpulse.plans.visitors import places_through
+from classpulse.session import materialize
 from classpulse.sources import landing
-from classpulse.sources.sinks import publish_snapshot
+from classpulse.sources.sinks import publish_snapshot, write_table
 from classpulse.sources.tables import CDC_COLUMNS, CHANGE_LOG_COLUMNS, Tables
 
 USER_COLUMNS = ["user_id", "product_id", "company", "org_id", "first_access_time", "country", "province", "city", "row_timestamp"]
@@ -153,6 +157,30 @@ def order_history_landing(
     return landed[0].unionByName(landed[1]).unionByName(landed[2])
 
 
+def check_references(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+    """Per relation between the business tables: live rows checked, and those whose parent is missing or deleted.
+
+    The rows with a missing or deleted parent are stored apart, in the table ``broken_references``.
+    """
+    t = Tables(spark, tables_dir)
+    root = out_dir or warehouse_root(spark, tables_dir)
+    checked = [check_relation(r, getattr(t, r.table), getattr(t, r.parent), s.live_statuses) for r in RELATIONS]
+    checked = materialize(reduce(DataFrame.unionByName, checked))
+    write_table(checked.where("problem is not null"), f"{root}/broken_references")
+    counts = checked.groupBy("relation").agg(
+        F.count("*").alias("checked"), F.count_if(F.col("problem") == "missing").alias("missing"),
+        F.count_if(F.col("problem") == "deleted").alias("deleted"),
+    )
+    names = spark.createDataFrame([(r.name,) for r in RELATIONS], "relation string")
+    return names.join(counts, "relation", "left").na.fill(0)
+
+
+def exercise_results(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Finished exercises and points reached per item and chapter, to find chapters that are too hard."""
+    landed = Tables(spark, tables_dir).answer_log
+    return en.exercise_results(top_row_per_key(landed, ["id"], [F.col("put_date")]))
+
+
 def product_dim(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Product codes seen in the event log, with their parent code."""
     raw = Tables(spark, tables_dir).action_log.select("product_id", "company")

@@ -16,6 +16,7 @@ from classpulse.operators import related
 from classpulse.plans.common import clean, on_day, warehouse_root
 from classpulse.session import materialize
 from classpulse.sources.sinks import publish_day, publish_snapshot
+from classpulse.sources.snapshots import add_day, publish_buckets
 from classpulse.sources.tables import Tables
 
 
@@ -94,11 +95,9 @@ def item_user_lifetime(
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
     if previous_snapshot is None:
-        lifetime = lifetime_through(t, s.day, s)
-    else:
-        today = it.item_user_daily(sessions_between(t, s.day, s.day, s))
-        lifetime = it.item_user_lifetime(today, spark.read.parquet(previous_snapshot))
-    return publish_snapshot(lifetime, f"{root}/item_user_lifetime", s.day)
+        return publish_buckets(lifetime_through(t, s.day, s), f"{root}/item_user_lifetime", s.day, it.LIFETIME_KEYS)
+    today = it.item_user_daily(sessions_between(t, s.day, s.day, s))
+    return add_day(it.item_user_lifetime, today, previous_snapshot, f"{root}/item_user_lifetime", s.day, it.LIFETIME_KEYS)
 
 
 def related_items(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -238,10 +237,11 @@ def item_usage_daily(
         before = (dt.date.fromisoformat(s.day) - dt.timedelta(days=1)).isoformat()
         hist = it.item_user_daily(sessions_between(t, s.history_start, before, s)) if before >= s.history_start else None
         src = user_daily if hist is None else hist.unionByName(user_daily.select(*hist.columns))
-        lifetime = it.item_user_lifetime(src)
+        lifetime = publish_buckets(it.item_user_lifetime(src), f"{root}/item_user_lifetime", s.day, it.LIFETIME_KEYS)
     else:
-        lifetime = it.item_user_lifetime(user_daily, spark.read.parquet(previous_snapshot))
-    lifetime = publish_snapshot(lifetime, f"{root}/item_user_lifetime", s.day)
+        lifetime = add_day(
+            it.item_user_lifetime, user_daily, previous_snapshot, f"{root}/item_user_lifetime", s.day, it.LIFETIME_KEYS
+        )
     new = it.new_item_users(lifetime, s.day).withColumn("event_date", F.lit(s.day).cast("date"))
     publish_day(new, f"{root}/new_item_users", "event_date", s.day)
     if clean_day is None:

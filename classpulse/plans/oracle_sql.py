@@ -1126,6 +1126,77 @@ SELECT o.app_id, o.app_order_id, o.user_id, count(e.start_time) AS events, count
 FROM o LEFT JOIN e ON e.active_user = o.user_id AND e.start_time >= o.paid - 604800000 AND e.start_time < o.paid
 GROUP BY ALL"""
 
+ITEM_ACTIVATION = "WITH " + clean_cte("2026-09-01", "2026-10-15") + """,
+g AS (
+  SELECT DISTINCT ON (id) * FROM entitlement_changes WHERE put_date <= '20261015' ORDER BY CAST(row_timestamp AS BIGINT) DESC, put_date DESC
+),
+held AS (
+  SELECT user_id, item_id, min(day) AS day FROM (
+    SELECT user_id, item_id, pay_day AS day FROM (""" + ORDER_LINES + """) WHERE s_state = '110'
+    UNION ALL
+    SELECT user_id, ctree_id, CAST(try_strptime(s_create_time, '%Y-%m-%d %H:%M:%S') AS DATE) FROM g
+    WHERE row_status = '1' AND s_state = '110')
+  WHERE user_id <> '' AND item_id <> '' AND day <= DATE '2026-10-15' GROUP BY 1, 2
+),
+e AS (
+  SELECT DISTINCT active_user, event_date, coalesce(t.canonical, raw_item) AS item_id
+  FROM (SELECT *, """ + _RAW_ITEM + """ AS raw_item FROM ce WHERE action_title IN ('bo1001', 'lv2001', 'rv3001'))
+  LEFT JOIN code_aliases t ON t.kind = 'tbid' AND t.raw = raw_item
+),
+f AS (
+  SELECT h.user_id, h.item_id, h.day, min(e.event_date) AS opened
+  FROM held h LEFT JOIN e ON e.active_user = h.user_id AND e.item_id = h.item_id AND e.event_date >= h.day GROUP BY 1, 2, 3
+)
+SELECT item_id, count(*) AS holders, count(opened) AS openers,
+  round(count(opened)::DECIMAL(20, 6) * 100 / count(*), 2)::DECIMAL(5, 2) AS opened_pct, avg(opened - day) AS mean_days
+FROM f GROUP BY item_id"""
+
+PEAK_SESSIONS = "WITH " + clean_cte("2026-09-01", "2026-10-31") + _SESSIONS_SAFE + """,
+open AS (
+  SELECT a.product_id, a.event_date, a.first_access_time AS began,
+    (SELECT count(*) FROM ds b WHERE b.product_id = a.product_id AND b.event_date = a.event_date
+      AND b.first_access_time <= a.first_access_time AND b.last_access_time >= a.first_access_time) AS n
+  FROM ds a
+)
+SELECT product_id, event_date, count(*) AS sessions, max(n) AS peak, min(struct_pack(less := -n, began := began)).began AS peak_time
+FROM open GROUP BY 1, 2"""
+
+EXERCISE_RESULTS = r"""
+WITH a AS (SELECT DISTINCT ON (id) * FROM answer_log ORDER BY put_date DESC),
+n AS (
+  SELECT *, regexp_replace(score, '^\s+|\s+$', '', 'g') AS s, regexp_replace(total_points, '^\s+|\s+$', '', 'g') AS t FROM a
+),
+m AS (
+  SELECT *, complete_status = '1' AND regexp_full_match(s, '[0-9]+(\.[0-9]+)?') AND regexp_full_match(t, '[0-9]+(\.[0-9]+)?')
+    AND TRY_CAST(t AS DOUBLE) > 0 AS counts FROM n
+)
+SELECT ctree_id, rel_id, count(*) AS answers, count(DISTINCT nullif(user_id, '')) AS accounts,
+  count(*) FILTER (WHERE complete_status = '1') AS finished, count(*) FILTER (WHERE counts) AS scored,
+  100 * sum(TRY_CAST(s AS DOUBLE)) FILTER (WHERE counts) / sum(TRY_CAST(t AS DOUBLE)) FILTER (WHERE counts) AS points_pct
+FROM m GROUP BY 1, 2"""
+
+
+def _reference_check(table: str, key: str, column: str, parent: str, parent_key: str, same: str = "", root: str = "") -> str:
+    newest = "SELECT DISTINCT ON ({key}) * FROM {table} ORDER BY CAST(row_timestamp AS BIGINT) DESC, put_date DESC, row_status DESC"
+    return f"""
+SELECT '{table}.{column}' AS relation, count(*) AS checked,
+  count(*) FILTER (WHERE p.{parent_key} IS NULL) AS missing, count(*) FILTER (WHERE p.row_status NOT IN ('1', '2')) AS deleted
+FROM ({newest.format(key=key, table=table)}, {column} DESC NULLS LAST) c
+LEFT JOIN ({newest.format(key=f"{same + ', ' if same else ''}{parent_key}", table=parent)}) p
+  ON p.{parent_key} = c.{column} {f"AND p.{same} = c.{same}" if same else ""}
+WHERE c.row_status IN ('1', '2') AND c.{column} NOT IN ('', '{root}')"""
+
+
+CHECK_REFERENCES = " UNION ALL ".join([
+    _reference_check("order_line_changes", "app_id, app_order_id, id", "app_order_id", "order_changes", "app_order_id", "app_id"),
+    _reference_check("order_line_changes", "app_id, app_order_id, id", "product_id", "item_changes", "id"),
+    _reference_check("resource_changes", "id", "tb_id", "item_changes", "id"),
+    _reference_check("library_resources", "rid", "file_md5", "library_files", "file_md5"),
+    _reference_check("org_changes", "id", "region_code", "region_changes", "region_code"),
+    _reference_check("region_changes", "region_code", "parent_code", "region_changes", "region_code", root="0"),
+    _reference_check("user_changes", "user_id, product_id, company", "org_id", "org_changes", "id"),
+])
+
 REVENUE_BY_MONTH = """
 SELECT app_id, sale_channel_id AS channel, strftime(try_strptime(pay_time, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS pay_month,
   count(*) AS orders, sum(price)::DECIMAL(18, 2) AS paid, coalesce(sum(price) FILTER (WHERE s_state = '130'), 0)::DECIMAL(18, 2) AS refunded,
@@ -1149,6 +1220,10 @@ FROM g LEFT JOIN a USING (product_id, cohort_week, week_no)"""
 
 ORACLES = {
     "account_history": ACCOUNT_HISTORY,
+    "check_references": CHECK_REFERENCES,
+    "exercise_results": EXERCISE_RESULTS,
+    "item_activation": ITEM_ACTIVATION,
+    "peak_sessions": PEAK_SESSIONS,
     "buyer_at_payment": BUYER_AT_PAYMENT,
     "audience_history_backfill": AUDIENCE_HISTORY_BACKFILL,
     "item_user_downloads": ITEM_USER_DOWNLOADS,

@@ -11,6 +11,7 @@ from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import resources as rs
 from classpulse.plans.common import clean, on_day, warehouse_root
 from classpulse.sources.sinks import publish_day, publish_snapshot, write_snapshot
+from classpulse.sources.snapshots import add_day, publish_buckets
 from classpulse.sources.tables import Tables
 
 
@@ -70,11 +71,15 @@ def resource_usage_lifetime(
     ``None`` bootstraps from the whole history."""
     t = Tables(spark, tables_dir)
     root = out_dir or warehouse_root(spark, tables_dir)
+    path = f"{root}/resource_usage_lifetime"
     if previous_snapshot is None:
         lifetime = rs.resource_usage_lifetime(usage_between(t, s.history_start, s.day, s))
+        lifetime = publish_buckets(lifetime, path, s.day, rs.LIFETIME_KEYS)
     else:
-        lifetime = rs.resource_usage_lifetime(usage_between(t, s.day, s.day, s), spark.read.parquet(previous_snapshot))
-    return publish_snapshot(lifetime, f"{root}/resource_usage_lifetime", s.day).drop("last_day")
+        lifetime = add_day(
+            rs.resource_usage_lifetime, usage_between(t, s.day, s.day, s), previous_snapshot, path, s.day, rs.LIFETIME_KEYS
+        )
+    return lifetime.drop("last_day")
 
 
 def resource_use_daily(
@@ -89,13 +94,15 @@ def resource_use_daily(
     today = usage_between(t, s.day, s.day, s) if clean_day is None else usage_of(clean_day, t, s)
     today = on_day(publish_day(today, f"{root}/resource_usage_daily", "event_date", s.day), s.day)
     before = (s.run_date - dt.timedelta(days=1)).isoformat()
+    path = f"{root}/resource_usage_lifetime"
     if previous_snapshot is not None:
-        lifetime = rs.resource_usage_lifetime(today, spark.read.parquet(previous_snapshot))
-    elif before >= s.history_start:
+        add_day(rs.resource_usage_lifetime, today, previous_snapshot, path, s.day, rs.LIFETIME_KEYS)
+        return today
+    if before >= s.history_start:
         lifetime = rs.resource_usage_lifetime(usage_between(t, s.history_start, before, s).unionByName(today))
     else:
         lifetime = rs.resource_usage_lifetime(today)
-    write_snapshot(lifetime, f"{root}/resource_usage_lifetime", s.day)
+    publish_buckets(lifetime, path, s.day, rs.LIFETIME_KEYS)
     return today
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
+from classpulse.functions.frames import current_state
+from classpulse.functions.timeutil import text_day
 from classpulse.operators import sales as sa
 from classpulse.operators.events import resolve_items
 from classpulse.plans.common import clean, warehouse_root
@@ -88,6 +90,20 @@ def buyer_at_payment(spark: SparkSession, tables_dir: str, s: RunSettings = DEFA
     return sa.buyer_at_payment(orders, account_history(spark, tables_dir, s))
 
 
+def item_activation(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """How many of the accounts that bought or were granted an item have opened it since."""
+    t = Tables(spark, tables_dir)
+    bought = lines_of(t, s).where(F.col("s_state") == "110").select("user_id", "item_id", F.col("pay_day").alias("day"))
+    grants = current_state(t.entitlement_changes, ["id"], ["1"], s.day_key).where(F.col("s_state") == "110")
+    granted = grants.select("user_id", F.col("ctree_id").alias("item_id"), text_day(F.col("s_create_time")).alias("day"))
+    openings = [family[0] for family in s.reading_families]
+    opened = clean(t, s.history_start, s.day, s, openings, ["event_date", "active_user", "passive_obj"])
+    opened = resolve_items(opened, t.code_aliases, t.item_changes)
+    opened = opened.select(F.col("active_user").alias("user_id"), "item_id", F.col("event_date").alias("day"))
+    held = bought.unionByName(granted).where(F.col("day") <= F.lit(s.run_date))
+    return sa.item_activation(held, opened)
+
+
 def purchase_journey(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """What the buyer of each paid order did in the seven days before paying."""
     t = Tables(spark, tables_dir)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import sessions as ss
-from classpulse.plans.common import clean, on_day, warehouse_root
-from classpulse.sources.sinks import publish_day, publish_snapshot, read_back, write_partitions
+from classpulse.plans.common import clean, days, on_day, warehouse_root
+from classpulse.sources.sinks import publish_day, publish_period, read_back
+from classpulse.sources.snapshots import add_day, publish_buckets
 from classpulse.sources.tables import Tables
 
 DEVICE_SESSION_COLUMNS = [
@@ -64,6 +65,11 @@ def device_sessions(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAU
     return sessions_between(t, s.day, s.day, s).select(*DEVICE_SESSION_COLUMNS)
 
 
+def peak_sessions(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """The greatest number of sessions open at once per product and day of the history, to size the servers."""
+    return ss.peak_sessions(sessions_between(Tables(spark, tables_dir), s.history_start, s.history_end, s))
+
+
 def account_sessions(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Home-country client sessions of the run day, per signed-in account."""
     t = Tables(spark, tables_dir)
@@ -81,19 +87,26 @@ def visitor_daily(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULT
 
 
 def visitor_lifetime(
-    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, previous_snapshot: str | None = None,
-    out_dir: str | None = None,
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Lifetime visitors through the run day, written as the snapshot of D in its
-    own folder. ``previous_snapshot`` (the snapshot of D-1) is merged with day D;
-    ``None`` bootstraps from every day of the history."""
+    """Lifetime visitors through the run day, built from every day of the history and stored as the snapshot of D."""
+    return merge_visitor_lifetime(spark, tables_dir, None, s, out_dir)
+
+
+def merge_visitor_lifetime(
+    spark: SparkSession, tables_dir: str, previous_snapshot: str | None, s: RunSettings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Store the lifetime snapshot of the run day D: the snapshot folder of D-1 with D added.
+
+    ``previous_snapshot`` ``None`` says that there is none; all days of the history are then read.
+    """
     t = Tables(spark, tables_dir)
-    root = out_dir or warehouse_root(spark, tables_dir)
+    root = f"{out_dir or warehouse_root(spark, tables_dir)}/visitor_lifetime"
     if previous_snapshot is None:
-        lifetime = lifetime_through(t, s.day, s)
+        lifetime = publish_buckets(lifetime_through(t, s.day, s), root, s.day, ss.LIFETIME_KEYS)
     else:
-        lifetime = ss.visitor_lifetime(daily_between(t, s.day, s.day, s), spark.read.parquet(previous_snapshot))
-    return publish_snapshot(lifetime, f"{root}/visitor_lifetime", s.day).select(*LIFETIME_OUT)
+        lifetime = add_day(ss.visitor_lifetime, daily_between(t, s.day, s.day, s), previous_snapshot, root, s.day, ss.LIFETIME_KEYS)
+    return lifetime.select(*LIFETIME_OUT)
 
 
 def new_visitors(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
@@ -131,12 +144,13 @@ def sessions_and_visitors_daily(
     if previous_snapshot is None:
         before = (dt.date.fromisoformat(s.day) - dt.timedelta(days=1)).isoformat()
         if before >= s.history_start:
-            write_partitions(daily_between(t, s.history_start, before, s), f"{root}/visitor_daily", ["event_date"])
+            earlier = daily_between(t, s.history_start, before, s)
+            publish_period(earlier, f"{root}/visitor_daily", "event_date", days(s.history_start, before))
         stored = read_back(spark, f"{root}/visitor_daily", daily_d)
         lifetime = ss.visitor_lifetime(stored.where(F.col("event_date") <= F.lit(s.day).cast("date")), None)
+        lifetime = publish_buckets(lifetime, f"{root}/visitor_lifetime", s.day, ss.LIFETIME_KEYS)
     else:
-        lifetime = ss.visitor_lifetime(daily_d, spark.read.parquet(previous_snapshot))
-    lifetime = publish_snapshot(lifetime, f"{root}/visitor_lifetime", s.day)
+        lifetime = add_day(ss.visitor_lifetime, daily_d, previous_snapshot, f"{root}/visitor_lifetime", s.day, ss.LIFETIME_KEYS)
     new = ss.new_visitors(lifetime, s.day).withColumn("event_date", F.lit(s.day).cast("date"))
     new = publish_day(new, f"{root}/new_visitors", "event_date", s.day)
     return on_day(new, s.day).select(*NEW_VISITOR_COLUMNS)

@@ -22,7 +22,7 @@ def test_visitor_lifetime_from_yesterday_equals_bootstrap(spark, sf001, tmp_path
     out = str(tmp_path / "wh")
     visitors.visitor_lifetime(spark, sf001, before, out_dir=out).count()
     prev = f"{out}/visitor_lifetime/snapshot_day={before.day}"
-    inc = visitors.visitor_lifetime(spark, sf001, day, previous_snapshot=prev, out_dir=str(tmp_path / "wh2"))
+    inc = visitors.merge_visitor_lifetime(spark, sf001, prev, day, out_dir=str(tmp_path / "wh2"))
     full = visitors.visitor_lifetime(spark, sf001, day, out_dir=str(tmp_path / "wh3"))
     assert _rows(inc) == _rows(full)
 

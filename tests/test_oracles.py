@@ -12,6 +12,10 @@ from classpulse.plans.oracle_sql import ORACLES
 
 JOBS = {
     "account_history": entities.account_history,
+    "check_references": entities.check_references,
+    "exercise_results": entities.exercise_results,
+    "item_activation": sales.item_activation,
+    "peak_sessions": visitors.peak_sessions,
     "buyer_at_payment": sales.buyer_at_payment,
     "audience_history_backfill": people.audience_history_backfill,
     "item_user_downloads": items.item_user_downloads,
