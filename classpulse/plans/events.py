@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classpulse.config import DEFAULTS, RunSettings, day_ms
-from classpulse.functions.timeutil import load_date, utc_date, utc_day_start, utc_hour_start
+from classpulse.functions.timeutil import DAY_MS, load_date, utc_date, utc_day_start, utc_hour_start
 from classpulse.operators import events as ev
-from classpulse.plans.common import clean, warehouse_root
+from classpulse.operators.layers import differences
+from classpulse.plans.common import clean, days, warehouse_root
+from classpulse.session import materialize
 from classpulse.sources import event_lines as el
-from classpulse.sources.sinks import publish_day
+from classpulse.sources.sinks import publish_day, publish_period
 from classpulse.sources.tables import Tables
 
 ITEM_ACTIONS = ("bo1001", "bo1002", "lv2001", "lv2002", "rv3001", "rv3002", "dl5001", "dl5002")
@@ -44,6 +46,37 @@ def clean_events_backfill_month(
     )
 
 
+EVENT_KEY = ["group_id", "action_title", "start_time"]
+
+
+def repair_stored_events(t: Tables, path: str, first: str, last: str, s: RunSettings = DEFAULTS) -> DataFrame:
+    """Bring the stored clean events of [first, last] under ``path`` up to all loads there are by now.
+
+    Only event days with a difference are replaced. Returns each event that was
+    missing, or was kept in another version than the one with the smallest id.
+    """
+    spark = t.action_log.sparkSession
+    raw = t.action_log.where((F.col("start_time") >= day_ms(first)) & (F.col("start_time") < day_ms(last) + DAY_MS))
+    rebuilt = materialize(ev.clean_rows(raw, t.ip_ranges, t.code_aliases, s))
+    stored = spark.read.schema(rebuilt.schema).parquet(path).where(F.col("event_date").between(*[F.lit(d).cast("date") for d in (first, last)]))
+    found = materialize(differences(stored, rebuilt, "event_date", EVENT_KEY, "id"))
+    differing = [row[0] for row in found.select("event_date").distinct().collect()]  # at most one row per day
+    if differing:
+        publish_period(rebuilt.where(F.col("event_date").isin(differing)), path, "event_date", differing)
+    return found.select(
+        "event_date", *EVENT_KEY, F.when(~F.col("one"), "missing").when(~F.col("other"), "extra").otherwise("changed").alias("difference"),
+        F.col("one_value").alias("stored_id"), F.col("other_value").alias("rebuilt_id"),
+    )
+
+
+def repair_clean_events(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None) -> DataFrame:
+    """Store the history as the daily runs leave it, then bring in late and resent events; returns what the daily runs missed."""
+    t = Tables(spark, tables_dir)
+    path = f"{out_dir or warehouse_root(spark, tables_dir)}/clean_events_history"
+    publish_period(clean(t, s.history_start, s.history_end, s), path, "event_date", days(s.history_start, s.history_end))
+    return repair_stored_events(t, path, s.history_start, s.history_end, s)
+
+
 def filter_events(spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS) -> DataFrame:
     """Raw events with a start time, without the noisy product-action pair."""
     raw = Tables(spark, tables_dir).action_log

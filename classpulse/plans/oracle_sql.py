@@ -105,6 +105,20 @@ ds AS (
   FROM agg a JOIN launch l USING (product_id, company, device_id, group_id, event_date)
 )"""
 
+REPAIR_CLEAN_EVENTS = "WITH " + clean_cte("2026-09-01", "2026-10-31") + """,
+every AS (
+  SELECT DISTINCT ON (group_id, action_title, start_time)
+    id, DATE '1970-01-01' + CAST(floor(start_time / 86400000) AS INTEGER) AS event_date, group_id, action_title, start_time
+  FROM action_log
+  WHERE start_time >= 1788220800000 AND start_time < 1793491200000 AND NOT (product_id = '2102' AND action_title = 'sys_1001')
+  ORDER BY id
+)
+SELECT e.event_date, e.group_id, e.action_title, e.start_time, CASE WHEN c.id IS NULL THEN 'missing' ELSE 'changed' END AS difference,
+  c.id AS stored_id, e.id AS rebuilt_id
+FROM every e LEFT JOIN ce c ON c.group_id IS NOT DISTINCT FROM e.group_id AND c.action_title IS NOT DISTINCT FROM e.action_title
+  AND c.start_time = e.start_time
+WHERE c.id IS DISTINCT FROM e.id"""
+
 DEVICE_SESSIONS = "WITH " + clean_cte() + _SESSIONS.replace("USING (product_id, company, device_id, group_id, event_date)", "ON a.product_id IS NOT DISTINCT FROM l.product_id AND a.company IS NOT DISTINCT FROM l.company AND a.device_id = l.device_id AND a.group_id IS NOT DISTINCT FROM l.group_id AND a.event_date = l.event_date").replace("SELECT a.*, l.launch_count", "SELECT a.*, l.launch_count") + """
 SELECT product_id, company, device_id, group_id, event_date, remote_addr, province, city, district, active_user,
        first_access_time, last_access_time, action_count, launch_count, launch_used_time
@@ -1220,6 +1234,7 @@ FROM g LEFT JOIN a USING (product_id, cohort_week, week_no)"""
 
 ORACLES = {
     "account_history": ACCOUNT_HISTORY,
+    "repair_clean_events": REPAIR_CLEAN_EVENTS,
     "check_references": CHECK_REFERENCES,
     "exercise_results": EXERCISE_RESULTS,
     "item_activation": ITEM_ACTIVATION,

@@ -12,6 +12,7 @@ from classpulse.plans.oracle_sql import ORACLES
 
 JOBS = {
     "account_history": entities.account_history,
+    "repair_clean_events": events.repair_clean_events,
     "check_references": entities.check_references,
     "exercise_results": entities.exercise_results,
     "item_activation": sales.item_activation,
