@@ -11,10 +11,12 @@ from classpulse.config import DEFAULTS, RunSettings
 from classpulse.operators import items as it
 from classpulse.operators import people
 from classpulse.operators import sessions as ss
+from classpulse.operators.forecast import account_features, score_accounts, train_return_model
 from classpulse.plans import items
 from classpulse.plans.common import clean, days, warehouse_root
 from classpulse.plans.entities import org_dim, users_as_of
 from classpulse.plans.visitors import daily_between, lifetime_through
+from classpulse.session import materialize
 from classpulse.sources.sinks import publish_period
 from classpulse.sources.tables import Tables
 
@@ -53,3 +55,25 @@ def organization_usage(spark: SparkSession, tables_dir: str, s: RunSettings = DE
     first = (s.run_date - dt.timedelta(days=period_days - 1)).isoformat()
     reading = it.item_user_daily(items.sessions_between(t, first, s.day, s))
     return people.organization_usage(org_dim(t, s), users_as_of(t, s), daily_between(t, first, s.day, s), reading)
+
+
+#: Day on which the return of accounts is predicted, and the days before it whose two following weeks the model learns from.
+FORECAST_DAY = dt.date(2026, 10, 17)
+TRAINING_OFFSETS = (14, 17, 20, 23)
+
+
+def return_forecast(
+    spark: SparkSession, tables_dir: str, s: RunSettings = DEFAULTS, out_dir: str | None = None, day: dt.date = FORECAST_DAY
+) -> DataFrame:
+    """Chance that each account known on ``day`` is active in the next two weeks, and whether it was.
+
+    The model learns from cutoffs at least two weeks before ``day``, so no later day
+    has a part in it. It is saved under ``return_model`` to score other days with.
+    """
+    t, start = Tables(spark, tables_dir), dt.date.fromisoformat(s.history_start)
+    daily = daily_between(t, s.history_start, s.history_end, s).where(people.is_account(F.col("active_user")))
+    active = materialize(daily.select("active_user", "event_date").distinct())
+    examples = account_features(active, start, [day - dt.timedelta(days=n) for n in TRAINING_OFFSETS])
+    model = train_return_model(examples)
+    model.write().overwrite().save(f"{out_dir or warehouse_root(spark, tables_dir)}/return_model")
+    return score_accounts(model, account_features(active, start, [day]))
