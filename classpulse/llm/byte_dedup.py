@@ -29,7 +29,7 @@ STATES = "chunk long, heads binary, states binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _suffixes(block: tb.Block, length: int) -> tuple:
+def indexed_suffixes(block: tb.Block, length: int) -> tuple:
     """Indexed suffixes of a block.
 
     Each string of ``length`` bytes within a text belongs to the suffix that
@@ -130,7 +130,7 @@ def deduplicate_bytes(
     texts = kx.in_chunks(docs, id_column, text_column, chunks)
 
     def ask_suffixes(table: pa.Table) -> pa.Table:
-        found = [_suffixes(b, length)[3:] for b in tb.blocks(table["text"])]
+        found = [indexed_suffixes(b, length)[3:] for b in tb.blocks(table["text"])]
         heads = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)])
         stretches = np.concatenate([np.zeros(0, np.uint64), *(s for _, s in found)])
         order = np.argsort(heads)
@@ -148,7 +148,7 @@ def deduplicate_bytes(
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         keys = [np.zeros(0, np.uint64)]
         for b in tb.blocks(table["text"]) if len(answers) else ():
-            prints, first, last, heads, _ = _suffixes(b, length)
+            prints, first, last, heads, _ = indexed_suffixes(b, length)
             forked = _state_of(heads, answers) == FORKED
             at = _spread(first[forked], last[forked])
             keys.append(prints.of(at, at + length))
@@ -162,7 +162,7 @@ def deduplicate_bytes(
         for b in tb.blocks(table["text"]):
             gone = np.zeros(len(b.data), dtype=bool)
             if len(suffixes):
-                prints, first, last, heads, _ = _suffixes(b, length)
+                prints, first, last, heads, _ = indexed_suffixes(b, length)
                 state = _state_of(heads, suffixes)
                 at = _spread(first[state == FORKED], last[state == FORKED])
                 at = at[kx.among(prints.of(at, at + length), strings)]
