@@ -63,23 +63,33 @@ def repeated_stretches(docs: DataFrame, id_column: str, text_column: str, least_
 
 
 def _marked(docs: DataFrame, id_column: str, text_column: str, least_words: int) -> DataFrame:
-    """Rows (row, lines, gone): the document, its lines, and the numbers of those to delete."""
+    """Rows (row, lines, gone, kept): the document, its lines, how many of them go, and those that stay.
+
+    ``gone`` is NULL for documents that lose none.
+    """
     text = F.col(f"`{text_column}`")
     gone = repeated_stretches(docs, id_column, text_column, least_words)
-    # Stretches overlap; each adds only the lines below those before it.
+    # Stretches overlap; each adds only the lines below those before it. What lies in between stays.
     above = Window.partitionBy("id", "text_key").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    gone = gone.withColumn("above", F.coalesce(F.max("last").over(above), F.lit(-1))).where(F.col("last") > F.col("above"))
-    added = F.sequence(F.greatest("first", F.col("above") + 1), "last")
-    gone = gone.groupBy("id", "text_key").agg(F.flatten(F.collect_list(added)).alias("gone"))
+    gone = gone.withColumn("next", F.coalesce(F.max("last").over(above) + 1, F.lit(0))).where("last >= next")
+    piece = F.struct("next", (F.greatest("first", "next") - F.col("next")).cast("int").alias("stay"), "last")
+    gone = gone.groupBy("id", "text_key").agg(
+        F.sum(F.col("last") + 1 - F.greatest("first", "next")).alias("gone"), F.array_sort(F.collect_list(piece)).alias("pieces")
+    )
+    flags = F.transform(
+        "pieces",
+        lambda p: F.concat(
+            F.array_repeat(F.lit(True), p["stay"]),
+            F.array_repeat(F.lit(False), (p["last"] + 1 - p["next"] - p["stay"]).cast("int")),
+        ),
+    )
+    # One flag per line up to the last that goes, so that every line is looked at once.
+    gone = gone.select("id", "text_key", "gone", F.flatten(flags).alias("stays"))
     whole = docs.select(F.struct("*").alias("row"), F.col(f"`{id_column}`").alias("own_id"), F.xxhash64(text).alias("own_key"))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key"))
-    return whole.join(gone, same, "left").select("row", F.split(F.col("row")[text_column], "\n").alias("lines"), "gone")
-
-
-def _kept():
-    return F.when(F.isnull("gone"), F.array_join("lines", "\n")).otherwise(
-        F.array_join(F.filter("lines", lambda _, i: ~F.array_contains("gone", i)), "\n")
-    )
+    marked = whole.join(gone, same, "left").withColumn("lines", F.split(F.col("row")[text_column], "\n"))
+    kept = F.filter("lines", lambda _, i: F.coalesce(F.get("stays", i), F.lit(True)))
+    return marked.select("row", "lines", "gone", F.when(F.isnull("gone"), F.col("lines")).otherwise(kept).alias("kept"))
 
 
 def line_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 8) -> DataFrame:
@@ -91,8 +101,8 @@ def line_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return _marked(docs, id_column, text_column, least_words).select(
         F.col("row")[id_column].alias("doc_id"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-        F.sha2(F.coalesce(_kept(), F.lit("")).cast("binary"), 256).alias("kept_sha256"),
+        F.coalesce("gone", F.lit(0)).alias("n_removed"),
+        F.sha2(F.coalesce(F.array_join("kept", "\n"), F.lit("")).cast("binary"), 256).alias("kept_sha256"),
     )
 
 
@@ -104,9 +114,10 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     in the same one. Documents keep their other columns; those with nothing
     but white space left are dropped if they lost lines. A NULL text stays as
     it is; NULL ids come last in order and count as one document, as do rows
-    that repeat an id. An empty table gives an empty result.
+    that repeat an id. Texts of any number of lines are searched whole, in time
+    proportional to their length. An empty table gives an empty result.
     """
-    kept = F.when(F.isnull("gone"), F.col("row")[text_column]).otherwise(_kept())
+    kept = F.when(F.isnull("gone"), F.col("row")[text_column]).otherwise(F.array_join("kept", "\n"))
     left = _marked(docs, id_column, text_column, least_words).withColumn("kept", kept)
     left = left.where(F.isnull("gone") | F.col("kept").rlike(_WORD))
     return left.select(*(F.col("kept").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))

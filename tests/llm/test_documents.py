@@ -56,6 +56,15 @@ def test_whole_repeated_runs_go(spark, lengths):
     assert [left[i][0] for i in (1, 2, 3, 4)] == [rows[0][1], "c\nd", rows[2][1], rows[3][1]]
 
 
+def test_lines_of_very_long_texts(spark):
+    # Two copies of a long text made up for the test; the second has a line of its own after every tenth.
+    lines = [f"line {i} with enough words to count as a run" for i in range(100_000)]
+    second = [x for i, line in enumerate(lines) for x in ([line, f"own {i}"] if i % 10 == 9 else [line])]
+    left = by_id(line_dedup.without_repeated_lines(frame(spark, [(1, "\n".join(lines), None), (2, "\n".join(second), None)])))
+    assert left[1][0] == "\n".join(lines)
+    assert left[2][0] == "\n".join(f"own {i}" for i in range(9, 100_000, 10))
+
+
 def test_rule_counts_equal_brute_force(spark, made_up_texts):
     texts = [t and t.replace("a", "#", 3) for t in made_up_texts(6)] + ["x y z w " * 20, "a b\na b\n\n \n a b\na b\n"]
     expected = {}
