@@ -27,6 +27,8 @@ RECORDS = (
     "path string, offset long, length long, record_type string, page_id long, refers_to long, "
     "payload_digest string, payload_bytes long, payload binary, problem string"
 )
+#: Rows of records that go into one archive.
+_ROWS = 64
 #: Bytes of payload handed on at once.
 _BATCH = 8 << 20
 
@@ -51,8 +53,26 @@ def _member(page_id: int | None, url: str | None, payload: bytes, digest: str, s
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", mtime=0)
 
 
+def _joined(members: Iterator[bytes], limit: int) -> Iterator[bytes]:
+    """Join records into rows of at most ``limit`` bytes; a larger record is a row of its own."""
+    row, size = [], 0
+    for member in members:
+        if row and size + len(member) > limit:
+            yield b"".join(row)[:-1]
+            row, size = [], 0
+        row.append(member)
+        size += len(member)
+    if row:
+        yield b"".join(row)[:-1]
+
+
 def write_archives(
-    pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
+    pages: DataFrame,
+    folder: str,
+    id_column: str = "page_id",
+    url_column: str = "url",
+    html_column: str = "html",
+    archive_bytes: int = 1 << 30,
 ) -> None:
     """Write one record per page into archives in ``folder``, which must not exist yet.
 
@@ -60,6 +80,8 @@ def write_archives(
     the smallest id is a response and the others are revisits that refer to it.
     A NULL html is an empty payload; pages with a NULL id never are the one
     referred to, unless all are; rows that repeat the smallest id are responses.
+    An archive has at most ``archive_bytes``, unless single records take over a
+    64th of that: Spark reads no binary file of 2 GB or more.
     """
     html = F.coalesce(F.col(f"`{html_column}`"), F.lit("")).cast("binary")
     page = pages.select(
@@ -76,13 +98,13 @@ def write_archives(
     records = records.select("page_id", "url", "payload", "digest", "size", "refers_to")
 
     def members(batches):
-        for batch in batches:
-            rows = zip(*(column.to_pylist() for column in batch.columns))
-            made = [_member(i, url, payload, digest, size, to) + _EMPTY_MEMBER[:-1] for i, url, payload, digest, size, to in rows]
-            yield pa.record_batch([pa.array(made, pa.binary())], names=["member"])
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        made = (_member(i, url, payload, digest, size, to) + _EMPTY_MEMBER for i, url, payload, digest, size, to in rows)
+        for row in _joined(made, archive_bytes // _ROWS):
+            yield pa.record_batch([pa.array([row], pa.binary())], names=["members"])
 
-    members = records.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", 50_000).text(folder)
+    written = records.mapInArrow(members, "members binary").select(F.col("members").cast("string"))
+    written.write.option("lineSep", "\0").option("maxRecordsPerFile", _ROWS).text(folder)
 
 
 def _inflated(data: memoryview, at: int) -> tuple[bytes, int]:

@@ -24,6 +24,19 @@ def test_round_trip(spark, tmp_path):
     assert sorted(found) == sorted(expected)
 
 
+def test_archives_are_cut_by_bytes(spark, tmp_path):
+    # Pages of hex digits, made up for the test, compress to about half their size.
+    pages = spark.range(400).selectExpr(
+        "id as page_id", "'u' as url", "concat_ws('', transform(sequence(1, 1 + id % 40), i -> sha2(concat(id, ':', i), 256))) as html"
+    )
+    folder = tmp_path / "archives"
+    warc.write_archives(pages.coalesce(1), str(folder), archive_bytes=150_000)
+    sizes = [f.stat().st_size for f in folder.glob("part-*")]
+    assert len(sizes) > 2 and max(sizes) <= 150_000
+    got = warc.read_archives(spark, str(folder))
+    assert got.count() == 400 and got.where("problem is not null").count() == 0
+
+
 def test_empty_table(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
     assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
