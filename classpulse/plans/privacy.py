@@ -60,14 +60,15 @@ def erase_stored_accounts(t: Tables, root: str, accounts: DataFrame, s: RunSetti
     The events themselves go last, so a run that stopped part way finds them again and does the rest.
     """
     events = t.action_log.sparkSession.read.parquet(f"{root}/clean_events")
-    theirs = F.col("active_user") == F.col("user_id")
+    accounts, theirs = materialize(accounts), F.col("active_user") == F.col("user_id")
     touched = sorted(r[0] for r in events.join(accounts, theirs, "left_semi").select("event_date").distinct().collect())
     if touched:
-        hit = F.col("event_date").isin(touched)
-        left = materialize(events.where(hit).join(accounts, theirs, "left_anti"))
-        _derive_days(root, left, touched, s)
-        _derive_lifetimes(t, root, events.where(~hit).unionByName(left), s)
-        publish_period(left, f"{root}/clean_events", "event_date", touched)
+        left = events.join(accounts, theirs, "left_anti")
+        corrected = left.where(F.col("event_date").isin(touched))
+        _derive_days(root, corrected, touched, s)
+        _derive_lifetimes(t, root, left, s)
+        # A write replaces days only once it has read them all.
+        publish_period(corrected, f"{root}/clean_events", "event_date", touched)
     return touched
 
 

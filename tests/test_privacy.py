@@ -1,5 +1,6 @@
 """Erasing accounts leaves every stored table as if their events had never been there."""
 
+import datetime as dt
 import glob
 import os
 
@@ -7,6 +8,8 @@ from classpulse.config import DEFAULTS
 from classpulse.operators import items as it
 from classpulse.operators import sessions as ss
 from classpulse.plans import common, items, privacy
+from classpulse.session import ensure_checkpoint_dir
+from classpulse.sources.sinks import publish_period
 from classpulse.sources.tables import Tables
 
 
@@ -35,3 +38,14 @@ def test_tables_are_as_if_the_events_had_never_been_there(spark, sf0001, tmp_pat
     for table, rows in expected.items():
         assert _rows(spark.read.parquet(f"{root}/{table}").select(*rows.columns)) == _rows(rows), table
     assert privacy.erase_stored_accounts(t, root, privacy.deleted_accounts(t)) == []
+
+
+def test_days_are_written_once(spark, tmp_path):
+    """Replacing days stores their rows in the table alone, not in the checkpoint folder first."""
+    kept = ensure_checkpoint_dir(spark).removeprefix("file:") + "/**"
+    before = set(glob.glob(kept, recursive=True))
+    period = [dt.date(2026, 9, d) for d in (1, 2)]
+    rows = spark.createDataFrame([(1, period[0])], "id int, day date")
+    for _ in range(2):
+        assert _rows(publish_period(rows, str(tmp_path / "table"), "day", period)) == [(1, period[0])]
+    assert set(glob.glob(kept, recursive=True)) == before
